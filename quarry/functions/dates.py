@@ -38,7 +38,7 @@ def strict_date(text: Column | str) -> Column:
     """
     head = F.substring(text, 1, 10)
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(head, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_review_time(text: Column | str) -> Column:
