@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import rentals as plan
-from quarry.session import use_utc
+from quarry.session import new_work_dir, use_utc
 from quarry.sources.tables import read_tables
 
 
@@ -62,3 +62,17 @@ def rental_hours_by_city_category(spark: SparkSession, data_dir: str) -> DataFra
     return plan.rental_hours_by_city_category(
         *_tables(spark, data_dir, "rental", "renter", "inventory", "film", "category"),
         as_of=plan.DEFAULT_AS_OF)
+
+
+def rental_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return plan.rental_integrity_check(read_tables(spark, data_dir, plan.RENTAL_TABLES))
+
+
+def rental_report_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Read the rental tables with their declared schemas, write all seven reports as
+    CSV folders under ``out`` (a new folder when omitted), and list the row counts."""
+    use_utc(spark)
+    target = out or new_work_dir(spark, "rental-reports")
+    tables = read_tables(spark, data_dir, plan.RENTAL_TABLES)
+    return plan.export_reports(spark, tables, target, as_of=plan.DEFAULT_AS_OF)

@@ -318,3 +318,115 @@ SELECT city, category, micros::DOUBLE / 3600000000 AS total_hours FROM (
     SELECT *, rank() OVER (PARTITION BY city ORDER BY micros DESC) AS rnk FROM t) ranked
 WHERE rnk = 1
 """
+
+
+# ---------------------------------------------------------------- integrity
+
+def rental_integrity_check(t: dict[str, DataFrame]) -> DataFrame:
+    """One row per declared check of the rental tables: ``check_name, violations``.
+
+    ``t`` maps table names (category, film, actor, film_actor, inventory, renter,
+    rental, payment) to DataFrames.
+    """
+    from quarry.operators import integrity as chk
+
+    keys = [("category", "category_id"), ("film", "film_id"), ("actor", "actor_id"),
+            ("inventory", "inventory_id"), ("renter", "customer_id"), ("rental", "rental_id"),
+            ("payment", "payment_id")]
+    refs = [("film", "category_id", "category", "category_id"),
+            ("film_actor", "film_id", "film", "film_id"),
+            ("film_actor", "actor_id", "actor", "actor_id"),
+            ("inventory", "film_id", "film", "film_id"),
+            ("rental", "inventory_id", "inventory", "inventory_id"),
+            ("rental", "customer_id", "renter", "customer_id"),
+            ("payment", "rental_id", "rental", "rental_id"),
+            ("payment", "customer_id", "renter", "customer_id")]
+    checks = [chk.key_violations(t[tab], [col], f"key:{tab}.{col}") for tab, col in keys]
+    checks.append(chk.key_violations(t["film_actor"], ["actor_id", "film_id"],
+                                     "key:film_actor.actor_id+film_id"))
+    checks += [chk.reference_violations(t[c], col, t[p], pk, f"ref:{c}.{col}")
+               for c, col, p, pk in refs]
+    checks.append(chk.null_violations(t["payment"], "rental_id", "null:payment.rental_id"))
+    return chk.union_checks(checks)
+
+
+def _key_sql(table: str, col: str) -> str:
+    return (f"SELECT 'key:{table}.{col}' AS check_name, coalesce(sum(CASE WHEN {col} IS NULL OR n > 1 "
+            f"THEN n ELSE 0 END), 0)::BIGINT AS violations FROM (SELECT {col}, count(*) AS n "
+            f"FROM {table} GROUP BY {col}) g")
+
+
+def _ref_sql(child: str, col: str, parent: str, key: str) -> str:
+    return (f"SELECT 'ref:{child}.{col}' AS check_name, count(*)::BIGINT AS violations FROM {child} c "
+            f"WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})")
+
+
+RENTAL_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join([
+    _key_sql("category", "category_id"), _key_sql("film", "film_id"), _key_sql("actor", "actor_id"),
+    _key_sql("inventory", "inventory_id"), _key_sql("renter", "customer_id"),
+    _key_sql("rental", "rental_id"), _key_sql("payment", "payment_id"),
+    "SELECT 'key:film_actor.actor_id+film_id', coalesce(sum(CASE WHEN n > 1 OR actor_id IS NULL "
+    "OR film_id IS NULL THEN n ELSE 0 END), 0)::BIGINT FROM (SELECT actor_id, film_id, count(*) AS n "
+    "FROM film_actor GROUP BY actor_id, film_id) g",
+    _ref_sql("film", "category_id", "category", "category_id"),
+    _ref_sql("film_actor", "film_id", "film", "film_id"),
+    _ref_sql("film_actor", "actor_id", "actor", "actor_id"),
+    _ref_sql("inventory", "film_id", "film", "film_id"),
+    _ref_sql("rental", "inventory_id", "inventory", "inventory_id"),
+    _ref_sql("rental", "customer_id", "renter", "customer_id"),
+    _ref_sql("payment", "rental_id", "rental", "rental_id"),
+    _ref_sql("payment", "customer_id", "renter", "customer_id"),
+    "SELECT 'null:payment.rental_id', count(*) FILTER (WHERE rental_id IS NULL)::BIGINT FROM payment",
+])
+
+
+# ---------------------------------------------------------------- report export
+
+RENTAL_TABLES = ("category", "film", "actor", "film_actor", "inventory", "renter", "rental", "payment")
+
+
+def rental_reports(t: dict[str, DataFrame], as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The seven rental reports by name, as lazy DataFrames over the tables ``t``."""
+    return {
+        "films_per_category": films_per_category(t["film"], t["category"]),
+        "top_actors_by_rentals": top_actors_by_rentals(t["rental"], t["inventory"], t["film_actor"], t["actor"]),
+        "top_category_by_revenue": top_category_by_revenue(t["payment"], t["rental"], t["inventory"],
+                                                           t["film"], t["category"]),
+        "films_not_in_inventory": films_not_in_inventory(t["film"], t["inventory"]),
+        "top_actors_in_category": top_actors_in_category(t["category"], t["film"], t["film_actor"], t["actor"]),
+        "customer_activity_by_city": customer_activity_by_city(t["renter"]),
+        "top_category_by_city_hours": top_category_by_city_hours(t["rental"], t["renter"], t["inventory"],
+                                                                 t["film"], t["category"], as_of=as_of),
+    }
+
+
+def export_reports(spark, t: dict[str, DataFrame], out: str, names: list[str] | None = None,
+                   as_of: dt.datetime | None = None) -> DataFrame:
+    """Write each named report (all seven by default) as a CSV folder ``out/<name>``
+    with a header line, replacing earlier output; return ``report, row_count`` with
+    the data rows found in each written folder."""
+    from quarry.sources.files import read_csv, write_csv
+
+    reports = rental_reports(t, as_of)
+    chosen = names or list(reports)
+    unknown = [n for n in chosen if n not in reports]
+    if unknown:
+        raise ValueError(f"unknown report(s): {', '.join(unknown)}")
+    counts = []
+    for name in chosen:
+        df = reports[name]
+        path = f"{out.rstrip('/')}/{name}"
+        write_csv(df, path)
+        counts.append((name, read_csv(spark, path, df.schema).count()))
+    return spark.createDataFrame(counts, "report string, row_count bigint")
+
+RENTAL_REPORT_EXPORT_SQL = f"""
+SELECT 'films_per_category' AS report, count(*)::BIGINT AS row_count FROM ({FILMS_PER_CATEGORY_SQL}) a
+UNION ALL SELECT 'top_actors_by_rentals', count(*) FROM ({TOP_ACTORS_BY_RENTALS_SQL}) b
+UNION ALL SELECT 'top_category_by_revenue', count(*) FROM ({TOP_CATEGORY_BY_REVENUE_SQL}) c
+UNION ALL SELECT 'films_not_in_inventory', count(*) FROM ({FILMS_NOT_IN_INVENTORY_SQL}) d
+UNION ALL SELECT 'top_actors_in_category', count(*) FROM ({TOP_ACTORS_IN_CATEGORY_SQL}) e
+UNION ALL SELECT 'customer_activity_by_city', count(*) FROM ({CUSTOMER_ACTIVITY_BY_CITY_SQL}) f
+UNION ALL SELECT 'top_category_by_city_hours', count(*) FROM ({TOP_CATEGORY_BY_CITY_HOURS_SQL}) g
+"""

@@ -93,7 +93,7 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType,
     ``pos_col`` is the record's 0-based index in its array, so "first occurrence"
     rules can rely on file order. ``file_col`` optionally names the source file.
     """
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     parsed = raw.select(F.from_json("value", T.ArrayType(schema)).alias("__records"),
                         F.col("_metadata.file_path").alias("__file"))
     rows = parsed.select("__file", F.posexplode("__records").alias("__pos", "__rec"))
@@ -126,18 +126,20 @@ def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str
 def read_numeric_series(spark: SparkSession, path: str) -> DataFrame:
     """Headerless comma-separated numbers with stray spaces as ``pos, value``.
 
-    ``pos`` counts from 0 along each line; lines of one file follow each other in
-    order, and blank fields are skipped. One line is one record, so a single line is
-    read by a single task.
+    ``pos`` counts from 0 in reading order: files by path, lines in file order, and
+    numbers along each line; blank fields are skipped. A single line is one record
+    and so one task; many lines or files are numbered without gathering them.
     """
+    from quarry.operators.sequences import dense_positions
+
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__line"), "value")
-    items = lines.select("__file", "__line", F.posexplode(F.split("value", ",")).alias("__i", "__t"))
-    values = items.select("__file", "__line", "__i",
-                          F.try_cast(F.trim("__t"), "double").alias("value"),
-                          (F.trim("__t") != "").alias("__present")).where("__present")
-    order = ["__file", "__line", "__i"]
-    from quarry.operators.sequences import dense_positions
-    return dense_positions(values, order, start=0).select(
-        F.col("pos").cast("bigint").alias("pos"), "value")
+    items = lines.select("__file", "__block", "__line",
+                         F.posexplode(F.split("value", ",")).alias("__i", "__t"))
+    values = (items.where(F.trim("__t") != "")
+              .select("__file", "__block", "__line", "__i",
+                      F.trim("__t").cast("double").alias("value")))
+    return dense_positions(values, ["__file", "__block", "__line", "__i"], start=0).select(
+        "pos", "value")
