@@ -25,7 +25,7 @@ from quarry.functions.dates import MICROS_PER_HOUR, elapsed_micros, timestamp_li
 from quarry.functions.text import full_name
 from quarry.operators.ranking import top_dense_ranks
 
-# The instant the reference reports are computed at.
+# The default instant at which open rentals are closed for reporting.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 

@@ -15,7 +15,7 @@ from quarry import schemas
 from quarry.functions.dates import strict_date, whole_years
 from quarry.operators.loading import LoadResult, first_occurrence, insert_if_absent
 
-# The date ages are computed at in the reference reports.
+# The default date at which ages are computed.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
@@ -177,7 +177,7 @@ def load_students(spark: SparkSession, delivery: DataFrame, target: str, rooms_t
     return insert_if_absent(spark, candidates, "id", target, schemas.STUDENTS_TABLE, rules)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _CLEAN_SQL = """
 WITH first_rooms AS (
