@@ -23,27 +23,58 @@ def _bucket(pos: str, width: int) -> Column:
     return F.floor(F.col(pos) / F.lit(width)).cast("bigint")
 
 
-def with_previous(df: DataFrame, series: str, pos: str, value: str,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``prev_value`` (the value at the next smaller ``pos`` of the same series)
-    and ``has_prev`` (false for a series' first element)."""
-    b = df.withColumn("__b", _bucket(pos, bucket_width))
+def _bucketed(df: DataFrame, series: str, pos: str, value: str, width: int) -> DataFrame:
+    """Rows with their bucket ``__b`` and, inside the bucket: the previous value
+    (``__lag``, ``__lag_seen``), whether the value changed from it (``__change``) and
+    the running count of such changes (``__changes``). One shuffle, one sort."""
     in_bucket = Window.partitionBy(series, "__b").orderBy(pos)
-    local = (b.withColumn("__lag", F.lag(value).over(in_bucket))
-             .withColumn("__lag_seen", F.lag(F.lit(True)).over(in_bucket)))
-    last = (b.groupBy(series, "__b").agg(F.max(F.struct(pos, value)).alias("__last"))
-            .withColumn("__carry", F.lag(F.col(f"__last.{value}")).over(
-                Window.partitionBy(series).orderBy("__b")))
-            .withColumn("__carry_seen", F.lag(F.lit(True)).over(
-                Window.partitionBy(series).orderBy("__b")))
-            .select(series, "__b", "__carry", "__carry_seen"))
-    joined = local.join(last, [series, "__b"])
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (df.withColumn("__b", _bucket(pos, width))
+            .withColumn("__lag", F.lag(value).over(in_bucket))
+            .withColumn("__lag_seen", F.lag(F.lit(True)).over(in_bucket))
+            .withColumn("__change", (F.col("__lag_seen").isNotNull()
+                                     & ~F.col("__lag").eqNullSafe(F.col(value))).cast("bigint"))
+            .withColumn("__changes", F.sum("__change").over(running)))
+
+
+def _bucket_edges(local: DataFrame, series: str, pos: str, value: str) -> DataFrame:
+    """One row per (series, bucket): the value carried in from the previous
+    non-empty bucket (``__carry``, ``__carry_seen``), whether the bucket's first
+    element starts a new run (``__first_start``), and the number of run starts in
+    all earlier buckets (``__offset``). The rows are already partitioned by
+    (series, bucket), so the summary needs no shuffle of its own."""
+    edges = local.groupBy(series, "__b").agg(
+        F.min_by(value, pos).alias("__first"), F.max_by(value, pos).alias("__last"),
+        F.sum("__change").alias("__inner"))
+    by_bucket = Window.partitionBy(series).orderBy("__b")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    return (edges.withColumn("__carry", F.lag("__last").over(by_bucket))
+            .withColumn("__carry_seen", F.lag(F.lit(True)).over(by_bucket))
+            .withColumn("__first_start", (F.col("__carry_seen").isNull()
+                                          | ~F.col("__carry").eqNullSafe(F.col("__first"))).cast("bigint"))
+            .withColumn("__offset", F.coalesce(
+                F.sum(F.col("__first_start") + F.col("__inner")).over(before), F.lit(0)))
+            .select(series, "__b", "__carry", "__carry_seen", "__first_start", "__offset"))
+
+
+def _stitched(df: DataFrame, series: str, pos: str, value: str, width: int) -> DataFrame:
+    local = _bucketed(df, series, pos, value, width)
+    joined = local.join(_bucket_edges(local, series, pos, value), [series, "__b"])
     first_in_bucket = F.col("__lag_seen").isNull()
     return (joined
             .withColumn("prev_value", F.when(first_in_bucket, F.col("__carry")).otherwise(F.col("__lag")))
             .withColumn("has_prev", F.when(first_in_bucket, F.coalesce("__carry_seen", F.lit(False)))
                         .otherwise(F.lit(True)))
-            .drop("__lag", "__lag_seen", "__carry", "__carry_seen"))
+            .withColumn("run", (F.col("__offset") + F.col("__first_start") + F.col("__changes"))
+                        .cast("bigint")))
+
+
+def with_previous(df: DataFrame, series: str, pos: str, value: str,
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``prev_value`` (the value at the next smaller ``pos`` of the same series)
+    and ``has_prev`` (false for a series' first element)."""
+    out = _stitched(df, series, pos, value, bucket_width)
+    return out.select(*df.columns, "prev_value", "has_prev")
 
 
 def negate_between(df: DataFrame, value: str, lo: float = 3, hi: float = 8) -> DataFrame:
@@ -85,22 +116,10 @@ def run_lengths(df: DataFrame, series: str, pos: str, value: str,
     ``series, run (1-based), value, length``.
 
     A run starts where the value differs from the previous one (nulls compare equal
-    to each other). Run numbers are a running count of run starts, computed inside
-    buckets and offset by the starts of all earlier buckets of the series.
+    to each other). A row's run number is the run starts before its bucket, plus
+    whether its bucket opens a new run, plus the changes inside the bucket up to it.
     """
-    prev = with_previous(df.select(series, pos, value), series, pos, value, bucket_width)
-    starts = prev.withColumn(
-        "__start", (~F.col("has_prev") | ~F.col("prev_value").eqNullSafe(F.col(value))).cast("bigint"))
-    in_bucket = (Window.partitionBy(series, "__b").orderBy(pos)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = starts.withColumn("__local_run", F.sum("__start").over(in_bucket))
-    offsets = (starts.groupBy(series, "__b").agg(F.sum("__start").alias("__n"))
-               .withColumn("__offset", F.coalesce(F.sum("__n").over(
-                   Window.partitionBy(series).orderBy("__b")
-                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select(series, "__b", "__offset"))
-    runs = local.join(offsets, [series, "__b"]).withColumn(
-        "run", (F.col("__offset") + F.col("__local_run")).cast("bigint"))
+    runs = _stitched(df.select(series, pos, value), series, pos, value, bucket_width)
     return (runs.groupBy(series, "run")
             .agg(F.first(value, ignorenulls=True).alias(value), F.count(F.lit(1)).alias("length")))
 
