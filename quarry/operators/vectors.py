@@ -24,30 +24,6 @@ def block_count(rows: int, block_rows: int) -> int:
     return max(1, math.ceil(rows / block_rows))
 
 
-def _cell_distances(left: "pd.DataFrame", right: "pd.DataFrame") -> "pd.DataFrame":
-    """All distances between the points of one grid cell's two blocks.
-
-    Components are accumulated one position at a time, left to right, so every
-    pair's sum is formed in the same order as ``squared_distance``.
-    """
-    import numpy as np
-    import pandas as pd
-
-    if left.empty or right.empty:
-        return pd.DataFrame({"x_id": pd.Series([], dtype="int64"),
-                             "y_id": pd.Series([], dtype="int64"),
-                             "distance": pd.Series([], dtype="float64")})
-    xs = np.stack(left["xv"].to_numpy()).astype("float64", copy=False)
-    ys = np.stack(right["yv"].to_numpy()).astype("float64", copy=False)
-    acc = np.zeros((xs.shape[0], ys.shape[0]))
-    for k in range(xs.shape[1]):
-        diff = xs[:, k][:, None] - ys[:, k][None, :]
-        acc += diff * diff
-    return pd.DataFrame({"x_id": np.repeat(left["x_id"].to_numpy(), ys.shape[0]),
-                         "y_id": np.tile(right["y_id"].to_numpy(), xs.shape[0]),
-                         "distance": np.sqrt(acc).ravel()})
-
-
 def pairwise_distances(points: DataFrame, blocks: int, id_col: str = "id",
                        vec_col: str = "vec") -> DataFrame:
     """Euclidean distance for every ordered pair of equal-length vectors, self-pairs
@@ -60,6 +36,30 @@ def pairwise_distances(points: DataFrame, blocks: int, id_col: str = "id",
     distances are computed with NumPy over the whole block pair (the per-element
     work that Spark's array lambdas would interpret row by row).
     """
+    def cell_distances(left, right):
+        """All distances between the points of one grid cell's two blocks.
+
+        Components are accumulated one position at a time, left to right, so every
+        pair's sum is formed in the same order as ``squared_distance``. Defined here
+        so that it travels to the workers by value.
+        """
+        import numpy as np
+        import pandas as pd
+
+        if left.empty or right.empty:
+            return pd.DataFrame({"x_id": pd.Series([], dtype="int64"),
+                                 "y_id": pd.Series([], dtype="int64"),
+                                 "distance": pd.Series([], dtype="float64")})
+        xs = np.stack(left["xv"].to_numpy()).astype("float64", copy=False)
+        ys = np.stack(right["yv"].to_numpy()).astype("float64", copy=False)
+        acc = np.zeros((xs.shape[0], ys.shape[0]))
+        for k in range(xs.shape[1]):
+            diff = xs[:, k][:, None] - ys[:, k][None, :]
+            acc += diff * diff
+        return pd.DataFrame({"x_id": np.repeat(left["x_id"].to_numpy(), ys.shape[0]),
+                             "y_id": np.tile(right["y_id"].to_numpy(), xs.shape[0]),
+                             "distance": np.sqrt(acc).ravel()})
+
     grid = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     home = F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
     base = points.select(F.col(id_col).cast("bigint").alias("__id"),
@@ -71,7 +71,7 @@ def pairwise_distances(points: DataFrame, blocks: int, id_col: str = "id",
                      grid.alias("bx"), F.col("__home").alias("by"))
     keys = ["bx", "by", "dim"]
     return (xs.groupBy(*keys).cogroup(ys.groupBy(*keys))
-            .applyInPandas(_cell_distances, "x_id bigint, y_id bigint, distance double"))
+            .applyInPandas(cell_distances, "x_id bigint, y_id bigint, distance double"))
 
 
 def flattened_elements(matrices: DataFrame, matrix_col: str = "matrix_id",
