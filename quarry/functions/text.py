@@ -34,3 +34,24 @@ def clean_text(col: Column | str) -> Column:
 def code_points(col: Column | str) -> Column:
     """Length in Unicode code points (an emoji counts as one)."""
     return F.length(col)
+
+
+def fill_missing(df, token: str = "-", cols=None):
+    """Replace nulls in string columns (or the named ``cols``) with ``token``.
+
+    Non-string columns named in ``cols`` are turned into strings first, so that the
+    token fits; unnamed non-string columns are left as they are.
+    """
+    from pyspark.sql import types as T
+
+    names = set(cols) if cols is not None else {
+        f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.name in names:
+            if not isinstance(f.dataType, T.StringType):
+                c = c.cast("string")
+            c = F.coalesce(c, F.lit(token))
+        out.append(c.alias(f.name))
+    return df.select(*out)

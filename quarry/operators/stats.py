@@ -95,3 +95,19 @@ def distribution_summary(df: DataFrame, col: str, threshold: float,
     if decimals is not None:
         out = out.select(*[F.bround(c, decimals).alias(c) for c in out.columns])
     return out
+
+
+def filter_groups(df: DataFrame, by: Sequence[str], condition: Column,
+                  aggregates: Sequence[Column] = ()) -> DataFrame:
+    """The original rows of the groups whose aggregate ``condition`` holds.
+
+    ``condition`` is written over the ``aggregates`` (named aggregate columns); the
+    passing keys come from one partial aggregate and select the rows with a semi
+    join, so no group is ever gathered in one place. Rows with a null key belong to
+    no group.
+    """
+    passing = df.groupBy(*by).agg(*(aggregates or [F.count(F.lit(1)).alias("__n")])).where(condition)
+    keyed = df
+    for key in by:
+        keyed = keyed.where(F.col(key).isNotNull())
+    return keyed.join(passing.select(*by), list(by), "left_semi").select(*df.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.bands import age_group
 from quarry.operators.ranking import mark_top, rows_at_max
-from quarry.operators.stats import all_match, describe_by, share
+from quarry.operators.stats import all_match, describe_by, filter_groups, share
 
 HIGH_EARNER = ">50K"
 # Education levels counted as higher education.
@@ -105,22 +105,27 @@ def high_earners_by_age_group(census: DataFrame) -> DataFrame:
     return mark_top(counts, "count", "age_group")
 
 
-def qualifying_occupations(census: DataFrame, max_mean_age: float = 40,
-                           hours_above: int = 5) -> DataFrame:
-    """Sizes of occupations with mean age at most ``max_mean_age`` where everyone works
-    more than ``hours_above`` hours a week."""
-    return (census.where(F.col("occupation").isNotNull()).groupBy("occupation")
-            .agg(F.count(F.lit(1)).alias("count"), F.avg("age").alias("__mean_age"),
-                 all_match(F.col("hours_per_week") > hours_above).alias("__all_hours"))
-            .where((F.col("__mean_age") <= max_mean_age) & F.col("__all_hours"))
-            .select("occupation", "count"))
+def _occupation_test(max_mean_age: float, hours_above: int) -> tuple[list[F.Column], F.Column]:
+    aggregates = [F.avg("age").alias("__mean_age"),
+                  all_match(F.col("hours_per_week") > hours_above).alias("__all_hours")]
+    return aggregates, (F.col("__mean_age") <= max_mean_age) & F.col("__all_hours")
 
 
 def rows_of_qualifying_occupations(census: DataFrame, max_mean_age: float = 40,
                                    hours_above: int = 5) -> DataFrame:
-    """The original rows of the qualifying occupations (a semi join on the group key)."""
-    groups = qualifying_occupations(census, max_mean_age, hours_above).select("occupation")
-    return census.join(groups, "occupation", "left_semi").select(*census.columns)
+    """The original rows of the occupations with mean age at most ``max_mean_age``
+    where everyone works more than ``hours_above`` hours a week."""
+    aggregates, condition = _occupation_test(max_mean_age, hours_above)
+    return filter_groups(census, ["occupation"], condition, aggregates)
+
+
+def qualifying_occupations(census: DataFrame, max_mean_age: float = 40,
+                           hours_above: int = 5) -> DataFrame:
+    """Sizes of the qualifying occupations, in one aggregate (test and count together)."""
+    aggregates, condition = _occupation_test(max_mean_age, hours_above)
+    return (census.where(F.col("occupation").isNotNull()).groupBy("occupation")
+            .agg(F.count(F.lit(1)).alias("count"), *aggregates)
+            .where(condition).select("occupation", "count"))
 
 
 COUNT_BY_SEX_SQL = """

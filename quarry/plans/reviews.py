@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from quarry import schemas
 from quarry.functions.dates import parse_review_time, utc_day
-from quarry.functions.text import clean_text, code_points
+from quarry.functions.text import clean_text, code_points, fill_missing
 from quarry.operators.loading import ensure_table
 from quarry.sources.files import check_not_input
 
@@ -27,16 +27,11 @@ def clean_reviews(reviews: DataFrame, missing: str = MISSING) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss`` (bad or missing values give null); ``content`` keeps only
     ASCII letters, digits, ``.,!?`` and whitespace. Numbers stay as they are.
     """
-    out = []
-    for field in schemas.APP_REVIEWS.fields:
-        c = F.col(field.name)
-        if field.name == "content":
-            c = clean_text(F.coalesce(c, F.lit(missing)))
-        elif isinstance(field.dataType, T.StringType):
-            c = F.coalesce(c, F.lit(missing))
-        out.append(c.alias(field.name))
-    out.append(parse_review_time(F.col("at")).alias("created_at"))
-    return reviews.select(*out)
+    strings = [f.name for f in schemas.APP_REVIEWS.fields if isinstance(f.dataType, T.StringType)]
+    filled = fill_missing(reviews.select(*schemas.APP_REVIEWS.fieldNames(),
+                                         parse_review_time(F.col("at")).alias("created_at")),
+                          missing, strings)
+    return filled.withColumn("content", clean_text("content"))
 
 
 def sort_reviews(cleaned: DataFrame) -> DataFrame:
