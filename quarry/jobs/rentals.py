@@ -76,3 +76,8 @@ def rental_report_export(spark: SparkSession, data_dir: str, out: str | None = N
     target = out or new_work_dir(spark, "rental-reports")
     tables = read_tables(spark, data_dir, plan.RENTAL_TABLES)
     return plan.export_reports(spark, tables, target, as_of=plan.DEFAULT_AS_OF)
+
+
+def overdue_rentals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.overdue_rentals_by_store(*_tables(spark, data_dir, "rental", "inventory", "film"),
+                                         as_of=plan.DEFAULT_AS_OF)

@@ -53,3 +53,7 @@ def review_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "reviews-csv")
     files.write_csv(_reviews(spark, data_dir), out)
     return files.read_csv(spark, out, schemas.APP_REVIEWS)
+
+
+def review_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.review_reply_latency(_reviews(spark, data_dir))

@@ -430,3 +430,43 @@ UNION ALL SELECT 'top_actors_in_category', count(*) FROM ({TOP_ACTORS_IN_CATEGOR
 UNION ALL SELECT 'customer_activity_by_city', count(*) FROM ({CUSTOMER_ACTIVITY_BY_CITY_SQL}) f
 UNION ALL SELECT 'top_category_by_city_hours', count(*) FROM ({TOP_CATEGORY_BY_CITY_HOURS_SQL}) g
 """
+
+
+# ---------------------------------------------------------------- overdue rentals
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def overdue_rentals_by_store(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                             as_of: dt.datetime | None = None) -> DataFrame:
+    """Per store: rentals, rentals kept longer than the film's rental duration (an
+    open rental runs until ``as_of``), and how many of those are still out.
+
+    Rentals meet their copy's store and allowed days in one join; the per-store
+    counts are partial aggregates, so two stores holding every rental stay cheap.
+    """
+    copies = (inventory.select("inventory_id", "film_id", "store_id")
+              .join(film.select("film_id", "rental_duration"), "film_id")
+              .select("inventory_id", "store_id", "rental_duration"))
+    spans = rental.select("inventory_id", "return_date",
+                          elapsed_micros("rental_date", "return_date", timestamp_literal(as_of)).alias("micros"))
+    late = F.col("micros") > F.col("rental_duration").cast("bigint") * MICROS_PER_DAY
+    return (spans.join(copies, "inventory_id").groupBy("store_id")
+            .agg(F.count(F.lit(1)).alias("rentals"),
+                 F.count_if(late).alias("overdue"),
+                 F.count_if(late & F.col("return_date").isNull()).alias("overdue_open")))
+
+
+OVERDUE_RENTALS_BY_STORE_SQL = """
+WITH spans AS (
+    SELECT i.store_id, r.return_date, f.rental_duration,
+           epoch_us(coalesce(r.return_date, TIMESTAMPTZ '2025-01-01 00:00:00+00'))
+           - epoch_us(r.rental_date) AS micros
+    FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+    JOIN film f ON f.film_id = i.film_id)
+SELECT store_id, count(*)::BIGINT AS rentals,
+       count(*) FILTER (WHERE micros > rental_duration::BIGINT * 86400000000)::BIGINT AS overdue,
+       count(*) FILTER (WHERE micros > rental_duration::BIGINT * 86400000000
+                          AND return_date IS NULL)::BIGINT AS overdue_open
+FROM spans GROUP BY store_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import schemas
-from quarry.functions.dates import parse_review_time, utc_day
+from quarry.functions.dates import MICROS_PER_HOUR, parse_review_time, utc_day
 from quarry.functions.text import clean_text, code_points, fill_missing
 from quarry.operators.loading import ensure_table
 from quarry.sources.files import check_not_input
@@ -117,3 +117,31 @@ def clean_delivery(spark: SparkSession, delivery: DataFrame, output: str) -> boo
         return False
     sort_reviews(clean_reviews(delivery)).write.mode("overwrite").parquet(output)
     return True
+
+
+def review_reply_latency(reviews: DataFrame) -> DataFrame:
+    """Per UTC day of the review: developer replies, and the mean and largest hours
+    from review to reply. Reviews or replies without a valid time are left out; a
+    reply stamped before its review counts with a negative latency."""
+    hours = (F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("replied"))
+             / MICROS_PER_HOUR)
+    timed = reviews.select(parse_review_time(F.col("at")).alias("created_at"),
+                           parse_review_time(F.col("replied_at")).alias("replied"))
+    return (timed.where(F.col("created_at").isNotNull() & F.col("replied").isNotNull())
+            .groupBy(utc_day("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("replies"), F.avg(hours).alias("avg_reply_hours"),
+                 F.max(hours).alias("max_reply_hours"))
+            .orderBy("day"))
+
+
+REVIEW_REPLY_LATENCY_SQL = """
+WITH t AS (
+    SELECT try_strptime("at", '%Y-%m-%d %H:%M:%S') AS created_at,
+           try_strptime(replied_at, '%Y-%m-%d %H:%M:%S') AS replied
+    FROM app_reviews)
+SELECT created_at::DATE AS day, count(*)::BIGINT AS replies,
+       avg((epoch_us(replied) - epoch_us(created_at)) / 3600000000.0)::DOUBLE AS avg_reply_hours,
+       max((epoch_us(replied) - epoch_us(created_at)) / 3600000000.0)::DOUBLE AS max_reply_hours
+FROM t WHERE created_at IS NOT NULL AND replied IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""

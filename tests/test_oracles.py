@@ -44,6 +44,7 @@ CASES = [
     (rentals.rental_hours_by_city_category, rentals_sql.RENTAL_HOURS_BY_CITY_CATEGORY_SQL),
     (rentals.rental_integrity_check, rentals_sql.RENTAL_INTEGRITY_CHECK_SQL),
     (rentals.rental_report_export, rentals_sql.RENTAL_REPORT_EXPORT_SQL),
+    (rentals.overdue_rentals_by_store, rentals_sql.OVERDUE_RENTALS_BY_STORE_SQL),
     (payments.negate_between, payments_sql.NEGATE_BETWEEN_SQL),
     (payments.replace_first_max, payments_sql.REPLACE_FIRST_MAX_SQL),
     (payments.max_after_zero, payments_sql.MAX_AFTER_ZERO_SQL),
@@ -64,6 +65,7 @@ CASES = [
     (reviews.short_reviews, reviews_sql.SHORT_REVIEWS_SQL),
     (reviews.daily_average_score, reviews_sql.DAILY_AVERAGE_SCORE_SQL),
     (reviews.review_csv_roundtrip, reviews_sql.REVIEW_CSV_ROUNDTRIP_SQL),
+    (reviews.review_reply_latency, reviews_sql.REVIEW_REPLY_LATENCY_SQL),
     (embeddings.pairwise_distances, embeddings_sql.PAIRWISE_DISTANCES_SQL),
     (films.sorted_lengths, films_sql.SORTED_LENGTHS_SQL),
     (films.length_percentiles, films_sql.LENGTH_PERCENTILES_SQL),
