@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import checkpoint_root
+
 
 def first_occurrence(df: DataFrame, key: str, order: str) -> DataFrame:
     """Per ``key``, the row with the smallest ``order`` value.
 
-    Done as ``min(struct(order, ...))`` in a hash aggregate: partial per task, so a
+    Done as a ``min(struct(order, ...))`` aggregate, partial per task, so a
     key repeated very often never gathers its rows in one place.
     """
     rest = [c for c in df.columns if c != key]
@@ -68,13 +70,15 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, targe
     broken, so a rejected delivery leaves the target untouched.
     """
     existing = ensure_table(spark, target, schema)
-    new = candidates.join(existing.select(key), key, "left_anti")
+    checkpoint_root(spark)
+    # The new candidates are materialised once in the shared checkpoint folder, so
+    # the check and the append see exactly the same rows and a lost executor never
+    # forces the delivery to be re-read and re-deduplicated.
+    new = candidates.join(existing.select(key), key, "left_anti").checkpoint(eager=True)
     flagged = new.withColumn(
         "rules", F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                           lambda r: r.isNotNull()))
     violations = flagged.where(F.size("rules") > 0)
-    # The check and the append each plan their own read of the target, before any
-    # file is added, so the append never sees its own output.
     if not violations.isEmpty():
         return LoadResult(spark.read.schema(schema).parquet(target), violations, False)
     new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
