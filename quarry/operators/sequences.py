@@ -146,7 +146,13 @@ def dense_positions(df: DataFrame, order: Sequence[str | Column], pos: str = "po
             .drop("__pid", "__mid", "__off"))
 
 
-def sorted_values(df: DataFrame, col: str, pos: str = "pos", start: int = 1) -> DataFrame:
-    """The non-null values of ``col`` in ascending order with their 1-based position."""
-    values = df.select(F.col(col).alias("value")).where(F.col("value").isNotNull())
-    return dense_positions(values, ["value"], pos, start).select(pos, "value")
+def sorted_values(df: DataFrame, col: str, pos: str = "pos", start: int = 1,
+                  tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of ``col`` in ascending order with their 1-based position.
+
+    ``tiebreak`` columns (ideally a unique key) extend the sort key so that the
+    range partitioner can split a value that occurs very often across tasks.
+    """
+    values = (df.select(F.col(col).alias("value"), *tiebreak)
+              .where(F.col("value").isNotNull()))
+    return dense_positions(values, ["value", *tiebreak], pos, start).select(pos, "value")

@@ -19,7 +19,7 @@ THRESHOLD = 60
 
 def sorted_lengths(film: DataFrame) -> DataFrame:
     """The non-null lengths in ascending order: ``pos`` (from 1), ``value``."""
-    return sequences.sorted_values(film, "length")
+    return sequences.sorted_values(film, "length", tiebreak=["film_id"])
 
 
 def length_percentiles(film: DataFrame) -> DataFrame:

@@ -152,8 +152,14 @@ ORDER BY total_spent DESC, category_id LIMIT 1
 # ---------------------------------------------------------------- unstocked films
 
 def films_not_in_inventory(film: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Films with no copy in any store (an anti join; nothing is materialised)."""
-    return film.select("film_id", "title").join(inventory.select("film_id"), "film_id", "left_anti")
+    """Films with no copy in any store.
+
+    Stocked film ids are deduplicated first (map-side), so a film with a great many
+    copies is one row on the probe side of the anti join instead of a skewed
+    partition that the anti join could not split.
+    """
+    stocked = inventory.select("film_id").where(F.col("film_id").isNotNull()).distinct()
+    return film.select("film_id", "title").join(stocked, "film_id", "left_anti")
 
 
 FILMS_NOT_IN_INVENTORY_SQL = """

@@ -44,8 +44,10 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session; only when none is configured (a local run or a test) is
-    a private folder created and registered as the checkpoint folder.
+    Read from the session. Only a local session (a single machine, as in tests) may
+    fall back to a private folder of its own; a cluster session without
+    ``spark.checkpoint.dir`` is an error, because a machine-local folder would not
+    survive the loss of that machine.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -53,8 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
-        else:
+        elif sc.master.startswith("local"):
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
