@@ -28,12 +28,11 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.sort_reviews(spark.read.schema(schemas.CLEAN_REVIEWS).parquet(out))
 
 
-def publish_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and publish to a new serving table twice; return the table."""
-    target = new_work_dir(spark, "review-serving")
-    cleaned = _cleaned(spark, data_dir)
-    plan.publish_reviews(spark, cleaned, target)
-    return plan.publish_reviews(spark, cleaned, target)
+def publish_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the reviews and publish them to the serving table at ``target`` (a new
+    one when omitted); return the table. Publishing again gives the same table."""
+    return plan.publish_reviews(spark, _cleaned(spark, data_dir),
+                                target or new_work_dir(spark, "review-serving"))
 
 
 def most_frequent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

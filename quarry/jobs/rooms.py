@@ -35,23 +35,21 @@ def room_student_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.room_student_violations(*_rooms_students(spark, data_dir))
 
 
-def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the rooms delivery into a new rooms table twice; the second load adds
-    nothing. Returns the table."""
-    target = new_work_dir(spark, "rooms-table")
-    delivery = read_table(spark, data_dir, "rooms")
-    plan.load_rooms(spark, delivery, target)
-    return plan.load_rooms(spark, delivery, target).table
-
-
-def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load rooms, then (after they are committed) the students delivery, twice.
-    Returns the students table."""
-    rooms_target = new_work_dir(spark, "rooms-table")
-    students_target = new_work_dir(spark, "students-table")
+def load_rooms(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the rooms delivery into the rooms table at ``target`` (a new one when
+    omitted) and return the table. Loading the same delivery again adds nothing."""
+    target = target or new_work_dir(spark, "rooms-table")
+    return plan.load_rooms(spark, read_table(spark, data_dir, "rooms"), target).table
+
+
+def load_students(spark: SparkSession, data_dir: str, rooms_target: str | None = None,
+                  students_target: str | None = None) -> DataFrame:
+    """Load rooms, then (once they are committed) the students delivery; return the
+    students table. New tables are used when the targets are omitted."""
+    rooms_target = rooms_target or new_work_dir(spark, "rooms-table")
+    students_target = students_target or new_work_dir(spark, "students-table")
     rooms, students = _rooms_students(spark, data_dir)
     plan.load_rooms(spark, rooms, rooms_target)
-    plan.load_students(spark, students, students_target, rooms_target)
     return plan.load_students(spark, students, students_target, rooms_target).table
 
 

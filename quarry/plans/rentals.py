@@ -408,10 +408,16 @@ def rental_reports(t: dict[str, DataFrame], as_of: dt.datetime | None = None) ->
 
 
 def export_reports(spark, t: dict[str, DataFrame], out: str, names: list[str] | None = None,
-                   as_of: dt.datetime | None = None) -> DataFrame:
+                   as_of: dt.datetime | None = None, parallel: int = 4) -> DataFrame:
     """Write each named report (all seven by default) as a CSV folder ``out/<name>``
     with a header line, replacing earlier output; return ``report, row_count`` with
-    the data rows found in each written folder."""
+    the data rows found in each written folder.
+
+    The reports are independent, so up to ``parallel`` of them run as concurrent
+    Spark jobs that share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from quarry.sources.files import read_csv, write_csv
 
     reports = rental_reports(t, as_of)
@@ -419,14 +425,18 @@ def export_reports(spark, t: dict[str, DataFrame], out: str, names: list[str] |
     unknown = [n for n in chosen if n not in reports]
     if unknown:
         raise ValueError(f"unknown report(s): {', '.join(unknown)}")
-    counts = []
-    for name in chosen:
+
+    def export(name: str) -> tuple[str, int]:
         df = reports[name]
         path = f"{out.rstrip('/')}/{name}"
         write_csv(df, path)
-        counts.append((name, read_csv(spark, path, df.schema).count()))
+        return name, read_csv(spark, path, df.schema).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(chosen)))) as pool:
+        counts = list(pool.map(export, chosen))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
+
 RENTAL_REPORT_EXPORT_SQL = f"""
 SELECT 'films_per_category' AS report, count(*)::BIGINT AS row_count FROM ({FILMS_PER_CATEGORY_SQL}) a
 UNION ALL SELECT 'top_actors_by_rentals', count(*) FROM ({TOP_ACTORS_BY_RENTALS_SQL}) b

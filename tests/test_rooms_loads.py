@@ -77,3 +77,16 @@ def test_reports_on_small_rooms(spark):
     assert gaps == [(2, 6), (1, 1)]
     mixed = sorted(r["id"] for r in P.mixed_sex_rooms(rooms, students).collect())
     assert mixed == [1, 2]
+
+
+def test_loading_the_same_deliveries_twice_changes_nothing(spark, sf001):
+    from quarry.jobs import rooms as jobs
+
+    rooms_target = new_work_dir(spark, "test-rooms")
+    first = sorted(map(tuple, jobs.load_rooms(spark, sf001, rooms_target).collect()))
+    second = sorted(map(tuple, jobs.load_rooms(spark, sf001, rooms_target).collect()))
+    assert first == second and len(first) > 0
+    students_target = new_work_dir(spark, "test-students")
+    once = sorted(map(tuple, jobs.load_students(spark, sf001, rooms_target, students_target).collect()))
+    twice = sorted(map(tuple, jobs.load_students(spark, sf001, rooms_target, students_target).collect()))
+    assert once == twice
