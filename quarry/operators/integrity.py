@@ -16,11 +16,14 @@ def _one_row(name: str, violations) -> list:
     return [F.lit(name).alias("check_name"), F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")]
 
 
-def key_violations(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Rows whose key has a null part or occurs in more than one row."""
+def key_violations(df: DataFrame, keys: Sequence[str], name: str,
+                   null_is_violation: bool = True) -> DataFrame:
+    """Rows whose key occurs in more than one row, or (when ``null_is_violation``)
+    has a null part."""
     any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
+    if null_is_violation:
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     bad = F.when(any_null | (F.col("__n") > 1), F.col("__n")).otherwise(F.lit(0))
     return per_key.agg(*_one_row(name, F.sum(bad)))

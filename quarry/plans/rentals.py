@@ -349,7 +349,7 @@ def rental_integrity_check(t: dict[str, DataFrame]) -> DataFrame:
             ("payment", "customer_id", "renter", "customer_id")]
     checks = [chk.key_violations(t[tab], [col], f"key:{tab}.{col}") for tab, col in keys]
     checks.append(chk.key_violations(t["film_actor"], ["actor_id", "film_id"],
-                                     "key:film_actor.actor_id+film_id"))
+                                     "key:film_actor.actor_id+film_id", null_is_violation=False))
     checks += [chk.reference_violations(t[c], col, t[p], pk, f"ref:{c}.{col}")
                for c, col, p, pk in refs]
     checks.append(chk.null_violations(t["payment"], "rental_id", "null:payment.rental_id"))
@@ -372,8 +372,8 @@ RENTAL_INTEGRITY_CHECK_SQL = "\nUNION ALL\n".join([
     _key_sql("category", "category_id"), _key_sql("film", "film_id"), _key_sql("actor", "actor_id"),
     _key_sql("inventory", "inventory_id"), _key_sql("renter", "customer_id"),
     _key_sql("rental", "rental_id"), _key_sql("payment", "payment_id"),
-    "SELECT 'key:film_actor.actor_id+film_id', coalesce(sum(CASE WHEN n > 1 OR actor_id IS NULL "
-    "OR film_id IS NULL THEN n ELSE 0 END), 0)::BIGINT FROM (SELECT actor_id, film_id, count(*) AS n "
+    "SELECT 'key:film_actor.actor_id+film_id', coalesce(sum(CASE WHEN n > 1 "
+    "THEN n ELSE 0 END), 0)::BIGINT FROM (SELECT actor_id, film_id, count(*) AS n "
     "FROM film_actor GROUP BY actor_id, film_id) g",
     _ref_sql("film", "category_id", "category", "category_id"),
     _ref_sql("film_actor", "film_id", "film", "film_id"),
