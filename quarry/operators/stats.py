@@ -26,22 +26,42 @@ def all_match(predicate: Column) -> Column:
     return F.coalesce(F.bool_and(F.coalesce(predicate, F.lit(False))), F.lit(True))
 
 
+def exact_stddev(col: str, sample: bool = True) -> Column:
+    """Standard deviation of an integer column from exact integer sums.
+
+    n*sum(x^2) - sum(x)^2 is formed exactly (38-digit decimals), so the result is
+    the correctly rounded value whatever the partitioning or row order; only the
+    final division and square root round. Null for fewer than two values (sample)
+    or no values (population).
+    """
+    x = F.col(col).cast("decimal(38,0)")
+    n = F.count(col).cast("decimal(38,0)")
+    spread = n * F.sum(x * x) - F.sum(x) * F.sum(x)
+    denominator = n * (n - 1) if sample else n * n
+    return F.when(denominator > 0, F.sqrt(spread.cast("double") / denominator.cast("double")))
+
+
 def percentile_points(step_count: int = 100) -> list[float]:
     """The fractions 1/step_count .. 1, e.g. 0.01 .. 1.0 for percentiles."""
     return [i / step_count for i in range(1, step_count + 1)]
 
 
+def _is_integral(df: DataFrame, col: str) -> bool:
+    return dict(df.dtypes)[col] in ("tinyint", "smallint", "int", "bigint")
+
+
 def describe_by(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     """count, mean, std (n-1), min, p25, p50, p75 and max of ``col`` per group, in one
     aggregate. Groups with a null key are left out."""
     value = F.col(col).cast("double")
+    std = exact_stddev(col) if _is_integral(df, col) else F.stddev_samp(value)
     q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     keyed = df
     for key in by:
         keyed = keyed.where(F.col(key).isNotNull())
     return (keyed.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("count"), F.avg(value).alias("mean"),
-                 F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
+                 std.alias("std"), F.min(value).alias("min"),
                  q.alias("__q"), F.max(value).alias("max"))
             .select(*by, "count", "mean", "std", "min",
                     F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"),
@@ -90,8 +110,9 @@ def distribution_summary(df: DataFrame, col: str, threshold: float,
     deviation of the non-null values; optionally rounded half to even."""
     v = F.col(col).cast("double")
     values = df.where(F.col(col).isNotNull())
+    std = exact_stddev(col, sample=False) if _is_integral(df, col) else F.stddev_pop(v)
     out = values.agg(F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
-                     share(v > threshold).alias("pct_above"), F.stddev_pop(v).alias("std"))
+                     share(v > threshold).alias("pct_above"), std.alias("std"))
     if decimals is not None:
         out = out.select(*[F.bround(c, decimals).alias(c) for c in out.columns])
     return out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.bands import age_group
 from quarry.operators.ranking import mark_top, rows_at_max
-from quarry.operators.stats import all_match, describe_by, filter_groups, share
+from quarry.operators.stats import all_match, describe_by, exact_stddev, filter_groups, share
 
 HIGH_EARNER = ">50K"
 # Education levels counted as higher education.
@@ -48,7 +48,7 @@ def country_share(census: DataFrame, country: str = "United-States") -> DataFram
 def age_stats_by_salary(census: DataFrame) -> DataFrame:
     """Mean and sample standard deviation of age per salary class."""
     return (census.where(F.col("salary").isNotNull()).groupBy("salary")
-            .agg(F.avg("age").alias("mean"), F.stddev_samp("age").alias("std")))
+            .agg(F.avg("age").alias("mean"), exact_stddev("age").alias("std")))
 
 
 def high_earners_all_educated(census: DataFrame,
@@ -142,10 +142,15 @@ SELECT CASE WHEN count(*) = 0 THEN NULL
 FROM census
 """
 
+# Sample standard deviation of age from exact integer sums.
+_EXACT_STD_SQL = ("CASE WHEN count(age) > 1 THEN sqrt((count(age)::HUGEINT * sum(age::HUGEINT * age) "
+                  "- sum(age::HUGEINT) * sum(age::HUGEINT))::DOUBLE "
+                  "/ (count(age)::HUGEINT * (count(age) - 1))::DOUBLE) END")
+
 AGE_STATS_BY_SALARY_SQL = """
-SELECT salary, avg(age)::DOUBLE AS mean, stddev_samp(age)::DOUBLE AS std
+SELECT salary, avg(age)::DOUBLE AS mean, {std} AS std
 FROM census WHERE salary IS NOT NULL GROUP BY salary
-"""
+""".format(std=_EXACT_STD_SQL)
 
 HIGH_EARNERS_ALL_EDUCATED_SQL = """
 SELECT coalesce(bool_and(coalesce(education IN ('Bachelors', 'Prof-school', 'Assoc-acdm',
@@ -155,11 +160,11 @@ FROM census WHERE salary = '>50K'
 
 AGE_PROFILE_BY_RACE_SEX_SQL = """
 SELECT race, sex, count(*)::BIGINT AS count, avg(age)::DOUBLE AS mean,
-       stddev_samp(age)::DOUBLE AS std, min(age)::DOUBLE AS min,
+       {std} AS std, min(age)::DOUBLE AS min,
        quantile_cont(age, 0.25)::DOUBLE AS p25, quantile_cont(age, 0.5)::DOUBLE AS p50,
        quantile_cont(age, 0.75)::DOUBLE AS p75, max(age)::DOUBLE AS max
 FROM census WHERE race IS NOT NULL AND sex IS NOT NULL GROUP BY race, sex
-"""
+""".format(std=_EXACT_STD_SQL)
 
 MAX_AGE_FOR_GROUP_SQL = """
 SELECT max(age)::INTEGER AS max_age FROM census

@@ -69,6 +69,8 @@ SELECT p, value FROM ({LENGTH_PERCENTILES_SQL}) t WHERE value > 60 ORDER BY p LI
 LENGTH_SUMMARY_SQL = """
 SELECT avg(length)::DOUBLE AS mean, quantile_cont(length, 0.5)::DOUBLE AS median,
        (100.0 * count(*) FILTER (WHERE length > 60) / count(*))::DOUBLE AS pct_above,
-       stddev_pop(length)::DOUBLE AS std
+       CASE WHEN count(length) > 0 THEN sqrt((count(length)::HUGEINT * sum(length::HUGEINT * length)
+            - sum(length::HUGEINT) * sum(length::HUGEINT))::DOUBLE
+            / (count(length)::HUGEINT * count(length))::DOUBLE) END AS std
 FROM film WHERE length IS NOT NULL
 """
