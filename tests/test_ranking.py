@@ -8,6 +8,7 @@ from quarry.operators import ranking as R
 
 
 def _scores(spark):
+    # Scores are made up for the tests.
     rows = [(1, "a", 5), (2, "a", 9), (3, "a", 9), (4, "b", 1), (5, "b", 7), (6, "b", 7), (7, "c", 3)]
     return spark.createDataFrame(rows, "id bigint, g string, score bigint")
 

@@ -26,6 +26,7 @@ def _df(spark, schema, rows):
 
 @pytest.fixture(scope="module")
 def t(spark):
+    # Titles, names, cities, times and amounts are made up for the test.
     category = _df(spark, schemas.CATEGORY, [
         {"category_id": 1, "name": "Children"}, {"category_id": 2, "name": "Drama"},
         {"category_id": 3, "name": "Drama"}, {"category_id": 4, "name": "Empty"}])

@@ -87,6 +87,7 @@ CENSUS_COLS = ("age int, workclass string, fnlwgt bigint, education string, educ
                "native_country string, salary string")
 
 
+# People built by _person are made up for the tests.
 def _person(age, sex="Male", occupation="A", hours=40, salary="<=50K", education="HS-grad",
             race="White", marital="Never-married", country="United-States"):
     return (age, "Private", 1, education, 9, marital, occupation, "x", race, sex, 0, 0, hours,

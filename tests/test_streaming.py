@@ -60,6 +60,7 @@ def test_empty_cleaned_set_empties_serving(spark):
 
 
 def test_daily_scores_with_late_rows(spark):
+    # Reviews below are made up for the test.
     root = new_work_dir(spark, "test-daily")
     landing, result = f"{root}/landing", f"{root}/result"
     early = [("a", None, "x", 4.0, 0, None, "2023-05-01 10:00:00", None, None),

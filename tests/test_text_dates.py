@@ -16,6 +16,7 @@ def test_clean_text_matches_unicode_whitespace_rule(spark):
     chars = [chr(c) for c in range(1, 0x3100) if not 0xD800 <= c <= 0xDFFF]
     chars += ["\U0001F600", "\U0001F44D\U0001F3FD"]
     texts = ["".join(chars[i:i + 64]) for i in range(0, len(chars), 64)]
+    # Sample texts are made up for the test.
     texts += ["Don’t “quote” été привет नमस्ते!",
               "tab\there\r\nnbsp end", ""]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
