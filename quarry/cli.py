@@ -1,6 +1,7 @@
 """Command line: run the rental reports or the room loads over a folder of tables.
 
     python -m quarry.cli reports --data DIR --out OUT [--report NAME ...] [--as-of ISO]
+                                 [--format csv|json|xml]
     python -m quarry.cli load-rooms --data DIR --rooms-table PATH --students-table PATH
 """
 
@@ -22,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--out", required=True, help="folder that receives one CSV folder per report")
     rep.add_argument("--report", action="append", help="report name; repeat for several; default all")
     rep.add_argument("--as-of", help="ISO instant that closes open rentals (default: now)")
+    rep.add_argument("--format", default="csv", choices=["csv", "json", "xml"])
     load = sub.add_parser("load-rooms", help="load rooms, then students, into Parquet tables")
     load.add_argument("--data", required=True)
     load.add_argument("--rooms-table", required=True)
@@ -33,7 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "reports":
         as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
         tables = read_tables(spark, args.data, rentals.RENTAL_TABLES)
-        rentals.export_reports(spark, tables, args.out, args.report, as_of).show(truncate=False)
+        rentals.export_reports(spark, tables, args.out, args.report, as_of,
+                               fmt=args.format).show(truncate=False)
     else:
         loaded = rooms.load_rooms(spark, read_table(spark, args.data, "rooms"), args.rooms_table)
         if not loaded.accepted:

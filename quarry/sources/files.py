@@ -56,15 +56,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**csv_options()).option("quoteAll", "false").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Read CSV written in ``csv_options``' dialect with a declared schema.
-
-    Empty unquoted fields are null, ``""`` is the empty string; ``null_tokens`` lists
-    further texts (such as ``NA``) to read as null in string columns.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             header: bool = True, null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Read CSV written in ``csv_options``' dialect.
+
+    With a declared ``schema`` nothing is inferred; without one, column types are
+    inferred from the data, which costs an extra pass over it. Empty unquoted fields
+    are null, ``""`` is the empty string; ``null_tokens`` lists further texts (such as
+    ``NA``) to read as null in string columns.
     """
-    df = (spark.read.schema(schema).options(**csv_options(header))
-          .option("nullValue", CSV_NULL_TOKEN).option("emptyValue", "").csv(path))
+    reader = spark.read.options(**csv_options(header))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    df = reader.option("nullValue", CSV_NULL_TOKEN).option("emptyValue", "").csv(path)
+    schema = df.schema
     if null_tokens:
         df = df.select(*[
             F.when(F.col(f.name).isin(*null_tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
@@ -121,6 +125,24 @@ def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str
             .option("nullValue", null_value).load(path))
 
 
+# ---------------------------------------------------------------- any of the above
+
+WRITERS = {"csv": write_csv, "json": write_json, "xml": write_xml}
+
+
+def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write one report, replacing earlier output, as ``csv``, ``json`` or ``xml``."""
+    if fmt not in WRITERS:
+        raise ValueError(f"unknown format {fmt!r}; use one of {sorted(WRITERS)}")
+    WRITERS[fmt](df, path, mode="overwrite")
+
+
+def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
+    """Read a report written by ``write_report`` with its schema."""
+    readers = {"csv": read_csv, "json": read_json, "xml": read_xml}
+    return readers[fmt](spark, path, schema)
+
+
 # ---------------------------------------------------------------- numeric text
 
 def read_numeric_series(spark: SparkSession, path: str) -> DataFrame:

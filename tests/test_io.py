@@ -115,3 +115,25 @@ def test_publish_twice_gives_same_table(spark):
     assert by_id["r2"][2] == "line one\nline two\r\nline three"
     assert by_id["r4"][2] == "   end"
     assert by_id["r1"][9] is not None and by_id["r3"][9] is None and by_id["r2"][1] == "-"
+
+
+def test_csv_schema_inference(spark):
+    out = _local(new_work_dir(spark, "test-infer"))
+    os.makedirs(out)
+    with open(os.path.join(out, "d.csv"), "w", encoding="utf-8") as fh:
+        fh.write("name,age,score\nann,31,4.5\nbo,,2.0\n")
+    df = files.read_csv(spark, out)
+    assert dict(df.dtypes) == {"name": "string", "age": "int", "score": "double"}
+    assert sorted(map(tuple, df.collect())) == [("ann", 31, 4.5), ("bo", None, 2.0)]
+
+
+@pytest.mark.parametrize("fmt", ["json", "xml"])
+def test_reports_in_other_formats(spark, sf001, fmt):
+    from quarry.plans import rentals as plans
+    from quarry.sources.tables import read_tables
+
+    tables = read_tables(spark, sf001, plans.RENTAL_TABLES)
+    out = new_work_dir(spark, f"test-export-{fmt}")
+    got = {r["report"]: r["row_count"] for r in plans.export_reports(
+        spark, tables, out, ["films_per_category", "top_category_by_revenue"], fmt=fmt).collect()}
+    assert got == {"films_per_category": 16, "top_category_by_revenue": 1}
