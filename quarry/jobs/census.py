@@ -66,3 +66,7 @@ def qualifying_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_of_qualifying_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.rows_of_qualifying_occupations(_census(spark, data_dir))
+
+
+def high_earner_share_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.high_earner_share_by_education(_census(spark, data_dir))

@@ -81,3 +81,7 @@ def rental_report_export(spark: SparkSession, data_dir: str, out: str | None = N
 def overdue_rentals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.overdue_rentals_by_store(*_tables(spark, data_dir, "rental", "inventory", "film"),
                                          as_of=plan.DEFAULT_AS_OF)
+
+
+def store_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.store_monthly_activity(*_tables(spark, data_dir, "rental", "inventory", "payment"))

@@ -216,3 +216,16 @@ QUALIFYING_OCCUPATIONS_SQL = _QUALIFYING_SQL
 ROWS_OF_QUALIFYING_OCCUPATIONS_SQL = f"""
 SELECT * FROM census WHERE occupation IN (SELECT occupation FROM ({_QUALIFYING_SQL}) q)
 """
+
+
+def high_earner_share_by_education(census: DataFrame) -> DataFrame:
+    """Per education level: people and the percentage earning more than 50K."""
+    return (census.where(F.col("education").isNotNull()).groupBy("education")
+            .agg(F.count(F.lit(1)).alias("people"), share(_is_high_earner()).alias("pct")))
+
+
+HIGH_EARNER_SHARE_BY_EDUCATION_SQL = """
+SELECT education, count(*)::BIGINT AS people,
+       (100.0 * count(*) FILTER (WHERE salary = '>50K') / count(*))::DOUBLE AS pct
+FROM census WHERE education IS NOT NULL GROUP BY education
+"""

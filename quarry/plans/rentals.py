@@ -487,3 +487,32 @@ SELECT store_id, count(*)::BIGINT AS rentals,
                           AND return_date IS NULL)::BIGINT AS overdue_open
 FROM spans GROUP BY store_id
 """
+
+
+# ---------------------------------------------------------------- store months
+
+def store_monthly_activity(rental: DataFrame, inventory: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per store and UTC month of the rental date: rentals, and the exact payment
+    total of those rentals (payments summed per rental first, so the payment table
+    meets the rentals once, as one row per rental)."""
+    paid = (payment.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
+            .agg(F.sum("amount").alias("amt")))
+    stores = inventory.select("inventory_id", "store_id")
+    rentals = (rental.select("rental_id", "inventory_id",
+                             F.date_trunc("month", "rental_date").cast("date").alias("month"))
+               .join(stores, "inventory_id")
+               .join(paid, "rental_id", "left"))
+    return (rentals.groupBy("store_id", "month")
+            .agg(F.count(F.lit(1)).alias("rentals"),
+                 F.coalesce(F.sum("amt"), F.lit(0)).cast("decimal(17,2)").alias("revenue")))
+
+
+STORE_MONTHLY_ACTIVITY_SQL = """
+WITH paid AS (SELECT rental_id, sum(amount) AS amt FROM payment
+              WHERE rental_id IS NOT NULL GROUP BY rental_id)
+SELECT i.store_id, date_trunc('month', timezone('UTC', r.rental_date))::DATE AS month,
+       count(*)::BIGINT AS rentals, coalesce(sum(p.amt), 0)::DECIMAL(17,2) AS revenue
+FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+LEFT JOIN paid p ON p.rental_id = r.rental_id
+GROUP BY i.store_id, 2
+"""

@@ -32,6 +32,7 @@ CASES = [
     (census.high_earners_by_age_group, census_sql.HIGH_EARNERS_BY_AGE_GROUP_SQL),
     (census.qualifying_occupations, census_sql.QUALIFYING_OCCUPATIONS_SQL),
     (census.rows_of_qualifying_occupations, census_sql.ROWS_OF_QUALIFYING_OCCUPATIONS_SQL),
+    (census.high_earner_share_by_education, census_sql.HIGH_EARNER_SHARE_BY_EDUCATION_SQL),
     (rentals.films_per_category, rentals_sql.FILMS_PER_CATEGORY_SQL),
     (rentals.top_actors_by_rentals, rentals_sql.TOP_ACTORS_BY_RENTALS_SQL),
     (rentals.actor_rental_totals, rentals_sql.ACTOR_RENTAL_TOTALS_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (rentals.rental_integrity_check, rentals_sql.RENTAL_INTEGRITY_CHECK_SQL),
     (rentals.rental_report_export, rentals_sql.RENTAL_REPORT_EXPORT_SQL),
     (rentals.overdue_rentals_by_store, rentals_sql.OVERDUE_RENTALS_BY_STORE_SQL),
+    (rentals.store_monthly_activity, rentals_sql.STORE_MONTHLY_ACTIVITY_SQL),
     (payments.negate_between, payments_sql.NEGATE_BETWEEN_SQL),
     (payments.replace_first_max, payments_sql.REPLACE_FIRST_MAX_SQL),
     (payments.max_after_zero, payments_sql.MAX_AFTER_ZERO_SQL),
