@@ -81,3 +81,10 @@ def test_pairwise_distances_brute_force(spark):
         assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
         assert all(got[(a, a)] == 0.0 for a, _ in pts)
         assert all(got[(a, b)] == got[(b, a)] for a, b in want)
+
+
+def test_squared_distance_column(spark):
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [1.0, 0.0, -1.0]), ([0.5], [0.5])],
+                               "x array<double>, y array<double>")
+    got = [r[0] for r in df.select(V.squared_distance(df["x"], df["y"])).collect()]
+    assert got == [20.0, 0.0]
