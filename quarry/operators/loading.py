@@ -43,10 +43,10 @@ def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Create an empty Parquet table at ``path`` if none exists; return the table."""
-    existing = read_table_or_none(spark, path, schema)
-    if existing is not None:
-        return existing
+    """Create an empty Parquet table at ``path`` if none exists; return the table.
+
+    The ``ignore`` save mode writes only when nothing is at ``path`` yet.
+    """
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -62,12 +62,14 @@ class LoadResult:
 
 
 def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, target: str,
-                     schema: T.StructType, rules: Sequence[tuple[str, Column]]) -> LoadResult:
+                     schema: T.StructType, rules: Sequence[tuple[str, Column]],
+                     report: Sequence[str] | None = None) -> LoadResult:
     """Validate ``candidates`` and append the ones whose ``key`` is not in ``target``.
 
     ``rules`` are ``(rule_name, broken_condition)`` pairs evaluated on the new
     candidates only. One action checks them; the append happens only when none is
-    broken, so a rejected delivery leaves the target untouched.
+    broken, so a rejected delivery leaves the target untouched. Violations list the
+    ``report`` columns (all candidate columns by default) and the broken ``rules``.
     """
     existing = ensure_table(spark, target, schema)
     checkpoint_root(spark)
@@ -78,7 +80,7 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, targe
     flagged = new.withColumn(
         "rules", F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
                           lambda r: r.isNotNull()))
-    violations = flagged.where(F.size("rules") > 0)
+    violations = flagged.where(F.size("rules") > 0).select(*(report or new.columns), "rules")
     if not violations.isEmpty():
         return LoadResult(spark.read.schema(schema).parquet(target), violations, False)
     new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \

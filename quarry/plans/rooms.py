@@ -163,7 +163,7 @@ def load_students(spark: SparkSession, delivery: DataFrame, target: str, rooms_t
     known = rooms.select(F.col("id").alias("__room"))
     candidates = (first.join(known, F.col("room") == F.col("__room"), "left")
                   .select("id", "name", "sex", F.col("room").alias("room_id"),
-                          F.col("birthday").alias("__birthday_text"),
+                          F.col("birthday").alias("birthday_text"),
                           strict_date("birthday").alias("birthday"),
                           F.col("__room").isNotNull().alias("__room_known")))
     rules = [
@@ -174,7 +174,8 @@ def load_students(spark: SparkSession, delivery: DataFrame, target: str, rooms_t
         ("bad_birthday", F.col("birthday").isNull()),
         ("unknown_room", ~F.col("__room_known")),
     ]
-    return insert_if_absent(spark, candidates, "id", target, schemas.STUDENTS_TABLE, rules)
+    return insert_if_absent(spark, candidates, "id", target, schemas.STUDENTS_TABLE, rules,
+                            report=["id", "name", "birthday_text", "sex", "room_id"])
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL
