@@ -43,3 +43,26 @@ def test_series_windows_are_partitioned_by_bucket(spark, sf001):
     plan = _plan(payments.run_lengths(spark, sf001))
     assert "Window" in plan
     assert "SinglePartition" not in plan.split("Window", 1)[1].split("Exchange", 1)[0]
+
+
+def _read_only_jobs():
+    import inspect
+
+    from quarry.jobs import census as c, embeddings as e, films as f, payments as p
+    from quarry.jobs import rentals as r, reviews as v, rooms as m
+
+    writes = ("export", "load", "publish", "roundtrip", "clean_reviews", "read_")
+    for module in (c, e, f, p, r, v, m):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") \
+                    and not any(w in name for w in writes):
+                yield f"{module.__name__.split('.')[-1]}.{name}", fn
+
+
+@pytest.mark.parametrize("name,job", list(_read_only_jobs()), ids=lambda x: x if isinstance(x, str) else "")
+def test_every_job_avoids_cartesian_products(spark, sf001, name, job):
+    plan = _plan(job(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "FlatMapCoGroupsInPandas", "MapInPandas")
+    if name != "embeddings.pairwise_distances":
+        assert not any(node in plan for node in python_nodes)
