@@ -78,8 +78,7 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, targe
     # forces the delivery to be re-read and re-deduplicated.
     new = candidates.join(existing.select(key), key, "left_anti").checkpoint(eager=True)
     flagged = new.withColumn(
-        "rules", F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
-                          lambda r: r.isNotNull()))
+        "rules", F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])))
     violations = flagged.where(F.size("rules") > 0).select(*(report or new.columns), "rules")
     if not violations.isEmpty():
         return LoadResult(spark.read.schema(schema).parquet(target), violations, False)

@@ -116,7 +116,7 @@ def rows_containing(vectors: DataFrame, patterns: Mapping[int, Sequence[int]],
         return cond
 
     hits = F.array(*[F.when(holds_all(el), F.lit(pid)) for pid, el in sorted(patterns.items())])
-    return (vectors.select(F.explode(F.filter(hits, lambda p: p.isNotNull())).alias("pattern_id"),
+    return (vectors.select(F.explode(F.array_compact(hits)).alias("pattern_id"),
                            id_col, vec_col)
             .select(F.col("pattern_id").cast("int").alias("pattern_id"), id_col, vec_col))
 

@@ -14,9 +14,9 @@ BLOCK_ROWS = 512
 def points(embeddings: DataFrame) -> DataFrame:
     """``id, vec``: embeddings with no missing component, as double vectors."""
     complete = embeddings.where(F.col("embedding").isNotNull()
-                                & F.forall("embedding", lambda x: x.isNotNull()))
+                                & (F.size(F.array_compact("embedding")) == F.size("embedding")))
     return complete.select(F.col("vec_id").alias("id"),
-                           F.transform("embedding", lambda x: x.cast("double")).alias("vec"))
+                           F.col("embedding").cast("array<double>").alias("vec"))
 
 
 def embedding_distances(embeddings: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

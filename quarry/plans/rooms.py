@@ -97,8 +97,7 @@ def mixed_sex_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 def _rule_rows(df: DataFrame, table_name: str, rules: list[tuple[str, Column]]) -> DataFrame:
     """One row per (row, broken rule), evaluated in a single projection."""
-    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]),
-                      lambda r: r.isNotNull())
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     return df.select(F.lit(table_name).alias("table_name"), "pos_in_file", "id",
                      F.explode(broken).alias("rule"))
 
