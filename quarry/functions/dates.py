@@ -1,5 +1,5 @@
-"""Date and time expressions, written to be independent of the session time zone
-where possible."""
+"""Date and time expressions. Instants are read and bucketed explicitly in UTC, so
+results do not depend on the session time zone."""
 
 from __future__ import annotations
 
@@ -41,9 +41,20 @@ def strict_date(text: Column | str) -> Column:
                   F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def parse_utc_time(text: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the session zone.
+
+    The text gets an explicit ``+00:00`` offset before parsing, so no session zone
+    (and no daylight-saving gap) is involved. Malformed text and impossible dates or
+    times (2023-02-30, 24:00:00) give null.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(F.concat(t, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss xxx"))
+
+
 def parse_review_time(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp in the session zone; bad text gives null."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    """A review's ``at`` text as a UTC timestamp; bad text gives null."""
+    return parse_utc_time(text)
 
 
 def whole_years(birthday: Column | str, as_of: Column) -> Column:
@@ -59,5 +70,11 @@ def whole_years(birthday: Column | str, as_of: Column) -> Column:
 
 
 def utc_day(ts: Column | str) -> Column:
-    """The calendar day of a timestamp, in the session zone (UTC in these jobs)."""
-    return F.to_date(ts)
+    """The UTC calendar day of an instant, whatever the session zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: Column | str) -> Column:
+    """The first day of the UTC month of an instant."""
+    return F.trunc(utc_day(ts), "month")

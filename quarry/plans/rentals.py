@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import MICROS_PER_HOUR, elapsed_micros, timestamp_literal
+from quarry.functions.dates import MICROS_PER_HOUR, elapsed_micros, timestamp_literal, utc_month
 from quarry.functions.text import full_name
 from quarry.operators.ranking import top_dense_ranks
 
@@ -499,7 +499,7 @@ def store_monthly_activity(rental: DataFrame, inventory: DataFrame, payment: Dat
             .agg(F.sum("amount").alias("amt")))
     stores = inventory.select("inventory_id", "store_id")
     rentals = (rental.select("rental_id", "inventory_id",
-                             F.date_trunc("month", "rental_date").cast("date").alias("month"))
+                             utc_month("rental_date").alias("month"))
                .join(stores, "inventory_id")
                .join(paid, "rental_id", "left"))
     return (rentals.groupBy("store_id", "month")

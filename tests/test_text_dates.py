@@ -46,3 +46,26 @@ def test_strict_date(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(strict_date("t")).collect()]
     assert got == [dt.date(2023, 2, 28), dt.date(2024, 2, 29), None, None, None, None, None, None]
+
+
+def test_parsing_and_days_ignore_the_session_zone(spark):
+    from quarry.functions.dates import parse_utc_time, utc_day, utc_month
+
+    texts = ["2023-05-01 23:30:00", "2023-03-26 02:30:00", "2023-02-30 10:00:00", "2023-05-01 24:00:00",
+             "-", "2023-5-1 01:00:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = df.select(F.unix_micros(parse_utc_time("t")).alias("us"),
+                         utc_day(parse_utc_time("t")).alias("d"),
+                         utc_month(parse_utc_time("t")).alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    utc = dt.timezone.utc
+    first = dt.datetime(2023, 5, 1, 23, 30, tzinfo=utc)
+    second = dt.datetime(2023, 3, 26, 2, 30, tzinfo=utc)
+    assert rows[0]["us"] == int(first.timestamp()) * 1_000_000 and rows[0]["d"] == dt.date(2023, 5, 1)
+    assert rows[0]["m"] == dt.date(2023, 5, 1)
+    assert rows[1]["us"] == int(second.timestamp()) * 1_000_000
+    assert all(r["us"] is None for r in rows[2:])
