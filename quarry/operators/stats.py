@@ -32,7 +32,9 @@ def exact_stddev(col: str, sample: bool = True) -> Column:
     n*sum(x^2) - sum(x)^2 is formed exactly (38-digit decimals), so the result is
     the correctly rounded value whatever the partitioning or row order; only the
     final division and square root round. Null for fewer than two values (sample)
-    or no values (population).
+    or no values (population). The intermediate stays within 38 digits while
+    n * max|x| < 1e19 (ages or minutes over any realistic row count); beyond that
+    use ``stddev_samp`` / ``stddev_pop``.
     """
     x = F.col(col).cast("decimal(38,0)")
     n = F.count(col).cast("decimal(38,0)")
@@ -46,15 +48,12 @@ def percentile_points(step_count: int = 100) -> list[float]:
     return [i / step_count for i in range(1, step_count + 1)]
 
 
-def _is_integral(df: DataFrame, col: str) -> bool:
-    return dict(df.dtypes)[col] in ("tinyint", "smallint", "int", "bigint")
-
-
-def describe_by(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
+def describe_by(df: DataFrame, by: Sequence[str], col: str, exact: bool = False) -> DataFrame:
     """count, mean, std (n-1), min, p25, p50, p75 and max of ``col`` per group, in one
-    aggregate. Groups with a null key are left out."""
+    aggregate. Groups with a null key are left out. ``exact`` takes the deviation
+    from exact integer sums (see ``exact_stddev`` for the value range)."""
     value = F.col(col).cast("double")
-    std = exact_stddev(col) if _is_integral(df, col) else F.stddev_samp(value)
+    std = exact_stddev(col) if exact else F.stddev_samp(value)
     q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     keyed = df
     for key in by:
@@ -105,12 +104,13 @@ def first_percentile_above(percentiles: DataFrame, threshold: float) -> DataFram
 
 
 def distribution_summary(df: DataFrame, col: str, threshold: float,
-                         decimals: int | None = None) -> DataFrame:
+                         decimals: int | None = None, exact: bool = False) -> DataFrame:
     """mean, median, percentage strictly above ``threshold`` and population standard
-    deviation of the non-null values; optionally rounded half to even."""
+    deviation of the non-null values; optionally rounded half to even. ``exact``
+    takes the deviation from exact integer sums (see ``exact_stddev``)."""
     v = F.col(col).cast("double")
     values = df.where(F.col(col).isNotNull())
-    std = exact_stddev(col, sample=False) if _is_integral(df, col) else F.stddev_pop(v)
+    std = exact_stddev(col, sample=False) if exact else F.stddev_pop(v)
     out = values.agg(F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
                      share(v > threshold).alias("pct_above"), std.alias("std"))
     if decimals is not None:

@@ -32,9 +32,11 @@ def pairwise_distances(points: DataFrame, blocks: int, id_col: str = "id",
     The output is quadratic by definition. It is produced as a ``blocks x blocks``
     grid: each point is hashed to a block and copied once per block of the other
     side; both copies are grouped by (x block, y block, length), so every grid cell
-    is its own task holding at most two blocks of input. Within a cell the
-    distances are computed with NumPy over the whole block pair (the per-element
-    work that Spark's array lambdas would interpret row by row).
+    is one group holding at most two blocks of input, and the cells spread over
+    all tasks. Within a cell the distances are computed with NumPy over the whole
+    block pair (the per-element work that Spark's array lambdas would interpret row
+    by row). Choose ``blocks`` with ``block_count`` so that blocks stay a few
+    hundred vectors each.
     """
     def cell_distances(left, right):
         """All distances between the points of one grid cell's two blocks.

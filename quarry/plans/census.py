@@ -59,8 +59,9 @@ def high_earners_all_educated(census: DataFrame,
 
 
 def age_profile(census: DataFrame) -> DataFrame:
-    """count, mean, std, min, quartiles and max of age per (race, sex)."""
-    return describe_by(census, ["race", "sex"], "age")
+    """count, mean, std, min, quartiles and max of age per (race, sex); ages are small
+    integers, so the deviation comes from exact integer sums."""
+    return describe_by(census, ["race", "sex"], "age", exact=True)
 
 
 def max_age_for(census: DataFrame, race: str = "Asian-Pac-Islander",

@@ -34,8 +34,9 @@ def first_percentile_above(film: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 def length_summary(film: DataFrame, threshold: float = THRESHOLD,
                    decimals: int | None = None) -> DataFrame:
-    """mean, median, percentage above ``threshold`` and population std of length."""
-    return stats.distribution_summary(film, "length", threshold, decimals)
+    """mean, median, percentage above ``threshold`` and population std of length
+    (minutes: small integers, so the deviation comes from exact integer sums)."""
+    return stats.distribution_summary(film, "length", threshold, decimals, exact=True)
 
 
 def rental_hours(rental: DataFrame) -> F.Column:
