@@ -12,9 +12,10 @@ from quarry.sources.jdbc import RangeSplit, jdbc_options
 
 
 def test_range_split_options():
-    opts = jdbc_options("jdbc:postgresql://db/rentals", "rental", RangeSplit("rental_id", 1, 16000, 4),
+    # The URL and user are made up; no database is contacted.
+    opts = jdbc_options("jdbc:example://db/rentals", "rental", RangeSplit("rental_id", 1, 16000, 4),
                         properties={"user": "reader"})
-    assert opts == {"url": "jdbc:postgresql://db/rentals", "dbtable": "rental", "fetchsize": "10000",
+    assert opts == {"url": "jdbc:example://db/rentals", "dbtable": "rental", "fetchsize": "10000",
                     "partitionColumn": "rental_id", "lowerBound": "1", "upperBound": "16000",
                     "numPartitions": "4", "user": "reader"}
     assert "partitionColumn" not in jdbc_options("jdbc:x", "category")
