@@ -34,7 +34,9 @@ def reference_violations(child: DataFrame, column: str, parent: DataFrame, paren
     """Child rows whose non-null ``column`` value is absent from the parent's key."""
     per_value = (child.where(F.col(column).isNotNull()).groupBy(column)
                  .agg(F.count(F.lit(1)).alias("__n")))
-    parents = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull())
+    # Distinct parent keys: a repeated key (the very thing the key checks look for)
+    # must not become a skewed build side, which an anti join could not split.
+    parents = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
     missing = per_value.join(parents, F.col(column) == F.col("__pk"), "left_anti")
     return missing.agg(*_one_row(name, F.sum("__n")))
 

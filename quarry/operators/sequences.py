@@ -7,6 +7,11 @@ all rows) into a single task. These operators therefore window over
 positions, so no window partition holds more than ``bucket_width`` rows; what
 crosses a bucket edge (the previous element, a running count) is carried over
 from a per-bucket summary that holds one row per bucket.
+
+The summary of one series has (position range / ``bucket_width``) rows and is
+windowed per series; a width near the square root of the position range keeps
+both the bucket windows and the per-series summary small (the default suits
+ranges up to a few hundred billion positions).
 """
 
 from __future__ import annotations

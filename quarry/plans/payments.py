@@ -30,15 +30,17 @@ def replace_first_max(payment: DataFrame) -> DataFrame:
     return sequences.replace_first_max(payment_series(payment), "series_id", "pos", "value", 0)
 
 
-def max_after_zero(payment: DataFrame) -> DataFrame:
+def max_after_zero(payment: DataFrame,
+                   bucket_width: int = sequences.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per customer, the largest amount directly following a zero amount."""
-    return sequences.max_after_marker(payment_series(payment), "series_id", "pos", "value", 0)
+    return sequences.max_after_marker(payment_series(payment), "series_id", "pos", "value", 0,
+                                      bucket_width)
 
 
-def run_lengths(payment: DataFrame) -> DataFrame:
+def run_lengths(payment: DataFrame, bucket_width: int = sequences.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Each customer's payments collapsed into runs of equal consecutive amounts."""
-    return sequences.run_lengths(payment_series(payment), "series_id", "pos", "value") \
-        .select("series_id", "run", "value", "length")
+    return sequences.run_lengths(payment_series(payment), "series_id", "pos", "value",
+                                 bucket_width).select("series_id", "run", "value", "length")
 
 
 def payments_match_rentals(payment: DataFrame, rental: DataFrame) -> DataFrame:
