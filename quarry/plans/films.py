@@ -51,7 +51,7 @@ def approx_rental_hours_percentiles(rental: DataFrame, accuracy: int = 10_000) -
 
 SORTED_LENGTHS_SQL = """
 SELECT row_number() OVER (ORDER BY length)::BIGINT AS pos, length AS value
-FROM film WHERE length IS NOT NULL
+FROM film WHERE length IS NOT NULL ORDER BY pos
 """
 
 _POINTS = ", ".join(str(x) for x in stats.percentile_points(100))
@@ -60,7 +60,7 @@ LENGTH_PERCENTILES_SQL = f"""
 SELECT unnest(generate_series(1, 100))::INTEGER AS p, unnest(q)::DOUBLE AS value FROM (
     SELECT quantile_cont(length, [{_POINTS}]::DOUBLE[]) AS q, count(*) AS n
     FROM film WHERE length IS NOT NULL) t
-WHERE n > 0
+WHERE n > 0 ORDER BY p
 """
 
 FIRST_PERCENTILE_ABOVE_SQL = f"""

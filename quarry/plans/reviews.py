@@ -93,6 +93,8 @@ SELECT review_id, coalesce(user_name, '-') AS user_name,
 FROM app_reviews
 """
 
+SORTED_CLEAN_REVIEWS_SQL = CLEAN_REVIEWS_SQL + "ORDER BY created_at NULLS LAST, review_id\n"
+
 MOST_FREQUENT_REVIEWS_SQL = f"""
 SELECT content, count(*)::BIGINT AS count FROM ({CLEAN_REVIEWS_SQL}) c
 GROUP BY content ORDER BY count DESC, content LIMIT 5

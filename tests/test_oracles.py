@@ -61,7 +61,7 @@ CASES = [
     (rooms.mixed_sex_rooms, rooms_sql.MIXED_SEX_ROOMS_SQL),
     (rooms.room_report_json_export, rooms_sql.ROOM_OCCUPANCY_SQL),
     (rooms.room_report_xml_export, rooms_sql.YOUNGEST_ROOMS_SQL),
-    (reviews.clean_reviews, reviews_sql.CLEAN_REVIEWS_SQL),
+    (reviews.clean_reviews, reviews_sql.SORTED_CLEAN_REVIEWS_SQL),
     (reviews.publish_reviews, reviews_sql.CLEAN_REVIEWS_SQL),
     (reviews.most_frequent_reviews, reviews_sql.MOST_FREQUENT_REVIEWS_SQL),
     (reviews.short_reviews, reviews_sql.SHORT_REVIEWS_SQL),
