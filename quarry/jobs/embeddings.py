@@ -9,4 +9,5 @@ from quarry.sources.tables import read_table
 
 
 def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean distance between every ordered pair of complete embeddings."""
     return plan.embedding_distances(read_table(spark, data_dir, "embeddings"))

@@ -16,55 +16,66 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def films_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films per category name, most first."""
     return plan.films_per_category(*_tables(spark, data_dir, "film", "category"))
 
 
 def top_actors_by_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten actors whose films were rented most often."""
     return plan.top_actors_by_rentals(
         *_tables(spark, data_dir, "rental", "inventory", "film_actor", "actor"))
 
 
 def actor_rental_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rental count of every actor with a rented film."""
     return plan.actor_rental_totals(
         *_tables(spark, data_dir, "rental", "inventory", "film_actor", "actor"))
 
 
 def top_category_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category whose rentals brought the largest payment total."""
     return plan.top_category_by_revenue(
         *_tables(spark, data_dir, "payment", "rental", "inventory", "film", "category"))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment count and exact total per category."""
     return plan.revenue_by_category(
         *_tables(spark, data_dir, "payment", "rental", "inventory", "film", "category"))
 
 
 def films_not_in_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with no copy in any store."""
     return plan.films_not_in_inventory(*_tables(spark, data_dir, "film", "inventory"))
 
 
 def top_actors_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors in the top three dense ranks by number of Children films."""
     return plan.top_actors_in_category(
         *_tables(spark, data_dir, "category", "film", "film_actor", "actor"))
 
 
 def customer_activity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and inactive renters per city, most inactive first."""
     return plan.customer_activity_by_city(*_tables(spark, data_dir, "renter"))
 
 
 def top_category_by_city_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matching city, the categories with the most rental hours (as of 2025-01-01 UTC)."""
     return plan.top_category_by_city_hours(
         *_tables(spark, data_dir, "rental", "renter", "inventory", "film", "category"),
         as_of=plan.DEFAULT_AS_OF)
 
 
 def rental_hours_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals and rental hours per city and category (as of 2025-01-01 UTC)."""
     return plan.rental_hours_by_city_category(
         *_tables(spark, data_dir, "rental", "renter", "inventory", "film", "category"),
         as_of=plan.DEFAULT_AS_OF)
 
 
 def rental_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating row counts for every key, reference and not-null check of the rental tables."""
     use_utc(spark)
     return plan.rental_integrity_check(read_tables(spark, data_dir, plan.RENTAL_TABLES))
 
@@ -79,9 +90,11 @@ def rental_report_export(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def overdue_rentals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, rentals, overdue rentals and overdue rentals still out (as of 2025-01-01 UTC)."""
     return plan.overdue_rentals_by_store(*_tables(spark, data_dir, "rental", "inventory", "film"),
                                          as_of=plan.DEFAULT_AS_OF)
 
 
 def store_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and UTC month, rentals and the payment total of those rentals."""
     return plan.store_monthly_activity(*_tables(spark, data_dir, "rental", "inventory", "payment"))

@@ -36,14 +36,17 @@ def publish_reviews(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def most_frequent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most repeated cleaned review texts."""
     return plan.most_frequent_reviews(_cleaned(spark, data_dir))
 
 
 def short_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews with fewer than five characters of text."""
     return plan.short_reviews(_cleaned(spark, data_dir))
 
 
 def daily_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score per UTC day, oldest first."""
     return plan.daily_average_score(_cleaned(spark, data_dir))
 
 
@@ -55,4 +58,5 @@ def review_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC review day, developer replies and their mean and largest delay in hours."""
     return plan.review_reply_latency(_reviews(spark, data_dir))

@@ -16,22 +16,27 @@ def _rooms_students(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per clean room, empty rooms included."""
     return plan.room_occupancy(*_rooms_students(spark, data_dir))
 
 
 def youngest_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five occupied rooms with the lowest mean whole-year age."""
     return plan.youngest_rooms(*_rooms_students(spark, data_dir))
 
 
 def widest_age_gap_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rooms with the widest gap between oldest and youngest student."""
     return plan.widest_age_gap_rooms(*_rooms_students(spark, data_dir))
 
 
 def mixed_sex_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms whose students hold at least two distinct sex values."""
     return plan.mixed_sex_rooms(*_rooms_students(spark, data_dir))
 
 
 def room_student_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered room or student row that breaks a rule, with the rule."""
     return plan.room_student_violations(*_rooms_students(spark, data_dir))
 
 
