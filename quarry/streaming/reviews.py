@@ -50,10 +50,13 @@ def _run(writer, once: bool) -> StreamingQuery:
 
 
 def ingest_reviews(spark: SparkSession, landing: str, cleaned: str, checkpoint: str,
-                   once: bool = True) -> StreamingQuery:
-    """Clean newly arrived files from ``landing`` into the Parquet folder ``cleaned``."""
+                   once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Clean newly arrived files from ``landing`` into the Parquet folder ``cleaned``.
+
+    ``max_files_per_trigger`` bounds each micro-batch when a backlog arrives at once.
+    """
     use_utc(spark)
-    out = clean_reviews(review_file_stream(spark, landing))
+    out = clean_reviews(review_file_stream(spark, landing, max_files_per_trigger))
     writer = (out.writeStream.format("parquet").option("path", cleaned)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, once)
@@ -106,11 +109,11 @@ def refresh_on_update(spark: SparkSession, cleaned: str, serving: str, checkpoin
 
 
 def daily_scores(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                 once: bool = True) -> StreamingQuery:
+                 once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``day, avg_score`` for every UTC day with a timed review in the Parquet
     table ``result``, updated from newly arrived files."""
     use_utc(spark)
-    cleaned = clean_reviews(review_file_stream(spark, landing))
+    cleaned = clean_reviews(review_file_stream(spark, landing, max_files_per_trigger))
     per_day = (cleaned.where(F.col("created_at").isNotNull())
                .groupBy(utc_day("created_at").alias("day"))
                .agg(F.avg("score").alias("avg_score")))

@@ -40,7 +40,7 @@ def test_ingest_and_refresh_across_restart(spark):
     ST.refresh_on_update(spark, cleaned, serving, f"{root}/ck-refresh")
     assert spark.read.parquet(serving).count() == 2
     _land(spark, landing, "wave-1", ODD_REVIEWS[2:])
-    ST.ingest_reviews(spark, landing + "/*", cleaned, f"{root}/ck-ingest")
+    ST.ingest_reviews(spark, landing + "/*", cleaned, f"{root}/ck-ingest", max_files_per_trigger=1)
     ST.ingest_reviews(spark, landing + "/*", cleaned, f"{root}/ck-ingest")  # nothing new
     ST.refresh_on_update(spark, cleaned, serving, f"{root}/ck-refresh")
     batch = RV.clean_reviews(spark.createDataFrame(ODD_REVIEWS, schemas.APP_REVIEWS))
