@@ -1,5 +1,6 @@
 """Every library query against its DuckDB statement, on the sf0.01 tables and on
-the small tables with nulls, repeated rows and repeated keys."""
+the small tables with nulls, repeated rows and repeated keys (and on sf0.1 when
+QUARRY_LARGE_TESTS is set)."""
 
 from __future__ import annotations
 
@@ -76,7 +77,10 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+DATASETS = ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("QUARRY_LARGE_TESTS") else [])
+
+
+@pytest.fixture(scope="module", params=DATASETS)
 def dataset(request, data_root):
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
