@@ -98,3 +98,8 @@ def overdue_rentals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and UTC month, rentals and the payment total of those rentals."""
     return plan.store_monthly_activity(*_tables(spark, data_dir, "rental", "inventory", "payment"))
+
+
+def customer_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per renter, rentals, total paid and the days of the first and last rental."""
+    return plan.customer_rental_summary(*_tables(spark, data_dir, "renter", "rental", "payment"))

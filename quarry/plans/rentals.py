@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import MICROS_PER_HOUR, elapsed_micros, timestamp_literal, utc_month
+from quarry.functions.dates import MICROS_PER_HOUR, elapsed_micros, timestamp_literal, utc_day, utc_month
 from quarry.functions.text import full_name
 from quarry.operators.ranking import top_dense_ranks
 
@@ -516,3 +516,38 @@ FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
 LEFT JOIN paid p ON p.rental_id = r.rental_id
 GROUP BY i.store_id, 2
 """
+
+
+# ---------------------------------------------------------------- renter summary
+
+def customer_rental_summary(renter: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per renter: rentals taken, the exact total paid, and the UTC days of the first
+    and last rental (nulls and zeros for renters without activity).
+
+    Rentals and payments are each reduced to one row per customer before the
+    joins, so the customer holding a large share of all rentals is a single row.
+    """
+    taken = rental.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        utc_day(F.min("rental_date")).alias("first_rental_day"),
+        utc_day(F.max("rental_date")).alias("last_rental_day"))
+    paid = payment.groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    return (renter.select("customer_id").join(taken, "customer_id", "left")
+            .join(paid, "customer_id", "left")
+            .select("customer_id", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
+                    F.coalesce("paid", F.lit(0)).cast("decimal(17,2)").alias("total_paid"),
+                    "first_rental_day", "last_rental_day"))
+
+
+CUSTOMER_RENTAL_SUMMARY_SQL = """
+WITH taken AS (
+    SELECT customer_id, count(*) AS rentals,
+           timezone('UTC', min(rental_date))::DATE AS first_rental_day,
+           timezone('UTC', max(rental_date))::DATE AS last_rental_day
+    FROM rental GROUP BY customer_id),
+paid AS (SELECT customer_id, sum(amount) AS paid FROM payment GROUP BY customer_id)
+SELECT r.customer_id, coalesce(t.rentals, 0)::BIGINT AS rentals,
+       coalesce(p.paid, 0)::DECIMAL(17,2) AS total_paid, t.first_rental_day, t.last_rental_day
+FROM renter r LEFT JOIN taken t ON t.customer_id = r.customer_id
+LEFT JOIN paid p ON p.customer_id = r.customer_id
+"""

@@ -48,6 +48,7 @@ CASES = [
     (rentals.rental_report_export, rentals_sql.RENTAL_REPORT_EXPORT_SQL),
     (rentals.overdue_rentals_by_store, rentals_sql.OVERDUE_RENTALS_BY_STORE_SQL),
     (rentals.store_monthly_activity, rentals_sql.STORE_MONTHLY_ACTIVITY_SQL),
+    (rentals.customer_rental_summary, rentals_sql.CUSTOMER_RENTAL_SUMMARY_SQL),
     (payments.negate_between, payments_sql.NEGATE_BETWEEN_SQL),
     (payments.replace_first_max, payments_sql.REPLACE_FIRST_MAX_SQL),
     (payments.max_after_zero, payments_sql.MAX_AFTER_ZERO_SQL),
