@@ -20,18 +20,25 @@ from quarry.sources.files import check_not_input
 MISSING = "-"
 
 
-def clean_reviews(reviews: DataFrame, missing: str = MISSING) -> DataFrame:
+def clean_reviews(reviews: DataFrame, missing: str = MISSING,
+                  empty_as: str | None = None) -> DataFrame:
     """Clean a review delivery, keeping every row and the input order.
 
     Null strings become ``missing``; ``created_at`` is ``at`` parsed as
     ``yyyy-MM-dd HH:mm:ss`` (bad or missing values give null); ``content`` keeps only
-    ASCII letters, digits, ``.,!?`` and whitespace. Numbers stay as they are.
+    ASCII letters, digits, ``.,!?`` and whitespace. Numbers stay as they are. A text
+    left empty by cleaning stays ``''`` unless ``empty_as`` names a replacement
+    (for consumers that read empty text back as a missing-value token).
     """
     strings = [f.name for f in schemas.APP_REVIEWS.fields if isinstance(f.dataType, T.StringType)]
     filled = fill_missing(reviews.select(*schemas.APP_REVIEWS.fieldNames(),
                                          parse_review_time(F.col("at")).alias("created_at")),
                           missing, strings)
-    return filled.withColumn("content", clean_text("content"))
+    cleaned = filled.withColumn("content", clean_text("content"))
+    if empty_as is not None:
+        cleaned = cleaned.withColumn(
+            "content", F.when(F.col("content") == "", F.lit(empty_as)).otherwise(F.col("content")))
+    return cleaned
 
 
 def sort_reviews(cleaned: DataFrame) -> DataFrame:

@@ -137,3 +137,9 @@ def test_reports_in_other_formats(spark, sf001, fmt):
     got = {r["report"]: r["row_count"] for r in plans.export_reports(
         spark, tables, out, ["films_per_category", "top_category_by_revenue"], fmt=fmt).collect()}
     assert got == {"films_per_category": 16, "top_category_by_revenue": 1}
+
+
+def test_empty_text_token(spark):
+    df = spark.createDataFrame(ODD_REVIEWS, schemas.APP_REVIEWS)
+    got = {r["review_id"]: r["content"] for r in RV.clean_reviews(df, empty_as="nan").collect()}
+    assert got["r5"] == "nan" and got["r1"] == "He said great, then left"
