@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import rental_activity as activity
+from quarry.plans import rental_integrity as integrity
 from quarry.plans import rentals as plan
 from quarry.session import new_work_dir, use_utc
 from quarry.sources.tables import read_tables
@@ -77,7 +79,7 @@ def rental_hours_by_city_category(spark: SparkSession, data_dir: str) -> DataFra
 def rental_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violating row counts for every key, reference and not-null check of the rental tables."""
     use_utc(spark)
-    return plan.rental_integrity_check(read_tables(spark, data_dir, plan.RENTAL_TABLES))
+    return integrity.rental_integrity_check(read_tables(spark, data_dir, plan.RENTAL_TABLES))
 
 
 def rental_report_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -91,15 +93,15 @@ def rental_report_export(spark: SparkSession, data_dir: str, out: str | None = N
 
 def overdue_rentals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, rentals, overdue rentals and overdue rentals still out (as of 2025-01-01 UTC)."""
-    return plan.overdue_rentals_by_store(*_tables(spark, data_dir, "rental", "inventory", "film"),
+    return activity.overdue_rentals_by_store(*_tables(spark, data_dir, "rental", "inventory", "film"),
                                          as_of=plan.DEFAULT_AS_OF)
 
 
 def store_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and UTC month, rentals and the payment total of those rentals."""
-    return plan.store_monthly_activity(*_tables(spark, data_dir, "rental", "inventory", "payment"))
+    return activity.store_monthly_activity(*_tables(spark, data_dir, "rental", "inventory", "payment"))
 
 
 def customer_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per renter, rentals, total paid and the days of the first and last rental."""
-    return plan.customer_rental_summary(*_tables(spark, data_dir, "renter", "rental", "payment"))
+    return activity.customer_rental_summary(*_tables(spark, data_dir, "renter", "rental", "payment"))

@@ -13,6 +13,8 @@ from quarry.plans import census as census_sql
 from quarry.plans import embeddings as embeddings_sql
 from quarry.plans import films as films_sql
 from quarry.plans import payments as payments_sql
+from quarry.plans import rental_activity as activity_sql
+from quarry.plans import rental_integrity as integrity_sql
 from quarry.plans import rentals as rentals_sql
 from quarry.plans import reviews as reviews_sql
 from quarry.plans import rooms as rooms_sql
@@ -44,11 +46,11 @@ CASES = [
     (rentals.customer_activity_by_city, rentals_sql.CUSTOMER_ACTIVITY_BY_CITY_SQL),
     (rentals.top_category_by_city_hours, rentals_sql.TOP_CATEGORY_BY_CITY_HOURS_SQL),
     (rentals.rental_hours_by_city_category, rentals_sql.RENTAL_HOURS_BY_CITY_CATEGORY_SQL),
-    (rentals.rental_integrity_check, rentals_sql.RENTAL_INTEGRITY_CHECK_SQL),
+    (rentals.rental_integrity_check, integrity_sql.RENTAL_INTEGRITY_CHECK_SQL),
     (rentals.rental_report_export, rentals_sql.RENTAL_REPORT_EXPORT_SQL),
-    (rentals.overdue_rentals_by_store, rentals_sql.OVERDUE_RENTALS_BY_STORE_SQL),
-    (rentals.store_monthly_activity, rentals_sql.STORE_MONTHLY_ACTIVITY_SQL),
-    (rentals.customer_rental_summary, rentals_sql.CUSTOMER_RENTAL_SUMMARY_SQL),
+    (rentals.overdue_rentals_by_store, activity_sql.OVERDUE_RENTALS_BY_STORE_SQL),
+    (rentals.store_monthly_activity, activity_sql.STORE_MONTHLY_ACTIVITY_SQL),
+    (rentals.customer_rental_summary, activity_sql.CUSTOMER_RENTAL_SUMMARY_SQL),
     (payments.negate_between, payments_sql.NEGATE_BETWEEN_SQL),
     (payments.replace_first_max, payments_sql.REPLACE_FIRST_MAX_SQL),
     (payments.max_after_zero, payments_sql.MAX_AFTER_ZERO_SQL),

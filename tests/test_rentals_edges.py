@@ -9,6 +9,7 @@ import pytest
 
 from quarry import schemas
 from quarry.plans import rentals as R
+from quarry.plans.rental_integrity import rental_integrity_check
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -119,7 +120,7 @@ def test_city_hours_keep_fractions_and_open_rentals(t):
 
 
 def test_integrity_counts(t):
-    got = {r["check_name"]: r["violations"] for r in R.rental_integrity_check(t).collect()}
+    got = {r["check_name"]: r["violations"] for r in rental_integrity_check(t).collect()}
     assert len(got) == 17
     assert got["ref:film.category_id"] == 1
     assert got["ref:film_actor.actor_id"] == 1
