@@ -16,14 +16,13 @@ so a scheduler can run them as batch jobs. Pass ``once=False`` to keep running.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry import schemas
 from quarry.functions.dates import utc_day
-from quarry.operators.loading import ensure_table
+from quarry.operators.loading import ensure_table, read_table_or_none
 from quarry.plans.reviews import clean_reviews, replace_table, typed_for_serving
 from quarry.session import use_utc
 from quarry.sources.files import CSV_NULL_TOKEN, csv_options
@@ -64,14 +63,7 @@ def ingest_reviews(spark: SparkSession, landing: str, cleaned: str, checkpoint:
 
 def read_cleaned(spark: SparkSession, cleaned: str) -> DataFrame | None:
     """The committed cleaned rows, or ``None`` when the folder does not exist."""
-    try:
-        df = spark.read.schema(schemas.CLEAN_REVIEWS).parquet(cleaned)
-        df.schema
-        return df
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    return read_table_or_none(spark, cleaned, schemas.CLEAN_REVIEWS)
 
 
 def refresh_serving(spark: SparkSession, cleaned: str, serving: str) -> bool:

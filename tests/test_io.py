@@ -143,3 +143,18 @@ def test_empty_text_token(spark):
     df = spark.createDataFrame(ODD_REVIEWS, schemas.APP_REVIEWS)
     got = {r["review_id"]: r["content"] for r in RV.clean_reviews(df, empty_as="nan").collect()}
     assert got["r5"] == "nan" and got["r1"] == "He said great, then left"
+
+
+def test_rooms_json_array_delivery(spark):
+    from quarry.jobs.rooms import read_room_records
+    from quarry.plans.rooms import load_rooms
+
+    out = _local(new_work_dir(spark, "test-rooms-array"))
+    os.makedirs(out)
+    with open(os.path.join(out, "rooms.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"id": 3, "name": "Room #3"}, {"id": 1, "name": "Room #1"},\n'
+                 ' {"id": 3, "name": "Room #3, again"}]')
+    delivery = read_room_records(spark, out)
+    assert sorted((r["pos_in_file"], r["id"]) for r in delivery.collect()) == [(0, 3), (1, 1), (2, 3)]
+    table = load_rooms(spark, delivery, new_work_dir(spark, "test-rooms-table")).table
+    assert sorted(map(tuple, table.collect())) == [(1, "Room #1"), (3, "Room #3")]
