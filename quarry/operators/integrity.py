@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 
 def _one_row(name: str, violations) -> list:
-    return [F.lit(name).alias("check_name"), F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")]
+    return [F.lit(name).alias("check_name"),
+            F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")]
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], name: str,

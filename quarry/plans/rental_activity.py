@@ -32,7 +32,8 @@ def overdue_rentals_by_store(rental: DataFrame, inventory: DataFrame, film: Data
               .join(film.select("film_id", "rental_duration"), "film_id")
               .select("inventory_id", "store_id", "rental_duration"))
     spans = rental.select("inventory_id", "return_date",
-                          elapsed_micros("rental_date", "return_date", timestamp_literal(as_of)).alias("micros"))
+                          elapsed_micros("rental_date", "return_date", timestamp_literal(as_of))
+                          .alias("micros"))
     late = F.col("micros") > F.col("rental_duration").cast("bigint") * MICROS_PER_DAY
     return (spans.join(copies, "inventory_id").groupBy("store_id")
             .agg(F.count(F.lit(1)).alias("rentals"),

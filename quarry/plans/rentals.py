@@ -335,11 +335,13 @@ def rental_reports(t: dict[str, DataFrame], as_of: dt.datetime | None = None) ->
     """The seven rental reports by name, as lazy DataFrames over the tables ``t``."""
     return {
         "films_per_category": films_per_category(t["film"], t["category"]),
-        "top_actors_by_rentals": top_actors_by_rentals(t["rental"], t["inventory"], t["film_actor"], t["actor"]),
+        "top_actors_by_rentals": top_actors_by_rentals(t["rental"], t["inventory"], t["film_actor"],
+                                                       t["actor"]),
         "top_category_by_revenue": top_category_by_revenue(t["payment"], t["rental"], t["inventory"],
                                                            t["film"], t["category"]),
         "films_not_in_inventory": films_not_in_inventory(t["film"], t["inventory"]),
-        "top_actors_in_category": top_actors_in_category(t["category"], t["film"], t["film_actor"], t["actor"]),
+        "top_actors_in_category": top_actors_in_category(t["category"], t["film"], t["film_actor"],
+                                                         t["actor"]),
         "customer_activity_by_city": customer_activity_by_city(t["renter"]),
         "top_category_by_city_hours": top_category_by_city_hours(t["rental"], t["renter"], t["inventory"],
                                                                  t["film"], t["category"], as_of=as_of),
