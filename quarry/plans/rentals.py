@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import MICROS_PER_HOUR, elapsed_micros, timestamp_literal
 from quarry.functions.text import full_name
+from quarry.operators.joins import salted_join
 from quarry.operators.ranking import top_dense_ranks
 
 # The default instant at which open rentals are closed for reporting.
@@ -237,19 +238,25 @@ def _copy_genres(inventory: DataFrame, film: DataFrame, category: DataFrame) ->
 
 
 def _hours_by_customer_genre(rental: DataFrame, inventory: DataFrame, film: DataFrame,
-                             category: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+                             category: DataFrame, as_of: dt.datetime | None,
+                             salt_buckets: int | None = None) -> DataFrame:
     """``customer_id, category, micros, rentals``: exact rental time per renter and genre.
 
     Rentals are joined to their copy's genre (the only join on raw rental rows) and
     then summed per (customer, genre) with a map-side partial aggregate, so the hot
-    customer leaves each task as at most one row per genre.
+    customer leaves each task as at most one row per genre. A popular copy is split
+    by adaptive execution at run time, or always when ``salt_buckets`` is given.
     """
     spans = rental.select(
-        "customer_id", "inventory_id",
+        "rental_id", "customer_id", "inventory_id",
         elapsed_micros("rental_date", "return_date", timestamp_literal(as_of))
         .cast("decimal(20,0)").alias("micros"))
-    return (spans.join(_copy_genres(inventory, film, category), "inventory_id")
-            .groupBy("customer_id", "category")
+    genres = _copy_genres(inventory, film, category)
+    if salt_buckets:
+        joined = salted_join(spans, genres, ["inventory_id"], salt_buckets, spread_by=["rental_id"])
+    else:
+        joined = spans.join(genres, "inventory_id")
+    return (joined.groupBy("customer_id", "category")
             .agg(F.sum("micros").alias("micros"), F.count(F.lit(1)).alias("rentals")))
 
 
@@ -265,13 +272,14 @@ def _as_hours(micros: str) -> F.Column:
 
 def rental_hours_by_city_category(rental: DataFrame, renter: DataFrame, inventory: DataFrame,
                                   film: DataFrame, category: DataFrame,
-                                  as_of: dt.datetime | None = None) -> DataFrame:
+                                  as_of: dt.datetime | None = None,
+                                  salt_buckets: int | None = None) -> DataFrame:
     """Total rental hours and rentals for every (city name, category name).
 
     An open rental runs until ``as_of`` (the query time when omitted); microseconds
     are kept and summed exactly before the single conversion to hours.
     """
-    per_customer = _hours_by_customer_genre(rental, inventory, film, category, as_of)
+    per_customer = _hours_by_customer_genre(rental, inventory, film, category, as_of, salt_buckets)
     return _hours_by_city_genre(per_customer, renter).select(
         "city", "category", F.col("rentals").cast("bigint").alias("rentals"), _as_hours("micros"))
 
@@ -285,13 +293,13 @@ def city_matches(city: F.Column, prefix: str = "a", infix: str = "-") -> F.Colum
 def top_category_by_city_hours(rental: DataFrame, renter: DataFrame, inventory: DataFrame,
                                film: DataFrame, category: DataFrame,
                                as_of: dt.datetime | None = None, prefix: str = "a",
-                               infix: str = "-") -> DataFrame:
+                               infix: str = "-", salt_buckets: int | None = None) -> DataFrame:
     """For each matching city, the categories with the most rental hours (ties kept).
 
     The leaders are chosen on the exact microsecond sums, so equal totals tie exactly.
     """
     matching = renter.where(city_matches(F.col("city"), prefix, infix))
-    per_customer = _hours_by_customer_genre(rental, inventory, film, category, as_of)
+    per_customer = _hours_by_customer_genre(rental, inventory, film, category, as_of, salt_buckets)
     per_city = _hours_by_city_genre(per_customer, matching)
     best = Window.partitionBy("city").orderBy(F.desc("micros"))
     return (per_city.withColumn("__rank", F.rank().over(best))

@@ -98,3 +98,30 @@ def test_hot_series_spreads_over_buckets(spark):
     runs = S.run_lengths(df, "series_id", "pos", "value", bucket_width=width)
     hot = sorted((r["run"], r["length"]) for r in runs.where("series_id = 0").collect())
     assert sum(n for _, n in hot) == 3_000 and [r for r, _ in hot] == list(range(1, len(hot) + 1))
+
+
+def test_salted_join_gives_the_same_hours(spark, skewed):
+    t = skewed
+    as_of = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    args = (t["rental"], t["renter"], t["inventory"], t["film"], t["category"])
+    plain = sorted(map(tuple, R.rental_hours_by_city_category(*args, as_of=as_of).collect()))
+    salted = sorted(map(tuple, R.rental_hours_by_city_category(*args, as_of=as_of, salt_buckets=8).collect()))
+    assert plain == salted
+    leaders = sorted(map(tuple, R.top_category_by_city_hours(*args, as_of=as_of, salt_buckets=8).collect()))
+    assert leaders == sorted(map(tuple, R.top_category_by_city_hours(*args, as_of=as_of).collect()))
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.joins import salted_join
+
+    rows = [(i, 1 if i % 3 == 0 else i % 50) for i in range(3_000)]
+    facts = spark.createDataFrame(rows, "id bigint, k bigint")
+    dims = spark.createDataFrame([(k, f"d{k}") for k in range(1, 50)], "k bigint, label string")
+    joined = salted_join(facts, dims, ["k"], 6, spread_by=["id"])
+    assert joined.count() == sum(1 for _, k in rows if k != 0)
+    left = salted_join(facts, dims, ["k"], 6, how="left", spread_by=["id"])
+    assert left.count() == len(rows) and left.where("label IS NULL").count() == sum(1 for _, k in rows if k == 0)
+    hot = joined.where("k = 1").groupBy(F.pmod(F.xxhash64("id"), F.lit(6))).count().collect()
+    assert len(hot) == 6
