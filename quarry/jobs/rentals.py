@@ -105,3 +105,9 @@ def store_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per renter, rentals, total paid and the days of the first and last rental."""
     return activity.customer_rental_summary(*_tables(spark, data_dir, "renter", "rental", "payment"))
+
+
+def category_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and UTC month, rentals and rental hours (as of 2025-01-01 UTC)."""
+    return activity.category_monthly_demand(
+        *_tables(spark, data_dir, "rental", "inventory", "film", "category"), as_of=plan.DEFAULT_AS_OF)

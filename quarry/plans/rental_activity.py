@@ -1,5 +1,6 @@
-"""Store and customer activity over the rental tables: overdue rentals per store,
-monthly rentals and revenue per store, and a per-renter summary.
+"""Store, customer and genre activity over the rental tables: overdue rentals per
+store, monthly rentals and revenue per store, a per-renter summary, and monthly
+demand per genre.
 
 Like the reports, each reduces the fact tables to one row per key (map-side
 partial aggregates) before joining them to anything else.
@@ -12,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import elapsed_micros, timestamp_literal, utc_day, utc_month
+from quarry.functions.dates import (MICROS_PER_HOUR, elapsed_micros, timestamp_literal, utc_day,
+                                   utc_month)
+from quarry.plans.rentals import copy_genres
 
 
 # ---------------------------------------------------------------- overdue rentals
@@ -118,3 +121,32 @@ SELECT r.customer_id, coalesce(t.rentals, 0)::BIGINT AS rentals,
 FROM renter r LEFT JOIN taken t ON t.customer_id = r.customer_id
 LEFT JOIN paid p ON p.customer_id = r.customer_id
 """
+
+
+# ---------------------------------------------------------------- genre months
+
+def category_monthly_demand(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                            category: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per category name and UTC month of the rental date: rentals and rental hours
+    (an open rental runs until ``as_of``), summed exactly in microseconds."""
+    spans = rental.select(
+        "inventory_id", utc_month("rental_date").alias("month"),
+        elapsed_micros("rental_date", "return_date", timestamp_literal(as_of))
+        .cast("decimal(20,0)").alias("micros"))
+    return (spans.join(copy_genres(inventory, film, category), "inventory_id")
+            .groupBy("category", "month")
+            .agg(F.count(F.lit(1)).alias("rentals"), F.sum("micros").alias("micros"))
+            .select("category", "month", "rentals",
+                    (F.col("micros").cast("double") / MICROS_PER_HOUR).alias("total_hours")))
+
+
+CATEGORY_MONTHLY_DEMAND_SQL = """
+SELECT c.name AS category, date_trunc('month', timezone('UTC', r.rental_date))::DATE AS month,
+       count(*)::BIGINT AS rentals,
+       sum(epoch_us(coalesce(r.return_date, TIMESTAMPTZ '2025-01-01 00:00:00+00'))
+           - epoch_us(r.rental_date))::DOUBLE / 3600000000 AS total_hours
+FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN film f ON f.film_id = i.film_id
+JOIN category c ON c.category_id = f.category_id
+GROUP BY 1, 2
+"""

@@ -229,7 +229,7 @@ ORDER BY inactive_customers DESC, city
 
 # ---------------------------------------------------------------- rental hours
 
-def _copy_genres(inventory: DataFrame, film: DataFrame, category: DataFrame) -> DataFrame:
+def copy_genres(inventory: DataFrame, film: DataFrame, category: DataFrame) -> DataFrame:
     """``inventory_id, category``: each copy's genre name (broken chains dropped)."""
     return (inventory.select("inventory_id", "film_id")
             .join(film.select("film_id", "category_id"), "film_id")
@@ -251,7 +251,7 @@ def _hours_by_customer_genre(rental: DataFrame, inventory: DataFrame, film: Data
         "rental_id", "customer_id", "inventory_id",
         elapsed_micros("rental_date", "return_date", timestamp_literal(as_of))
         .cast("decimal(20,0)").alias("micros"))
-    genres = _copy_genres(inventory, film, category)
+    genres = copy_genres(inventory, film, category)
     if salt_buckets:
         joined = salted_join(spans, genres, ["inventory_id"], salt_buckets, spread_by=["rental_id"])
     else:
