@@ -158,3 +158,21 @@ def test_rooms_json_array_delivery(spark):
     assert sorted((r["pos_in_file"], r["id"]) for r in delivery.collect()) == [(0, 3), (1, 1), (2, 3)]
     table = load_rooms(spark, delivery, new_work_dir(spark, "test-rooms-table")).table
     assert sorted(map(tuple, table.collect())) == [(1, "Room #1"), (3, "Room #3")]
+
+
+def test_single_file_csv(spark):
+    df = spark.createDataFrame(ODD_REVIEWS, schemas.APP_REVIEWS).repartition(3)
+    out = new_work_dir(spark, "test-single")
+    files.write_csv(df, out, single_file=True)
+    parts = glob.glob(_local(out) + "/part-*.csv")
+    assert len(parts) == 1
+    assert files.read_csv(spark, out, schemas.APP_REVIEWS).count() == len(ODD_REVIEWS)
+
+
+def test_fill_missing_named_columns(spark):
+    from quarry.functions.text import fill_missing
+
+    df = spark.createDataFrame([(None, None, 1.5), ("a", 2, None)], "s string, n int, d double")
+    got = fill_missing(df, "-", ["s", "n"]).collect()
+    assert [tuple(r) for r in got] == [("-", "-", 1.5), ("a", "2", None)]
+    assert dict(fill_missing(df).dtypes) == {"s": "string", "n": "int", "d": "double"}
