@@ -111,3 +111,8 @@ def category_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and UTC month, rentals and rental hours (as of 2025-01-01 UTC)."""
     return activity.category_monthly_demand(
         *_tables(spark, data_dir, "rental", "inventory", "film", "category"), as_of=plan.DEFAULT_AS_OF)
+
+
+def late_payments_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and UTC month, payments made after the rental was returned."""
+    return activity.late_payments_by_store(*_tables(spark, data_dir, "payment", "rental", "inventory"))

@@ -1,6 +1,6 @@
-"""Store, customer and genre activity over the rental tables: overdue rentals per
-store, monthly rentals and revenue per store, a per-renter summary, and monthly
-demand per genre.
+"""Store, customer and genre activity over the rental tables: overdue rentals and
+late payments per store, monthly rentals and revenue per store, a per-renter
+summary, and monthly demand per genre.
 
 Like the reports, each reduces the fact tables to one row per key (map-side
 partial aggregates) before joining them to anything else.
@@ -150,3 +150,35 @@ JOIN film f ON f.film_id = i.film_id
 JOIN category c ON c.category_id = f.category_id
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- late payments
+
+def late_payments_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per store (of the rented copy) and UTC month of payment: payments made after
+    the rental was returned, and their exact total. Payments of open rentals, or
+    without a rental, are not late.
+
+    Payments meet their rental on the rental id (unique), and rentals their copy's
+    store on the copy id; the per-store counts are partial aggregates.
+    """
+    returned = (rental.where(F.col("return_date").isNotNull())
+                .select("rental_id", "inventory_id", "return_date"))
+    late = (payment.where(F.col("rental_id").isNotNull())
+            .select("rental_id", "payment_date", "amount")
+            .join(returned, "rental_id")
+            .where(F.col("payment_date") > F.col("return_date")))
+    return (late.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id", utc_month("payment_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("late_payments"),
+                 F.sum("amount").cast("decimal(17,2)").alias("late_amount")))
+
+
+LATE_PAYMENTS_BY_STORE_SQL = """
+SELECT i.store_id, date_trunc('month', timezone('UTC', p.payment_date))::DATE AS month,
+       count(*)::BIGINT AS late_payments, sum(p.amount)::DECIMAL(17,2) AS late_amount
+FROM payment p JOIN rental r ON r.rental_id = p.rental_id
+JOIN inventory i ON i.inventory_id = r.inventory_id
+WHERE r.return_date IS NOT NULL AND p.payment_date > r.return_date
+GROUP BY 1, 2
+"""

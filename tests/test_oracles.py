@@ -52,6 +52,7 @@ CASES = [
     (rentals.store_monthly_activity, activity_sql.STORE_MONTHLY_ACTIVITY_SQL),
     (rentals.customer_rental_summary, activity_sql.CUSTOMER_RENTAL_SUMMARY_SQL),
     (rentals.category_monthly_demand, activity_sql.CATEGORY_MONTHLY_DEMAND_SQL),
+    (rentals.late_payments_by_store, activity_sql.LATE_PAYMENTS_BY_STORE_SQL),
     (payments.negate_between, payments_sql.NEGATE_BETWEEN_SQL),
     (payments.replace_first_max, payments_sql.REPLACE_FIRST_MAX_SQL),
     (payments.max_after_zero, payments_sql.MAX_AFTER_ZERO_SQL),
