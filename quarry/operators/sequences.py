@@ -34,7 +34,12 @@ def _bucketed(df: DataFrame, series: str, pos: str, value: str, width: int) -> D
     the running count of such changes (``__changes``). One shuffle, one sort."""
     in_bucket = Window.partitionBy(series, "__b").orderBy(pos)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (df.withColumn("__b", _bucket(pos, width))
+    # Rows without a series or position belong to no series. Dropping them here
+    # also keeps both uses of these rows (bucket summary and stitching join) the
+    # same plan, so their one shuffle is shared instead of repeated.
+    keyed = (df.withColumn("__b", _bucket(pos, width))
+             .where(F.col(series).isNotNull() & F.col(pos).isNotNull() & F.col("__b").isNotNull()))
+    return (keyed
             .withColumn("__lag", F.lag(value).over(in_bucket))
             .withColumn("__lag_seen", F.lag(F.lit(True)).over(in_bucket))
             .withColumn("__change", (F.col("__lag_seen").isNotNull()
