@@ -359,32 +359,12 @@ def rental_reports(t: dict[str, DataFrame], as_of: dt.datetime | None = None) ->
 def export_reports(spark, t: dict[str, DataFrame], out: str, names: list[str] | None = None,
                    as_of: dt.datetime | None = None, parallel: int = 4,
                    fmt: str = "csv") -> DataFrame:
-    """Write each named report (all seven by default) as a folder ``out/<name>`` --
-    CSV with a header line by default, or JSON Lines or XML -- replacing earlier
-    output; return ``report, row_count`` with the data rows found in each folder.
+    """Write each named rental report (all seven by default) as a folder
+    ``out/<name>`` -- CSV with a header line by default, or JSON Lines or XML --
+    replacing earlier output; return ``report, row_count``."""
+    from quarry.sources.reports import export_named
 
-    The reports are independent, so up to ``parallel`` of them run as concurrent
-    Spark jobs that share the cluster.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from quarry.sources.files import read_report, write_report
-
-    reports = rental_reports(t, as_of)
-    chosen = names or list(reports)
-    unknown = [n for n in chosen if n not in reports]
-    if unknown:
-        raise ValueError(f"unknown report(s): {', '.join(unknown)}")
-
-    def export(name: str) -> tuple[str, int]:
-        df = reports[name]
-        path = f"{out.rstrip('/')}/{name}"
-        write_report(df, path, fmt)
-        return name, read_report(spark, path, df.schema, fmt).count()
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(chosen)))) as pool:
-        counts = list(pool.map(export, chosen))
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    return export_named(spark, rental_reports(t, as_of), out, names, fmt, parallel)
 
 
 RENTAL_REPORT_EXPORT_SQL = f"""

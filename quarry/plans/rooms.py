@@ -93,6 +93,17 @@ def mixed_sex_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
     return clean_rooms(rooms).join(mixed, F.col("id") == F.col("room_id")).select("id", "name")
 
 
+def room_reports(rooms: DataFrame, students: DataFrame,
+                 as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The four room reports by name, as lazy DataFrames."""
+    return {
+        "room_occupancy": room_occupancy(rooms, students),
+        "youngest_rooms": youngest_rooms(rooms, students, as_of),
+        "widest_age_gap_rooms": widest_age_gap_rooms(rooms, students, as_of),
+        "mixed_sex_rooms": mixed_sex_rooms(rooms, students),
+    }
+
+
 # ---------------------------------------------------------------- constraint checks
 
 def _rule_rows(df: DataFrame, table_name: str, rules: list[tuple[str, Column]]) -> DataFrame:

@@ -31,3 +31,12 @@ def test_cli_writes_named_report(spark, sf001):
     files = glob.glob(f"{local}/films_per_category/*.csv")
     lines = sum(len(open(f, encoding="utf-8").read().splitlines()) - 1 for f in files)
     assert lines == 16
+
+
+def test_cli_writes_room_reports(spark, sf001):
+    out = new_work_dir(spark, "test-cli-rooms")
+    cli.main(["room-reports", "--data", sf001, "--out", out, "--format", "xml",
+              "--report", "youngest_rooms", "--report", "mixed_sex_rooms"])
+    local = out[len("file:"):] if out.startswith("file:") else out
+    assert sorted(p.split("/")[-1] for p in glob.glob(f"{local}/*")) == ["mixed_sex_rooms", "youngest_rooms"]
+    assert glob.glob(f"{local}/youngest_rooms/part-*")
