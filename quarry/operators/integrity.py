@@ -1,53 +1,59 @@
 """Key, reference and not-null checks that count violating rows without failing.
 
-Each check is one small aggregate. Reference checks count child rows per foreign
-key value first (map-side), so a hot foreign key is one row before the anti join.
+Each check yields ``check_name, violations`` rows for what it found (one per
+offending key or value, or per offending row for not-null checks); ``union_checks``
+adds them up per check in one aggregate, partial within each task, so all checks
+share one final shuffle. Reference checks count child rows per foreign-key value
+first (map-side), so a hot foreign key is one row before the anti join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _one_row(name: str, violations) -> list:
-    return [F.lit(name).alias("check_name"),
-            F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations")]
+def _rows(df: DataFrame, name: str, count: Column) -> DataFrame:
+    return df.select(F.lit(name).alias("check_name"), count.cast("bigint").alias("violations"))
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], name: str,
                    null_is_violation: bool = True) -> DataFrame:
     """Rows whose key occurs in more than one row, or (when ``null_is_violation``)
-    has a null part."""
+    has a null part: one row per offending key with its row count."""
     any_null = F.lit(False)
     if null_is_violation:
         for k in keys:
             any_null = any_null | F.col(k).isNull()
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    bad = F.when(any_null | (F.col("__n") > 1), F.col("__n")).otherwise(F.lit(0))
-    return per_key.agg(*_one_row(name, F.sum(bad)))
+    return _rows(per_key.where(any_null | (F.col("__n") > 1)), name, F.col("__n"))
 
 
 def reference_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
                          name: str) -> DataFrame:
-    """Child rows whose non-null ``column`` value is absent from the parent's key."""
+    """Child rows whose non-null ``column`` value is absent from the parent's key:
+    one row per missing value with its child row count."""
     per_value = (child.where(F.col(column).isNotNull()).groupBy(column)
                  .agg(F.count(F.lit(1)).alias("__n")))
     # Distinct parent keys: a repeated key (the very thing the key checks look for)
     # must not become a skewed build side, which an anti join could not split.
     parents = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
     missing = per_value.join(parents, F.col(column) == F.col("__pk"), "left_anti")
-    return missing.agg(*_one_row(name, F.sum("__n")))
+    return _rows(missing, name, F.col("__n"))
 
 
 def null_violations(df: DataFrame, column: str, name: str) -> DataFrame:
-    return df.agg(*_one_row(name, F.count_if(F.col(column).isNull())))
-
-
-def union_checks(checks: Sequence[DataFrame]) -> DataFrame:
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """Rows where ``column`` is null, one row each (summed map-side later)."""
+    return _rows(df.where(F.col(column).isNull()), name, F.lit(1))
+
+
+def union_checks(spark: SparkSession, checks: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
+    """``check_name, violations``: exactly one row per name in ``names``, 0 when its
+    check found nothing."""
+    zeros = spark.createDataFrame([(n, 0) for n in names], "check_name string, violations bigint")
+    found = zeros
+    for c in checks:
+        found = found.unionByName(c)
+    return found.groupBy("check_name").agg(F.sum("violations").cast("bigint").alias("violations"))

@@ -25,13 +25,15 @@ def rental_integrity_check(t: dict[str, DataFrame]) -> DataFrame:
             ("rental", "customer_id", "renter", "customer_id"),
             ("payment", "rental_id", "rental", "rental_id"),
             ("payment", "customer_id", "renter", "customer_id")]
+    names = [f"key:{tab}.{col}" for tab, col in keys] + ["key:film_actor.actor_id+film_id"]
+    names += [f"ref:{c}.{col}" for c, col, _, _ in refs] + ["null:payment.rental_id"]
     checks = [chk.key_violations(t[tab], [col], f"key:{tab}.{col}") for tab, col in keys]
     checks.append(chk.key_violations(t["film_actor"], ["actor_id", "film_id"],
                                      "key:film_actor.actor_id+film_id", null_is_violation=False))
     checks += [chk.reference_violations(t[c], col, t[p], pk, f"ref:{c}.{col}")
                for c, col, p, pk in refs]
     checks.append(chk.null_violations(t["payment"], "rental_id", "null:payment.rental_id"))
-    return chk.union_checks(checks)
+    return chk.union_checks(t["payment"].sparkSession, checks, names)
 
 
 def _key_sql(table: str, col: str) -> str:
