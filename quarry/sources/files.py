@@ -96,9 +96,11 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType,
     Each file is one task (a record never spans files) and its text is parsed once;
     ``pos_col`` is the record's 0-based index in its array, so "first occurrence"
     rules can rely on file order. ``file_col`` optionally names the source file.
+    A file that is not valid JSON fails the read instead of silently giving no rows.
     """
     raw = spark.read.text(path, wholetext=True)
-    parsed = raw.select(F.from_json("value", T.ArrayType(schema)).alias("__records"),
+    parsed = raw.select(F.from_json("value", T.ArrayType(schema), {"mode": "FAILFAST"})
+                        .alias("__records"),
                         F.col("_metadata.file_path").alias("__file"))
     rows = parsed.select("__file", F.posexplode("__records").alias("__pos", "__rec"))
     cols = [F.col(f"__rec.{f.name}").alias(f.name) for f in schema.fields]

@@ -176,3 +176,12 @@ def test_fill_missing_named_columns(spark):
     got = fill_missing(df, "-", ["s", "n"]).collect()
     assert [tuple(r) for r in got] == [("-", "-", 1.5), ("a", "2", None)]
     assert dict(fill_missing(df).dtypes) == {"s": "string", "n": "int", "d": "double"}
+
+
+def test_malformed_json_array_fails(spark):
+    out = _local(new_work_dir(spark, "test-bad-array"))
+    os.makedirs(out)
+    with open(os.path.join(out, "broken.json"), "w", encoding="utf-8") as fh:
+        fh.write('[{"id": 1, "name": "x", "birthday": null, "sex": "F", "room": 2},\n {"id": 2, "na')  # made-up, cut off
+    with pytest.raises(Exception):
+        files.read_json_records(spark, out, schemas.STUDENT_RECORD).collect()
