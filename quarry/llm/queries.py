@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, mixing, simhash, warc
+from quarry.llm import credentials, language_id, language_model, lattice, mixing, packing, quality, simhash, warc
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 
@@ -44,3 +45,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from each document."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out quarter."""
+    docs = (read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+            .withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))))
+    model = language_id.train(docs.where("NOT held_out"))
+    return (language_id.identify(docs.drop("lang"), model)
+            .select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.size("lang_spans").alias("n_spans")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ratios = quality.ngram_ratios(docs, quality.trusted_ids(read_table(spark, data_dir, "labels")))
+    return quality.with_verdict(quality.measure(docs, ratios).drop("text"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.tokenize(read_table(spark, data_dir, "documents"), packing.default_tokenizer())
+    return packing.pack(pieces)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a language model learned from six sevenths of them."""
+    docs = (read_table(spark, data_dir, "documents").select("doc_id", "text")
+            .withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))))
+    texts, path = docs.where("NOT held_out"), new_work_dir(spark, "word-counts")
+    language_model.count_words(texts).write.parquet(path)
+    counts = spark.read.parquet(path)
+    model = language_model.train(texts, counts)
+    return (language_model.score_texts(docs, model, counts)
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+                    "base_score", "score"))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label; one vector of a group is kept."""
+    found = lattice.near_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

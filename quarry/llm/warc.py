@@ -82,7 +82,8 @@ def write_packages(batches: Iterable[pa.RecordBatch], folder: str, date: str,
         package.writestr(INDEX, "".join(lines))
         package.close()
         out.close()
-        return pa.record_batch({"path": [f"{folder}/{name}"], "records": pa.array([len(lines)], pa.int64())})
+        return pa.record_batch({"path": [f"{folder}/{name}"], "records": pa.array([len(lines)], pa.int64()),
+                                "bytes": pa.array([size], pa.int64())})
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -107,7 +108,8 @@ def write_packages(batches: Iterable[pa.RecordBatch], folder: str, date: str,
 
 def archive_pages(pages: DataFrame, key: str, url: str, payload: Column, folder: str | None = None,
                   least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """Write one WARC record per row and return the packages: ``path`` and ``records``.
+    """Write one WARC record per row and return the packages: ``path``, ``records`` and
+    ``bytes`` (of the archive).
 
     Of rows with equal payloads of at least ``least_revisit_bytes`` bytes the one with the
     smallest key becomes a response record and the others revisit it; rows that repeat that
@@ -132,7 +134,7 @@ def archive_pages(pages: DataFrame, key: str, url: str, payload: Column, folder:
         F.col("key").cast("string"), "url", "payload", "digest", F.col("first").cast("string"),
         (F.coalesce("found", F.lit(False)) & ~F.col("key").eqNullSafe(F.col("first"))).alias("revisit"))
     packages = new_work_dir(spark, "packages")
-    (records.mapInArrow(lambda batches: write_packages(batches, folder, date), "path string, records bigint")
+    (records.mapInArrow(lambda batches: write_packages(batches, folder, date), "path string, records bigint, bytes bigint")
      .write.parquet(packages))
     return spark.read.parquet(packages)
 
@@ -246,10 +248,11 @@ def read_archives(packages: DataFrame, with_payload: bool = True, range_bytes: i
     to, digest and size of the full payload, and the payload (null for revisits).
 
     Packages are cut into runs of records of about ``range_bytes`` by their index; each run
-    is one range read, so a large package is read by many tasks.
+    is one range read, and runs are dealt to a task for every two of them.
     """
+    total = packages.agg(F.sum("bytes")).first()[0] or 0
     runs = packages.select("path").mapInArrow(lambda b: _ranges(b, range_bytes),
                                               "path string, start bigint, length bigint")
     columns = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
                "payload_bytes bigint") + ", payload binary" * with_payload
-    return runs.repartition("path", "start").mapInArrow(lambda b: _records(b, with_payload), columns)
+    return runs.repartition(1 + total // (2 * range_bytes), "path", "start").mapInArrow(lambda b: _records(b, with_payload), columns)
