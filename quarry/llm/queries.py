@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, language_id, language_model, lattice, mixing, packing, quality, simhash, warc
+from quarry.llm import credentials, language_id, language_model, lattice, mixing, packing, quality, repeats, simhash, warc
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors within each label; one vector of a group is kept."""
     found = lattice.near_duplicates(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur again anywhere."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
