@@ -9,7 +9,8 @@ neighbouring windows mostly share theirs, so there are far fewer anchors than by
 1. Each run of windows with one anchor has a hash of the anchor and one of the text that the
    run spans. Runs that are equal as a whole are repeats; an anchor found once has none.
 2. What is left are unlike runs with equal anchors, at the edges of repeats. Their text goes
-   to the task of their anchor, which compares the windows themselves.
+   to the task of their anchor, which builds a suffix array of it by difference cover and
+   compares the first ``LENGTH`` bytes of neighbours.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from quarry.llm.suffixes import LONGEST, repeated_prefixes
 from quarry.llm.textbytes import _BYTE_VALUES, chunks, mix
 from quarry.session import new_work_dir
 
 LENGTH = 400
 GRAM = 32
+SORTED_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -173,33 +176,47 @@ def _cut_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 PARTS = pa.schema([("anchor", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("known", pa.bool_()), ("part", pa.binary())])
 
 
+def _hashed_repeats(parts: list[bytes], length: int) -> list[np.ndarray]:
+    """Like a suffix array's answer, by the windows' hashes: for the text of an anchor so
+    common that it can't be sorted in one piece."""
+    hashes = [Rolling(np.frombuffer(p, np.uint8)).windows(length) for p in parts]
+    found, at, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    return np.split(n[at] > 1, np.cumsum([len(h) for h in hashes])[:-1])
+
+
+def _sorted_repeats(parts: list[bytes], length: int) -> list[np.ndarray]:
+    """For each window of each part, whether it occurs again in any of them."""
+    ends = np.cumsum([len(p) for p in parts])
+    starts = ends - [len(p) for p in parts]
+    valid = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(starts, ends)])
+    found = repeated_prefixes(np.frombuffer(b"".join(parts), np.uint8), valid, length)
+    return np.split(found, np.cumsum(ends - starts - length + 1)[:-1])
+
+
 def _match_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Windows that occur twice among the runs of one anchor, as first and last of each row."""
+    """From parts sorted by anchor: the stretches of windows (first and last start in their
+    text) that occur again. Parts of several anchors are sorted together, about
+    ``SORTED_BYTES`` at a time; equal windows always lie under the same anchor."""
     for table in _whole_runs(batches, "anchor"):
-        hashes, row, place = [], [], []
-        anchors, parts = table.column("anchor").to_numpy().view(np.uint64), table.column("part")
-        sizes = np.array([len(p.as_py()) for p in parts])
-        for low in range(0, len(sizes), 2000):
-            ends = np.cumsum(sizes[low:low + 2000])
-            rolling = Rolling(np.frombuffer(b"".join(p.as_py() for p in parts.slice(low, 2000)), np.uint8))
-            own = np.repeat(np.arange(len(ends)), sizes[low:low + 2000])
-            at = np.flatnonzero(own[:len(own) - length + 1] == own[length - 1:])
-            row.append(own[at] + low)
-            place.append(at - (ends - sizes[low:low + 2000])[own[at]])
-            hashes.append(mix(rolling.windows(length)[at] + anchors[row[-1]]))
-        hashes, row, place = map(np.concatenate, (hashes, row, place))
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        again = np.zeros(len(hashes), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        again &= ~table.column("known").to_numpy()[row]  # those are settled as a whole
-        at = np.flatnonzero(again)
-        begin = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(row[at], prepend=-1) != 0))
-        end = np.append(begin[1:], len(at)) - 1
-        first = table.column("first").to_numpy()
-        yield pa.record_batch({"text_key": table.column("text_key").to_numpy()[row[at[begin]]],
-                               "first": (first[row[at[begin]]] + place[at[begin]]).astype(np.int32),
-                               "last": (first[row[at[begin]]] + place[at[end]]).astype(np.int32)})
+        anchors, parts = table.column("anchor").to_numpy(), table.column("part").to_pylist()
+        known, first, keys = (table.column(n).to_numpy() for n in ("known", "first", "text_key"))
+        upto = np.cumsum([len(p) for p in parts])
+        edges = np.append(np.flatnonzero(np.diff(anchors)) + 1, len(parts))
+        low = 0
+        while low < len(parts):
+            fits = edges[(edges > low) & (upto[edges - 1] <= (upto[low - 1] if low else 0) + SORTED_BYTES)]
+            high = int(fits[-1] if len(fits) else edges[edges > low][0])
+            size = upto[high - 1] - (upto[low - 1] if low else 0)
+            again = (_sorted_repeats if size <= LONGEST else _hashed_repeats)(parts[low:high], length)
+            out = []
+            for i, found in zip(range(low, high), again):
+                if not known[i] and found.any():  # known runs are settled as a whole
+                    turns = np.flatnonzero(np.diff(found, prepend=False, append=False))
+                    out += [(keys[i], first[i] + a, first[i] + b - 1) for a, b in zip(turns[::2], turns[1::2])]
+            columns = np.array(out, np.int64).reshape(-1, 3)
+            yield pa.record_batch({"text_key": columns[:, 0], "first": columns[:, 1].astype(np.int32),
+                                   "last": columns[:, 2].astype(np.int32)})
+            low = high
 
 
 def _remove(batches: Iterable[pa.RecordBatch], length: int, with_text: bool) -> Iterator[pa.RecordBatch]:
