@@ -4,7 +4,7 @@
                                  [--format csv|json|xml]
     python -m quarry.cli load-rooms --data DIR --rooms-table PATH --students-table PATH
     python -m quarry.cli room-reports --data DIR --out OUT [--report NAME ...]
-                                      [--format csv|json|xml]
+                                      [--as-of ISO] [--format csv|json|xml]
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     rooms_rep.add_argument("--data", required=True, help="folder with rooms and students tables")
     rooms_rep.add_argument("--out", required=True)
     rooms_rep.add_argument("--report", action="append", help="report name; default all four")
+    rooms_rep.add_argument("--as-of", help="ISO date at which ages count (default: today)")
     rooms_rep.add_argument("--format", default="json", choices=["csv", "json", "xml"])
     load = sub.add_parser("load-rooms", help="load rooms, then students, into Parquet tables")
     load.add_argument("--data", required=True)
@@ -46,17 +47,18 @@ def main(argv: list[str] | None = None) -> None:
         rentals.export_reports(spark, tables, args.out, args.report, as_of,
                                fmt=args.format).show(truncate=False)
     elif args.command == "room-reports":
+        as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.datetime.now(dt.timezone.utc).date()
         reports = rooms.room_reports(read_table(spark, args.data, "rooms"),
-                                     read_table(spark, args.data, "students"))
+                                     read_table(spark, args.data, "students"), as_of)
         export_named(spark, reports, args.out, args.report, args.format).show(truncate=False)
     else:
         loaded = rooms.load_rooms(spark, read_table(spark, args.data, "rooms"), args.rooms_table)
         if not loaded.accepted:
-            loaded.violations.show(truncate=False)
+            print(f"rooms rejected; the violating rows are in {loaded.rejected_path}")
         students = rooms.load_students(spark, read_table(spark, args.data, "students"),
                                        args.students_table, args.rooms_table)
         if not students.accepted:
-            students.violations.show(truncate=False)
+            print(f"students rejected; the violating rows are in {students.rejected_path}")
 
 
 if __name__ == "__main__":

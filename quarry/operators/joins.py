@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALT_BUCKETS = 16
+
 
 def salted_join(facts: DataFrame, dims: DataFrame, keys: Sequence[str], buckets: int,
                 how: str = "inner", spread_by: Sequence[str] | None = None) -> DataFrame:

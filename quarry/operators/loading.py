@@ -3,11 +3,12 @@
 A delivery may repeat ids; the first occurrence (smallest position in the file)
 wins. Only ids absent from the target are appended, so running the same load twice
 changes nothing. A delivery with any invalid candidate is rejected as a whole:
-the violations are reported and nothing is written.
+nothing is written to the table, and every violating row is stored beside it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,12 +54,13 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 @dataclass
 class LoadResult:
-    """The target after the load, the rejected rows (empty when accepted), and
-    whether the delivery was written."""
+    """The target after the load, the rejected rows (empty when accepted), whether the
+    delivery was written, and the folder that keeps the rejected rows if it wasn't."""
 
     table: DataFrame
     violations: DataFrame
     accepted: bool
+    rejected_path: str | None = None
 
 
 def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, target: str,
@@ -69,7 +71,8 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, targe
     ``rules`` are ``(rule_name, broken_condition)`` pairs evaluated on the new
     candidates only. One action checks them; the append happens only when none is
     broken, so a rejected delivery leaves the target untouched. Violations list the
-    ``report`` columns (all candidate columns by default) and the broken ``rules``.
+    ``report`` columns (all candidate columns by default) and the broken ``rules``; they
+    are stored in a new folder under ``<target>-rejected``.
     """
     existing = ensure_table(spark, target, schema)
     checkpoint_root(spark)
@@ -81,7 +84,9 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, key: str, targe
         "rules", F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])))
     violations = flagged.where(F.size("rules") > 0).select(*(report or new.columns), "rules")
     if not violations.isEmpty():
-        return LoadResult(spark.read.schema(schema).parquet(target), violations, False)
+        path = f"{target.rstrip('/')}-rejected/{uuid.uuid4().hex}"
+        violations.write.parquet(path)
+        return LoadResult(spark.read.schema(schema).parquet(target), spark.read.parquet(path), False, path)
     new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
         .write.mode("append").parquet(target)
     return LoadResult(spark.read.schema(schema).parquet(target), violations, True)

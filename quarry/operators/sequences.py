@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
@@ -143,10 +145,16 @@ def dense_positions(df: DataFrame, order: Sequence[str | Column], pos: str = "po
     row's place within its partition comes from ``monotonically_increasing_id``
     (partition index in the upper 31 bits, row number in the lower 33). Nothing is
     gathered into one task.
+
+    The numbered rows are stored once in the checkpoint folder: two runs of the same
+    sort may cut the partitions at different rows, so counts and places must come from
+    one of them.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (df.orderBy(*order)
                .withColumn("__pid", F.spark_partition_id())
-               .withColumn("__mid", F.monotonically_increasing_id()))
+               .withColumn("__mid", F.monotonically_increasing_id())
+               .checkpoint())
     sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

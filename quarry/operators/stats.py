@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import SALT_BUCKETS, salted_join
+
 
 def share(predicate: Column) -> Column:
     """Percentage (0-100) of rows where ``predicate`` is true; a null predicate counts
@@ -123,12 +125,12 @@ def filter_groups(df: DataFrame, by: Sequence[str], condition: Column,
     """The original rows of the groups whose aggregate ``condition`` holds.
 
     ``condition`` is written over the ``aggregates`` (named aggregate columns); the
-    passing keys come from one partial aggregate and select the rows with a semi
-    join, so no group is ever gathered in one place. Rows with a null key belong to
+    passing keys come from one partial aggregate, each once, and select the rows with a
+    salted join, so a group holding most rows is split over several tasks. Rows with a null key belong to
     no group.
     """
     passing = df.groupBy(*by).agg(*(aggregates or [F.count(F.lit(1)).alias("__n")])).where(condition)
     keyed = df
     for key in by:
         keyed = keyed.where(F.col(key).isNotNull())
-    return keyed.join(passing.select(*by), list(by), "left_semi").select(*df.columns)
+    return salted_join(keyed, passing.select(*by), list(by), SALT_BUCKETS).select(*df.columns)

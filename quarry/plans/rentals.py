@@ -297,8 +297,10 @@ def top_category_by_city_hours(rental: DataFrame, renter: DataFrame, inventory:
     """For each matching city, the categories with the most rental hours (ties kept).
 
     The leaders are chosen on the exact microsecond sums, so equal totals tie exactly.
+    Only rentals of renters in matching cities go on to the genre join.
     """
     matching = renter.where(city_matches(F.col("city"), prefix, infix))
+    rental = rental.join(matching.select("customer_id"), "customer_id", "left_semi")
     per_customer = _hours_by_customer_genre(rental, inventory, film, category, as_of, salt_buckets)
     per_city = _hours_by_city_genre(per_customer, matching)
     best = Window.partitionBy("city").orderBy(F.desc("micros"))

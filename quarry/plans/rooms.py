@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.dates import strict_date, whole_years
+from quarry.operators.joins import SALT_BUCKETS, salted_join
 from quarry.operators.loading import LoadResult, first_occurrence, insert_if_absent
 
 # The default date at which ages are computed.
@@ -31,17 +32,17 @@ def clean_rooms(rooms: DataFrame) -> DataFrame:
             .where(F.col("name").isNotNull()).select("id", "name"))
 
 
-def clean_students(students: DataFrame, rooms: DataFrame) -> DataFrame:
+def valid_students(students: DataFrame) -> DataFrame:
     """``id, name, birthday (date), sex, room_id``: the first delivery of each id, kept
-    when it names a person, has a one-character sex, a real birthday and a clean room."""
+    when it names a person and has a one-character sex and a real birthday. Its room may
+    be unknown: reports sum up students per room first and then join the clean rooms, so
+    a crowded room is one row by then and unknown rooms drop out."""
     first = first_occurrence(students.select("id", "name", "birthday", "sex", "room", "pos_in_file"),
                              "id", "pos_in_file")
     valid = first.where(F.col("name").isNotNull() & _one_char("sex")
                         & strict_date("birthday").isNotNull())
-    room_ids = clean_rooms(rooms).select(F.col("id").alias("room"))
-    return (valid.join(room_ids, "room", "left_semi")
-            .select("id", "name", strict_date("birthday").alias("birthday"), "sex",
-                    F.col("room").alias("room_id")))
+    return valid.select("id", "name", strict_date("birthday").alias("birthday"), "sex",
+                        F.col("room").alias("room_id"))
 
 
 # ---------------------------------------------------------------- reports
@@ -49,15 +50,15 @@ def clean_students(students: DataFrame, rooms: DataFrame) -> DataFrame:
 def room_occupancy(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Students per clean room; empty rooms show 0. Students are counted per room
     first, so the join sees one row per room on each side."""
-    per_room = (clean_students(students, rooms).groupBy("room_id")
+    per_room = (valid_students(students).groupBy("room_id")
                 .agg(F.count(F.lit(1)).alias("students_count")))
     return (clean_rooms(rooms).join(per_room, F.col("id") == F.col("room_id"), "left")
             .select("id", "name", F.coalesce("students_count", F.lit(0)).cast("bigint")
                     .alias("students_count")))
 
 
-def _ages_per_room(rooms: DataFrame, students: DataFrame, as_of: dt.date) -> DataFrame:
-    ages = clean_students(students, rooms).select(
+def _ages_per_room(students: DataFrame, as_of: dt.date) -> DataFrame:
+    ages = valid_students(students).select(
         "room_id", whole_years("birthday", F.lit(as_of)).alias("age"))
     return ages.groupBy("room_id").agg(
         F.avg("age").alias("avg_age"), (F.max("age") - F.min("age")).cast("int").alias("age_diff"))
@@ -66,7 +67,7 @@ def _ages_per_room(rooms: DataFrame, students: DataFrame, as_of: dt.date) -> Dat
 def youngest_rooms(rooms: DataFrame, students: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                    k: int = 5) -> DataFrame:
     """The ``k`` occupied rooms with the lowest mean whole-year age (ties: smaller id)."""
-    stats = _ages_per_room(rooms, students, as_of)
+    stats = _ages_per_room(students, as_of)
     return (clean_rooms(rooms).join(stats, F.col("id") == F.col("room_id"))
             .orderBy(F.asc("avg_age"), F.asc("id")).limit(k)
             .select("id", "name", "avg_age"))
@@ -75,7 +76,7 @@ def youngest_rooms(rooms: DataFrame, students: DataFrame, as_of: dt.date = DEFAU
 def widest_age_gap_rooms(rooms: DataFrame, students: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                          k: int = 5) -> DataFrame:
     """The ``k`` occupied rooms with the largest oldest-minus-youngest age (ties: smaller id)."""
-    stats = _ages_per_room(rooms, students, as_of)
+    stats = _ages_per_room(students, as_of)
     return (clean_rooms(rooms).join(stats, F.col("id") == F.col("room_id"))
             .orderBy(F.desc("age_diff"), F.asc("id")).limit(k)
             .select("id", "name", "age_diff"))
@@ -87,7 +88,7 @@ def mixed_sex_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
     Two distinct values exist exactly when the smallest and largest differ, which
     one ordinary aggregate answers without a distinct-count plan.
     """
-    mixed = (clean_students(students, rooms).groupBy("room_id")
+    mixed = (valid_students(students).groupBy("room_id")
              .agg(F.min("sex").alias("lo"), F.max("sex").alias("hi"))
              .where(F.col("lo") != F.col("hi")))
     return clean_rooms(rooms).join(mixed, F.col("id") == F.col("room_id")).select("id", "name")
@@ -140,10 +141,11 @@ def student_rules() -> list[tuple[str, Column]]:
 def room_student_violations(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Every delivered row that breaks a table rule: ``table_name, pos_in_file, id, rule``."""
     room_rows = _rule_rows(_is_repeat(rooms.select("id", "name", "pos_in_file")), "rooms", room_rules())
-    known = rooms.select(F.col("id").alias("__room")).where(F.col("__room").isNotNull()).distinct()
+    known = (rooms.select(F.col("id").alias("room")).where(F.col("room").isNotNull()).distinct()
+             .withColumn("__known", F.lit(True)))
     studs = _is_repeat(students.select("id", "name", "birthday", "sex", "room", "pos_in_file"))
-    studs = (studs.join(known, F.col("room") == F.col("__room"), "left")
-             .withColumn("__room_known", F.col("__room").isNotNull()))
+    studs = (salted_join(studs, known, ["room"], SALT_BUCKETS, "left", spread_by=["pos_in_file"])
+             .withColumn("__room_known", F.col("__known").isNotNull()))
     return room_rows.unionByName(_rule_rows(studs, "students", student_rules()))
 
 

@@ -124,7 +124,7 @@ def write_xml(df: DataFrame, path: str, root_tag: str = "data", row_tag: str = "
 def read_xml(spark: SparkSession, path: str, schema: T.StructType, row_tag: str = "row",
              null_value: str = "None") -> DataFrame:
     return (spark.read.format("xml").schema(schema).option("rowTag", row_tag)
-            .option("nullValue", null_value).load(path))
+            .option("nullValue", null_value).option("ignoreSurroundingSpaces", "false").load(path))
 
 
 # ---------------------------------------------------------------- any of the above

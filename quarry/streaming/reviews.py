@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quarry import schemas
 from quarry.functions.dates import utc_day
@@ -90,7 +91,7 @@ def refresh_on_update(spark: SparkSession, cleaned: str, serving: str, checkpoin
     """
     if read_cleaned(spark, cleaned) is None:
         return None
-    refresh_serving(spark, cleaned, serving)
+    ensure_table(spark, serving, schemas.CLEAN_REVIEWS)
     updates = spark.readStream.schema(schemas.CLEAN_REVIEWS).parquet(cleaned)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -105,6 +106,7 @@ def daily_scores(spark: SparkSession, landing: str, result: str, checkpoint: str
     """Keep ``day, avg_score`` for every UTC day with a timed review in the Parquet
     table ``result``, updated from newly arrived files."""
     use_utc(spark)
+    ensure_table(spark, result, StructType().add("day", "date").add("avg_score", "double"))
     cleaned = clean_reviews(review_file_stream(spark, landing, max_files_per_trigger))
     per_day = (cleaned.where(F.col("created_at").isNotNull())
                .groupBy(utc_day("created_at").alias("day"))

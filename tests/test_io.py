@@ -57,7 +57,7 @@ def test_json_keeps_nulls_and_text(spark):
 
 
 def test_xml_shape_and_round_trip(spark):
-    df = spark.createDataFrame([(1, "a<b & c>", 1.5), (2, None, None)], "id bigint, name string, avg_age double")
+    df = spark.createDataFrame([(1, "a<b & c>", 1.5), (2, None, None), (3, "  pad ", 2.0)], "id bigint, name string, avg_age double")
     out = new_work_dir(spark, "test-xml")
     files.write_xml(df.coalesce(1), out)
     text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(_local(out) + "/part-*"))
@@ -82,10 +82,10 @@ def test_json_array_files_keep_positions(spark):
 def test_numeric_series_reader(spark):
     out = _local(new_work_dir(spark, "test-numbers"))
     os.makedirs(out)
-    with open(os.path.join(out, "cereal.csv"), "w") as fh:
-        fh.write("70,120 ,  70,50,   110,110 ,110,130,90\n")
+    with open(os.path.join(out, "numbers.csv"), "w") as fh:
+        fh.write("12,7 ,  3,7,   0,45 ,9\n")
     got = sorted((r["pos"], r["value"]) for r in files.read_numeric_series(spark, out).collect())
-    assert got == list(enumerate([70.0, 120.0, 70.0, 50.0, 110.0, 110.0, 110.0, 130.0, 90.0]))
+    assert got == list(enumerate([12.0, 7.0, 3.0, 7.0, 0.0, 45.0, 9.0]))
 
 
 def test_writers_refuse_their_own_input(spark):

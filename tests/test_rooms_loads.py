@@ -90,3 +90,10 @@ def test_loading_the_same_deliveries_twice_changes_nothing(spark, sf001):
     once = sorted(map(tuple, jobs.load_students(spark, sf001, rooms_target, students_target).collect()))
     twice = sorted(map(tuple, jobs.load_students(spark, sf001, rooms_target, students_target).collect()))
     assert once == twice
+
+
+def test_every_violating_row_is_stored(spark):
+    target = new_work_dir(spark, "test-rooms")
+    result = P.load_rooms(spark, _rooms(spark, [(i, None) for i in range(50)]), target)
+    assert spark.read.parquet(result.rejected_path).count() == 50 == result.violations.count()
+    assert result.rejected_path.startswith(f"{target}-rejected/")

@@ -107,3 +107,24 @@ def test_dense_positions_are_a_permutation(spark):
     got = S.sorted_values(df, "length").collect()
     assert sorted(r["pos"] for r in got) == list(range(1, len(values) + 1))
     assert [r["value"] for r in sorted(got, key=lambda r: r["pos"])] == sorted(values)
+
+
+def test_positions_are_exact_over_many_partitions(spark):
+    from quarry.session import new_work_dir
+    from quarry.sources.files import read_numeric_series
+
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.exchange.reuse": "false",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        path = new_work_dir(spark, "test-lines")
+        (spark.range(200).selectExpr("array_join(transform(sequence(id * 100, id * 100 + 99), x -> string(x)), ',') value")
+         .coalesce(1).write.text(path))
+        got = read_numeric_series(spark, path)
+        assert got.count() == 20_000 and got.where("pos != value").isEmpty()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

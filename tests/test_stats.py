@@ -1,4 +1,4 @@
-"""Statistics operators on a known 77-value series and small hand-made groups."""
+"""Statistics operators on small hand-made series and groups."""
 
 from __future__ import annotations
 
@@ -10,23 +10,20 @@ from pyspark.sql import functions as F
 from quarry.operators import stats
 from quarry.plans import census, films
 
-# A 77-value calorie series, given as value x count.
-CALORIES = [(50, 3), (70, 2), (80, 1), (90, 7), (100, 17), (110, 29), (120, 10), (130, 2),
-            (140, 3), (150, 2), (160, 1)]
+LENGTHS = [40, 40, 60, 80, 80, 80, 80, 100, 100, 100]
 
 
 @pytest.fixture(scope="module")
-def calories(spark):
-    values = [v for v, n in CALORIES for _ in range(n)]
-    return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "film_id bigint, length int")
+def lengths(spark):
+    return spark.createDataFrame(list(enumerate(LENGTHS)), "film_id bigint, length int")
 
 
-def test_distribution_summary(calories):
-    row = films.length_summary(calories).collect()[0]
-    assert round(row["mean"], 4) == 106.8831
-    assert row["median"] == 110.0
-    assert round(row["pct_above"], 4) == 96.1039
-    assert round(row["std"], 4) == 19.3572
+def test_distribution_summary(lengths):
+    row = films.length_summary(lengths).collect()[0]
+    assert round(row["mean"], 4) == 76.0
+    assert row["median"] == 80.0
+    assert round(row["pct_above"], 4) == 70.0
+    assert round(row["std"], 4) == 21.5407
 
 
 def test_rounding_is_half_to_even(spark):
@@ -34,11 +31,11 @@ def test_rounding_is_half_to_even(spark):
     assert stats.distribution_summary(df, "length", 0, decimals=0).collect()[0]["mean"] == 2.0
 
 
-def test_first_percentile_above(calories):
-    pct = {r["p"]: r["value"] for r in films.length_percentiles(calories).collect()}
-    assert len(pct) == 100 and math.isclose(pct[3], 55.6)
-    row = films.first_percentile_above(calories).collect()[0]
-    assert (row["p"], row["value"]) == (4, 70.0)
+def test_first_percentile_above(lengths):
+    pct = {r["p"]: r["value"] for r in films.length_percentiles(lengths).collect()}
+    assert len(pct) == 100 and math.isclose(pct[22], 59.6)
+    row = films.first_percentile_above(lengths).collect()[0]
+    assert row["p"] == 23 and math.isclose(row["value"], 61.4)
 
 
 def test_exact_percentiles_interpolate(spark):
