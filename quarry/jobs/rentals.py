@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import film_stock
 from quarry.plans import rental_activity as activity
 from quarry.plans import rental_integrity as integrity
 from quarry.plans import rentals as plan
@@ -116,3 +117,8 @@ def category_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_payments_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and UTC month, payments made after the rental was returned."""
     return activity.late_payments_by_store(*_tables(spark, data_dir, "payment", "rental", "inventory"))
+
+
+def film_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film, copies, rentals per copy and the percentage of days they were out."""
+    return film_stock.film_utilisation(*_tables(spark, data_dir, "film", "inventory", "rental"))

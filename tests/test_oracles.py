@@ -17,6 +17,7 @@ from quarry.plans import rental_activity as activity_sql
 from quarry.plans import rental_integrity as integrity_sql
 from quarry.plans import rentals as rentals_sql
 from quarry.plans import reviews as reviews_sql
+from quarry.plans import film_stock as film_stock_sql
 from quarry.plans import rooms as rooms_sql
 from tests.conftest import assert_same_rows, duck_views
 
@@ -75,6 +76,8 @@ CASES = [
     (reviews.review_csv_roundtrip, reviews_sql.REVIEW_CSV_ROUNDTRIP_SQL),
     (reviews.review_reply_latency, reviews_sql.REVIEW_REPLY_LATENCY_SQL),
     (embeddings.pairwise_distances, embeddings_sql.PAIRWISE_DISTANCES_SQL),
+    (embeddings.label_centre_distances, embeddings_sql.LABEL_CENTRE_DISTANCES_SQL),
+    (rentals.film_utilisation, film_stock_sql.FILM_UTILISATION_SQL),
     (films.sorted_lengths, films_sql.SORTED_LENGTHS_SQL),
     (films.length_percentiles, films_sql.LENGTH_PERCENTILES_SQL),
     (films.first_percentile_above, films_sql.FIRST_PERCENTILE_ABOVE_SQL),
