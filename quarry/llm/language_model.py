@@ -121,12 +121,14 @@ def _count_pairs(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa
 
 
 def fit(pairs: np.ndarray, noise: float = 20, size: int = 24, steps: int = 250, rate: float = 0.05,
-        seed: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        decay: float = 10, seed: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Context vectors, next-word vectors and biases by noise-contrastive estimation.
 
     ``pairs`` counts next symbols by context. Against each observed pair stand ``noise``
     drawn from the overall frequencies; their expected share is used instead of a sample, so
     a step is a few matrix products over all pairs and the result is the same every time.
+    ``decay`` pulls vectors to zero as strongly as that many tokens, so rare words stay near
+    their overall frequency.
     """
     rng = np.random.default_rng(seed)
     overall = (pairs.sum(axis=0) + 0.1) / (pairs.sum() + 0.1 * pairs.shape[1])
@@ -141,7 +143,8 @@ def fit(pairs: np.ndarray, noise: float = 20, size: int = 24, steps: int = 250,
     for step in range(1, steps + 1):
         real = 1 / (1 + np.exp(log_noise - np.clip(params[0] @ params[1].T + params[2], -40, 20)))
         slope = seen * (1 - real) - drawn * real
-        for i, g in enumerate((slope @ params[1], slope.T @ params[0], slope.sum(axis=0))):
+        pull = decay / total
+        for i, g in enumerate((slope @ params[1] - pull * params[0], slope.T @ params[0] - pull * params[1], slope.sum(axis=0))):
             mean[i] += 0.1 * (g - mean[i])
             spread[i] += 0.01 * (g * g - spread[i])
             pace = rate * min(1, 2 * (1 - step / (steps + 1)))
