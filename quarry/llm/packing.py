@@ -23,14 +23,15 @@ from quarry.session import new_work_dir
 
 SEQUENCE = 2048
 PIECES_PER_TASK = 50_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
-    The vocabulary's rules never look beyond white space, so each run of other characters
-    is tokenised once and remembered; after ``CACHED_WORDS`` runs the memory starts anew.
+    The vocabulary ignores case and white space and never joins letters with other
+    characters, so each word is tokenised once, apart from the punctuation that ends it,
+    and remembered. After ``CACHED_WORDS`` words the memory starts anew.
     """
 
     def __init__(self, path: str):
@@ -38,15 +39,40 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words of letters only are one unit each to the tokenizer, so many
+        of them go through it as one text."""
+        if words and all(map(str.isalpha, words)):
+            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            ids, units = np.array(found.ids, "<u4"), np.array(found.word_ids)
+            starts = np.flatnonzero(np.diff(units, prepend=-1))
+            if len(starts) == len(words):
+                edges = [*(4 * starts).tolist(), 4 * len(ids)]
+                ids = ids.tobytes()
+                return [ids[a:b] for a, b in zip(edges, edges[1:])]
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        split = []
+        for word in new:
+            stem = word.rstrip(b".,!?;:")
+            text = stem.decode()
+            split.append((text, word[len(stem):].decode()) if text[-1:].isalpha() else (word.decode(), ""))
+        parts = list({part for pair in split for part in pair})
+        letters, others = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
+        ids = dict(zip(others, self._ids(others)))
+        for first in range(0, len(letters), 200):
+            ids |= zip(letters[first:first + 200], self._ids(letters[first:first + 200]))
+        self.known |= {word: ids[stem] + ids[tail] for word, (stem, tail) in zip(new, split)}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        parts = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = list(set().union(*parts) - self.known.keys())
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(ids.ids, "<u4").tobytes()
+        if new := list(set().union(*parts) - self.known.keys()):
+            self._learn(new)
         find = self.known.__getitem__
         return [b"".join(map(find, words)) for words in parts]
 
@@ -63,8 +89,8 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
         encode = WordTokenizer(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 250):
+                rows = batch.slice(first, 250)
                 texts = pc.fill_null(rows.column("text"), "").to_pylist()
                 out = [(doc, piece, at // 4, ids[at:at + 4 * length])
                        for doc, ids in enumerate(x + end for x in encode(texts))
