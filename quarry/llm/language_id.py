@@ -27,6 +27,7 @@ from quarry.llm.textbytes import LOWER, SPACE, chunks, word_spans
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.001
+LABELLED_AT_ONCE = 1 << 19  # bytes; the more texts advance together, the fewer steps a word takes
 
 #: Scripts by their first code points; a letter belongs to the last script that starts at or before it.
 SCRIPT_STARTS = {0x0: "Latin", 0x370: "Greek", 0x400: "Cyrillic", 0x530: "Armenian", 0x590: "Hebrew", 0x600: "Arabic",
@@ -150,7 +151,7 @@ def _label(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: str,
            names: tuple[str, str, str]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     languages = np.array([*model.languages, "und"], object)
-    for rows, data, offsets in chunks(batches, column):
+    for rows, data, offsets in chunks(batches, column, LABELLED_AT_ONCE):
         starts, ends, first = word_spans(data, offsets)
         n = rows.num_rows
         letters = np.add.reduceat((LOWER[data] >= 97) & (LOWER[data] <= 122), starts) if len(starts) else starts
