@@ -9,6 +9,7 @@ double precision.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import combinations, product
 
 import numpy as np
@@ -21,6 +22,7 @@ from quarry.session import new_work_dir
 
 TABLES, PROBES, SCALE = 4, 4, 2.0
 BLOCK = 2048
+AT_ONCE = 128  # probing vectors compared with a block at once: bounds the pairs held in memory
 
 #: The 240 shortest vectors of E8: two entries of 1 or -1, or all halves with an even number of minus signs.
 NEIGHBOURS = np.array(
@@ -44,15 +46,20 @@ def nearest_points(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], whole, half)
 
 
+@lru_cache(maxsize=64)
+def _projection(size: int, table: int) -> np.ndarray:
+    """Random orthogonal directions, as many as the lattice has dimensions."""
+    random = np.random.default_rng(table).normal(size=(size, 8))
+    plane = np.zeros((size, 8))
+    plane[:, :min(8, size)] = np.linalg.qr(random[:, :min(8, size)])[0] * np.sqrt(8)
+    return plane
+
+
 def cells(unit: np.ndarray, tables: int = TABLES, probes: int = PROBES, scale: float = SCALE) -> np.ndarray:
     """Vector x table x (own cell, then probed cells), as numbers that differ between cells."""
     found = np.empty((len(unit), tables, 1 + probes), np.int64)
     for table in range(tables):
-        random = np.random.default_rng(table).normal(size=(unit.shape[1], 8))
-        size = min(8, unit.shape[1])
-        plane = np.zeros((unit.shape[1], 8))
-        plane[:, :size] = np.linalg.qr(random[:, :size])[0] * np.sqrt(8) * scale
-        at = unit @ plane
+        at = unit @ (_projection(unit.shape[1], table) * scale)
         own = nearest_points(at)
         near = np.argpartition(-((at - own) @ NEIGHBOURS.T), probes, axis=1)[:, :probes]
         points = np.concatenate([own[:, None], own[:, None] + NEIGHBOURS[near]], axis=1)
@@ -60,13 +67,14 @@ def cells(unit: np.ndarray, tables: int = TABLES, probes: int = PROBES, scale: f
     return found
 
 
-def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For pairs of rows of ``cells``: the number of the first meeting, by table, then whether
+def _first_meeting(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For pairs of rows ``a``, ``b`` of ``cells``: the number of the first meeting, by table, then whether
     the first vector probes the second's cell (2 * table) or only the reverse (2 * table + 1)."""
     first = np.full(len(a), 1 << 20)
-    for table in range(a.shape[1] - 1, -1, -1):
-        first[(b[:, table] == a[:, table, :1]).any(axis=1)] = 2 * table + 1
-        first[(a[:, table] == b[:, table, :1]).any(axis=1)] = 2 * table
+    for table in range(keys.shape[1] - 1, -1, -1):
+        own, probed = keys[:, table, 0], keys[:, table]
+        first[(probed[b] == own[a][:, None]).any(axis=1)] = 2 * table + 1
+        first[(probed[a] == own[b][:, None]).any(axis=1)] = 2 * table
     return first
 
 
@@ -76,19 +84,23 @@ def _compare(rows: pa.Table, least: float, options: tuple) -> pa.Table:
     ids, copies = rows.column("row").to_numpy(), rows.column("copies").to_numpy()
     vectors = np.stack(rows.column("vector").to_numpy()).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    table, keys = rows.column("table")[0].as_py(), cells(vectors, *options)
+    table, keys = rows.column("table")[0].as_py(), None
     inside = np.flatnonzero(rows.column("inside").to_numpy())
     probing = np.flatnonzero(~rows.column("inside").to_numpy())
     links = np.zeros(len(ids), np.int64)
     edges = [(ids[:0], ids[:0])]
-    for first in range(0, len(probing), BLOCK):
-        part = probing[first:first + BLOCK]
+    for first in range(0, len(probing), AT_ONCE):
+        part = probing[first:first + AT_ONCE]
         p, q = np.nonzero(vectors[part] @ vectors[inside].T >= least)
         p, q = part[p], inside[q]
         p, q = p[ids[p] != ids[q]], q[ids[p] != ids[q]]
+        if not len(p):
+            continue
+        if keys is None:
+            keys = cells(vectors, *options)
         low = np.where(ids[p] < ids[q], p, q)
         high = p + q - low
-        here = _first_meeting(keys[low], keys[high]) == 2 * table + (low != p)
+        here = _first_meeting(keys, low, high) == 2 * table + (low != p)
         p, q = p[here], q[here]
         np.add.at(links, p, copies[q])
         np.add.at(links, q, copies[p])
