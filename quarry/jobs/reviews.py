@@ -23,7 +23,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivery into a new folder and return it, oldest review first."""
     out = new_work_dir(spark, "clean-reviews")
-    if not plan.clean_delivery(spark, _reviews(spark, data_dir), out):
+    if not plan.clean_delivery(spark, _reviews(spark, data_dir), out, ordered=False):
         return spark.createDataFrame([], schemas.CLEAN_REVIEWS)
     return plan.sort_reviews(spark.read.schema(schemas.CLEAN_REVIEWS).parquet(out))
 

@@ -1,15 +1,14 @@
 """Key, reference and not-null checks that count violating rows without failing.
 
-Each check yields ``check_name, violations`` rows for what it found (one per
-offending key or value, or per offending row for not-null checks); ``union_checks``
-adds them up per check in one aggregate, partial within each task, so all checks
-share one final shuffle. Reference checks count child rows per foreign-key value
-first (map-side), so a hot foreign key is one row before the anti join.
+Each check yields ``check_name, violations`` rows for what it found, one per offending
+key or value; ``union_checks`` adds them up per check in one aggregate, partial within
+each task, so all checks share one final shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,22 +30,32 @@ def key_violations(df: DataFrame, keys: Sequence[str], name: str,
     return _rows(per_key.where(any_null | (F.col("__n") > 1)), name, F.col("__n"))
 
 
-def reference_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
-                         name: str) -> DataFrame:
-    """Child rows whose non-null ``column`` value is absent from the parent's key:
-    one row per missing value with its child row count."""
-    per_value = (child.where(F.col(column).isNotNull()).groupBy(column)
-                 .agg(F.count(F.lit(1)).alias("__n")))
-    # Distinct parent keys: a repeated key (the very thing the key checks look for)
-    # must not become a skewed build side, which an anti join could not split.
-    parents = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    missing = per_value.join(parents, F.col(column) == F.col("__pk"), "left_anti")
-    return _rows(missing, name, F.col("__n"))
+def parent_violations(parent: DataFrame, key: str, name: str,
+                      references: Sequence[tuple[DataFrame, str, str, str | None]] = ()) -> DataFrame:
+    """All checks of one parent key in one aggregate, without a join.
 
-
-def null_violations(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Rows where ``column`` is null, one row each (summed map-side later)."""
-    return _rows(df.where(F.col(column).isNull()), name, F.lit(1))
+    ``name`` counts parent rows with a null or repeated key. Each reference is
+    ``(child, column, reference check, null check or None)``: child rows whose non-null
+    value is no parent key, and child rows without a value. The keys of all tables are
+    stacked and counted per key and table, so a hot key is one row per task before
+    the shuffle.
+    """
+    sides = [parent.select(F.col(key).alias("__key"), F.lit(0).alias("__side"))]
+    sides += [child.select(F.col(column).alias("__key"), F.lit(i).alias("__side"))
+              for i, (child, column, _, _) in enumerate(references, 1)]
+    rows = F.count_if(F.col("__side") == 0)
+    counts = reduce(DataFrame.unionAll, sides).groupBy("__key").agg(
+        rows.alias("__n0"), *(F.count_if(F.col("__side") == i).alias(f"__n{i}") for i in range(1, len(sides))))
+    no_key = F.col("__key").isNull()
+    found = [(name, no_key | (F.col("__n0") > 1), "__n0")]
+    for i, (_, _, missing, empty) in enumerate(references, 1):
+        found.append((missing, ~no_key & (F.col("__n0") == 0), f"__n{i}"))
+        if empty:
+            found.append((empty, no_key, f"__n{i}"))
+    checks = F.array(*(F.struct(F.lit(check).alias("check_name"), F.when(fails, F.col(n)).otherwise(0).alias("violations"))
+                       for check, fails, n in found))
+    return (counts.select(F.inline(F.filter(checks, lambda c: c["violations"] > 0)))
+            .select("check_name", F.col("violations").cast("bigint").alias("violations")))
 
 
 def union_checks(spark: SparkSession, checks: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:

@@ -17,22 +17,21 @@ def rental_integrity_check(t: dict[str, DataFrame]) -> DataFrame:
     keys = [("category", "category_id"), ("film", "film_id"), ("actor", "actor_id"),
             ("inventory", "inventory_id"), ("renter", "customer_id"), ("rental", "rental_id"),
             ("payment", "payment_id")]
-    refs = [("film", "category_id", "category", "category_id"),
-            ("film_actor", "film_id", "film", "film_id"),
-            ("film_actor", "actor_id", "actor", "actor_id"),
-            ("inventory", "film_id", "film", "film_id"),
-            ("rental", "inventory_id", "inventory", "inventory_id"),
-            ("rental", "customer_id", "renter", "customer_id"),
-            ("payment", "rental_id", "rental", "rental_id"),
-            ("payment", "customer_id", "renter", "customer_id")]
+    refs = [("film", "category_id", "category"),
+            ("film_actor", "film_id", "film"),
+            ("film_actor", "actor_id", "actor"),
+            ("inventory", "film_id", "film"),
+            ("rental", "inventory_id", "inventory"),
+            ("rental", "customer_id", "renter"),
+            ("payment", "rental_id", "rental"),
+            ("payment", "customer_id", "renter")]
     names = [f"key:{tab}.{col}" for tab, col in keys] + ["key:film_actor.actor_id+film_id"]
-    names += [f"ref:{c}.{col}" for c, col, _, _ in refs] + ["null:payment.rental_id"]
-    checks = [chk.key_violations(t[tab], [col], f"key:{tab}.{col}") for tab, col in keys]
+    names += [f"ref:{c}.{col}" for c, col, _ in refs] + ["null:payment.rental_id"]
+    checks = [chk.parent_violations(t[tab], key, f"key:{tab}.{key}", [
+        (t[child], col, f"ref:{child}.{col}", f"null:{child}.{col}" if f"null:{child}.{col}" in names else None)
+        for child, col, parent in refs if parent == tab]) for tab, key in keys]
     checks.append(chk.key_violations(t["film_actor"], ["actor_id", "film_id"],
                                      "key:film_actor.actor_id+film_id", null_is_violation=False))
-    checks += [chk.reference_violations(t[c], col, t[p], pk, f"ref:{c}.{col}")
-               for c, col, p, pk in refs]
-    checks.append(chk.null_violations(t["payment"], "rental_id", "null:payment.rental_id"))
     return chk.union_checks(t["payment"].sparkSession, checks, names)
 
 

@@ -117,14 +117,15 @@ WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1
 REVIEW_CSV_ROUNDTRIP_SQL = "SELECT * FROM app_reviews"
 
 
-def clean_delivery(spark: SparkSession, delivery: DataFrame, output: str) -> bool:
-    """Batch job: clean a delivery and write it, oldest first, as Parquet to
-    ``output`` (which must not overlap the input). An empty delivery is skipped and
+def clean_delivery(spark: SparkSession, delivery: DataFrame, output: str, ordered: bool = True) -> bool:
+    """Batch job: clean a delivery and write it, oldest first if ``ordered``, as Parquet
+    to ``output`` (which must not overlap the input). An empty delivery is skipped and
     nothing is written; returns whether anything was written."""
     check_not_input(delivery, output)
     if delivery.isEmpty():
         return False
-    sort_reviews(clean_reviews(delivery)).write.mode("overwrite").parquet(output)
+    cleaned = clean_reviews(delivery)
+    (sort_reviews(cleaned) if ordered else cleaned).write.mode("overwrite").parquet(output)
     return True
 
 

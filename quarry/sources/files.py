@@ -24,10 +24,23 @@ def _norm(path: str) -> str:
     return path.rstrip("/")
 
 
+def input_roots(df: DataFrame) -> list[str]:
+    """The files and folders that ``df`` was told to read. Unlike ``inputFiles`` this
+    does not list what lies in them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(j).toString() for j in range(roots.size())]
+    return found
+
+
 def check_not_input(df: DataFrame, path: str) -> None:
-    """Raise if ``path`` is, or contains, a file that ``df`` reads."""
+    """Raise if ``path`` is, holds or lies in a file or folder that ``df`` reads."""
     out = _norm(path)
-    for src in df.inputFiles():
+    for src in input_roots(df):
         s = _norm(src)
         if s == out or s.startswith(out + "/") or out.startswith(s + "/"):
             raise ValueError(f"refusing to write {path}: it overlaps the input {src}")
