@@ -11,6 +11,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from quarry.session import new_work_dir
 SEQUENCE = 2048
 PIECES_PER_TASK = 50_000
 CACHED_WORDS = 250_000
+#: What may follow the letters of a word; the vocabulary has no unit that joins both.
+PUNCTUATION = b".,!?;:#*$%&|<>()[]{}\"+=/~^@"
 
 
 class WordTokenizer:
@@ -31,7 +34,8 @@ class WordTokenizer:
 
     The vocabulary ignores case and white space and never joins letters with other
     characters, so each word is tokenised once, apart from the punctuation that ends it,
-    and remembered. After ``CACHED_WORDS`` words the memory starts anew.
+    and remembered. After ``CACHED_WORDS`` words a new memory is begun, which takes over from
+    the last one the words that occur again.
     """
 
     def __init__(self, path: str):
@@ -40,6 +44,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word. Words of letters only are one unit each to the tokenizer, so many
@@ -57,7 +62,7 @@ class WordTokenizer:
     def _learn(self, new: list[bytes]) -> None:
         split = []
         for word in new:
-            stem = word.rstrip(b".,!?;:")
+            stem = word.rstrip(PUNCTUATION)
             text = stem.decode()
             split.append((text, word[len(stem):].decode()) if text[-1:].isalpha() else (word.decode(), ""))
         parts = list({part for pair in split for part in pair})
@@ -70,13 +75,22 @@ class WordTokenizer:
     def __call__(self, texts: list[str]) -> list[bytes]:
         parts = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := list(set().union(*parts) - self.known.keys()):
+            self.known, self.older = {}, self.known
+        new = set().union(*parts) - self.known.keys()
+        again = new & self.older.keys()
+        self.known |= {word: self.older[word] for word in again}
+        if new := list(new - again):
             self._learn(new)
         find = self.known.__getitem__
         return [b"".join(map(find, words)) for words in parts]
 
 
+@lru_cache(maxsize=1)
+def _shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
+    return WordTokenizer(path)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE,
              end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Pieces of all texts: id, ``piece`` (from 0), ``start`` (the text's tokens before it),
@@ -86,7 +100,7 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     ``end_id``; a null text is empty. Texts of over ``length`` tokens are cut there.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = _shared_tokenizer(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 250):
