@@ -1,92 +1,108 @@
 """Positional operators over series tables ``(series, pos, value)``.
 
-A series is ordered by ``pos`` (unique within the series). A window partitioned by
-the series alone would put a very long series (one customer may own a third of
-all rows) into a single task. These operators therefore window over
-``(series, pos bucket)``, where a bucket covers ``bucket_width`` consecutive
-positions, so no window partition holds more than ``bucket_width`` rows; what
-crosses a bucket edge (the previous element, a running count) is carried over
-from a per-bucket summary that holds one row per bucket.
-
-The summary of one series has (position range / ``bucket_width``) rows and is
-windowed per series; a width near the square root of the position range keeps
-both the bucket windows and the per-series summary small (the default suits
-ranges up to a few hundred billion positions).
+A series is ordered by ``pos`` (unique within the series). Rows are sorted once by series and
+position over range partitions, so a very long series (one customer may own a third of
+all rows) spreads over many tasks. Only a partition's first and last series can cross its
+edges; what they carry over comes from a summary with one row per partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.session import checkpoint_root
 
-DEFAULT_BUCKET_WIDTH = 1 << 16
-
-
-def _bucket(pos: str, width: int) -> Column:
-    return F.floor(F.col(pos) / F.lit(width)).cast("bigint")
-
-
-def _bucketed(df: DataFrame, series: str, pos: str, value: str, width: int) -> DataFrame:
-    """Rows with their bucket ``__b`` and, inside the bucket: the previous value
-    (``__lag``, ``__lag_seen``), whether the value changed from it (``__change``) and
-    the running count of such changes (``__changes``). One shuffle, one sort."""
-    in_bucket = Window.partitionBy(series, "__b").orderBy(pos)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Rows without a series or position belong to no series. Dropping them here
-    # also keeps both uses of these rows (bucket summary and stitching join) the
-    # same plan, so their one shuffle is shared instead of repeated.
-    keyed = (df.withColumn("__b", _bucket(pos, width))
-             .where(F.col(series).isNotNull() & F.col(pos).isNotNull() & F.col("__b").isNotNull()))
-    return (keyed
-            .withColumn("__lag", F.lag(value).over(in_bucket))
-            .withColumn("__lag_seen", F.lag(F.lit(True)).over(in_bucket))
-            .withColumn("__change", (F.col("__lag_seen").isNotNull()
-                                     & ~F.col("__lag").eqNullSafe(F.col(value))).cast("bigint"))
-            .withColumn("__changes", F.sum("__change").over(running)))
-
-
-def _bucket_edges(local: DataFrame, series: str, pos: str, value: str) -> DataFrame:
-    """One row per (series, bucket): the value carried in from the previous
-    non-empty bucket (``__carry``, ``__carry_seen``), whether the bucket's first
-    element starts a new run (``__first_start``), and the number of run starts in
-    all earlier buckets (``__offset``). The rows are already partitioned by
-    (series, bucket), so the summary needs no shuffle of its own."""
-    edges = local.groupBy(series, "__b").agg(
-        F.min_by(value, pos).alias("__first"), F.max_by(value, pos).alias("__last"),
-        F.sum("__change").alias("__inner"))
-    by_bucket = Window.partitionBy(series).orderBy("__b")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    return (edges.withColumn("__carry", F.lag("__last").over(by_bucket))
-            .withColumn("__carry_seen", F.lag(F.lit(True)).over(by_bucket))
-            .withColumn("__first_start", (F.col("__carry_seen").isNull()
-                                          | ~F.col("__carry").eqNullSafe(F.col("__first"))).cast("bigint"))
-            .withColumn("__offset", F.coalesce(
-                F.sum(F.col("__first_start") + F.col("__inner")).over(before), F.lit(0)))
-            .select(series, "__b", "__carry", "__carry_seen", "__first_start", "__offset"))
-
-
-def _stitched(df: DataFrame, series: str, pos: str, value: str, width: int) -> DataFrame:
-    local = _bucketed(df, series, pos, value, width)
-    joined = local.join(_bucket_edges(local, series, pos, value), [series, "__b"])
-    first_in_bucket = F.col("__lag_seen").isNull()
-    return (joined
-            .withColumn("prev_value", F.when(first_in_bucket, F.col("__carry")).otherwise(F.col("__lag")))
-            .withColumn("has_prev", F.when(first_in_bucket, F.coalesce("__carry_seen", F.lit(False)))
-                        .otherwise(F.lit(True)))
-            .withColumn("run", (F.col("__offset") + F.col("__first_start") + F.col("__changes"))
-                        .cast("bigint")))
-
-
-def with_previous(df: DataFrame, series: str, pos: str, value: str,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+
+def _same(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Elementwise equality in which nulls equal each other, and so do NaNs."""
+    same = pc.or_(pc.fill_null(pc.equal(a, b), False), pc.and_(pc.is_null(a), pc.is_null(b)))
+    if pa.types.is_floating(a.type):
+        same = pc.or_(same, pc.fill_null(pc.and_(pc.is_nan(a), pc.is_nan(b)), False))
+    return same
+
+
+def _neighbours(batches: Iterable[pa.RecordBatch], series: str, value: str) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with the value before each one in its series (``prev_value``,
+    ``has_prev``) and the number of changes of value so far (``__changes``), as far as the
+    partition tells."""
+    last: tuple[pa.Array, pa.Array] | None = None
+    carried = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, values = batch.column(series), batch.column(value)
+        before = last or (pa.nulls(1, keys.type), pa.nulls(1, values.type))
+        old_keys, old_values = (pa.concat_arrays([b, a[:-1]]) for b, a in zip(before, (keys, values)))
+        inside = _same(old_keys, keys)
+        changed = pc.and_(inside, pc.invert(_same(old_values, values))).to_numpy(zero_copy_only=False)
+        total = carried + np.cumsum(changed)
+        starts = np.flatnonzero(~inside.to_numpy(zero_copy_only=False))
+        begun = np.searchsorted(starts, np.arange(len(keys)), side="right")
+        changes = total - np.concatenate([[0], total[starts]])[begun]
+        last, carried = (keys[-1:], values[-1:]), int(changes[-1])
+        previous = pc.if_else(inside, old_values, pa.scalar(None, values.type))
+        yield pa.RecordBatch.from_arrays([*batch.columns, previous, inside, pa.array(changes)],
+                                         [*batch.schema.names, "prev_value", "has_prev", "__changes"])
+
+
+def partition_edges(rows: DataFrame, series: str, pos: str, value: str) -> DataFrame:
+    """One row per partition: its first series (``__first``), whether that began earlier
+    (``__carried``) and with which value it came in (``__carry``), and how many runs of it
+    were open or done up to its first element here, that one's included (``__runs``)."""
+    place = F.struct(series, pos)
+    row = F.struct(F.col(series).alias("s"), F.col(value).alias("v"), F.col("__changes").alias("n"))
+    by_part = Window.orderBy("__part")
+    edges = (rows.groupBy("__part").agg(F.min_by(row, place).alias("first"), F.max_by(row, place).alias("last"))
+             .withColumn("before", F.lag("last").over(by_part))
+             .withColumn("carried", F.coalesce(F.col("before.s") == F.col("first.s"), F.lit(False)))
+             .withColumn("opens", (~F.col("carried") | ~F.col("before.v").eqNullSafe(F.col("first.v"))).cast("bigint"))
+             .withColumn("last_series", F.col("last.s"))
+             .withColumn("own", F.col("last.n") + F.when(F.col("last.s") == F.col("first.s"), F.col("opens")).otherwise(1)))
+    upto = Window.partitionBy("last_series").orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = F.when(F.col("carried"), F.lag("done").over(by_part)).otherwise(0)
+    return (edges.withColumn("done", F.sum("own").over(upto))
+            .select("__part", F.col("first.s").alias("__first"), F.col("carried").alias("__carried"),
+                    F.col("before.v").alias("__carry"), (earlier + F.col("opens")).alias("__runs")))
+
+
+def sorted_series(df: DataFrame, series: str, pos: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Rows that have a series and a position, sorted, with the number of their partition
+    (``__part``) and what that partition tells of the rows before them.
+
+    They are stored once in the checkpoint folder: a second run of the same sort may cut the
+    partitions at other rows.
+    """
+    checkpoint_root(df.sparkSession)
+    keyed = df.where(F.col(series).isNotNull() & F.col(pos).isNotNull())
+    spread = keyed.repartitionByRange(*([partitions] if partitions else []), series, pos)
+    schema = (StructType(list(df.schema.fields)).add("__part", "integer").add("prev_value", df.schema[value].dataType)
+              .add("has_prev", "boolean").add("__changes", "long"))
+    return (spread.sortWithinPartitions(series, pos).withColumn("__part", F.spark_partition_id())
+            .mapInArrow(lambda batches: _neighbours(batches, series, value), schema).checkpoint())
+
+
+def _stitched(df: DataFrame, series: str, pos: str, value: str, partitions: int | None) -> DataFrame:
+    """Sorted rows with ``prev_value``, ``has_prev`` and ``run`` across partitions."""
+    rows = sorted_series(df, series, pos, value, partitions)
+    in_first = F.col(series) == F.col("__first")
+    comes_in = in_first & F.col("__carried") & ~F.col("has_prev")
+    return (rows.join(F.broadcast(partition_edges(rows, series, pos, value)), "__part")
+            .withColumn("run", F.col("__changes") + F.when(in_first, F.col("__runs")).otherwise(1))
+            .withColumn("prev_value", F.when(comes_in, F.col("__carry")).otherwise(F.col("prev_value")))
+            .withColumn("has_prev", F.col("has_prev") | comes_in))
+
+
+def with_previous(df: DataFrame, series: str, pos: str, value: str, partitions: int | None = None) -> DataFrame:
     """Add ``prev_value`` (the value at the next smaller ``pos`` of the same series)
     and ``has_prev`` (false for a series' first element)."""
-    out = _stitched(df, series, pos, value, bucket_width)
-    return out.select(*df.columns, "prev_value", "has_prev")
+    return _stitched(df, series, pos, value, partitions).select(*df.columns, "prev_value", "has_prev")
 
 
 def negate_between(df: DataFrame, value: str, lo: float = 3, hi: float = 8) -> DataFrame:
@@ -114,24 +130,24 @@ def replace_first_max(df: DataFrame, series: str, pos: str, value: str,
 
 
 def max_after_marker(df: DataFrame, series: str, pos: str, value: str, marker: object = 0,
-                     bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                     partitions: int | None = None) -> DataFrame:
     """Per series, the largest value that directly follows a ``marker`` value:
     ``series, value``. Series with no such element give no row."""
-    prev = with_previous(df.select(series, pos, value), series, pos, value, bucket_width)
+    prev = with_previous(df.select(series, pos, value), series, pos, value, partitions)
     return (prev.where(F.col("has_prev") & (F.col("prev_value") == F.lit(marker)))
             .groupBy(series).agg(F.max(value).alias(value)))
 
 
 def run_lengths(df: DataFrame, series: str, pos: str, value: str,
-                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Collapse each series into runs of consecutive equal values:
     ``series, run (1-based), value, length``.
 
     A run starts where the value differs from the previous one (nulls compare equal
-    to each other). A row's run number is the run starts before its bucket, plus
-    whether its bucket opens a new run, plus the changes inside the bucket up to it.
+    to each other). ``partitions`` sets over how many tasks the rows are sorted; by default
+    the session decides.
     """
-    runs = _stitched(df.select(series, pos, value), series, pos, value, bucket_width)
+    runs = _stitched(df.select(series, pos, value), series, pos, value, partitions)
     return (runs.groupBy(series, "run")
             .agg(F.first(value, ignorenulls=True).alias(value), F.count(F.lit(1)).alias("length")))
 

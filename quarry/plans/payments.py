@@ -1,8 +1,8 @@
 """Payment series: each customer's payments, ordered by payment id, read as a
 positional series ``series_id = customer_id, pos = payment_id, value = amount``.
 
-The sequence operators work in position buckets, so the hot customer's series
-is spread over many tasks instead of one.
+The sequence operators sort by customer and payment over range partitions, so the hot
+customer's series is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -30,17 +30,15 @@ def replace_first_max(payment: DataFrame) -> DataFrame:
     return sequences.replace_first_max(payment_series(payment), "series_id", "pos", "value", 0)
 
 
-def max_after_zero(payment: DataFrame,
-                   bucket_width: int = sequences.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def max_after_zero(payment: DataFrame) -> DataFrame:
     """Per customer, the largest amount directly following a zero amount."""
-    return sequences.max_after_marker(payment_series(payment), "series_id", "pos", "value", 0,
-                                      bucket_width)
+    return sequences.max_after_marker(payment_series(payment), "series_id", "pos", "value", 0)
 
 
-def run_lengths(payment: DataFrame, bucket_width: int = sequences.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def run_lengths(payment: DataFrame) -> DataFrame:
     """Each customer's payments collapsed into runs of equal consecutive amounts."""
-    return sequences.run_lengths(payment_series(payment), "series_id", "pos", "value",
-                                 bucket_width).select("series_id", "run", "value", "length")
+    return sequences.run_lengths(payment_series(payment), "series_id", "pos", "value").select(
+        "series_id", "run", "value", "length")
 
 
 def payments_match_rentals(payment: DataFrame, rental: DataFrame) -> DataFrame:

@@ -39,12 +39,6 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "PushedFilters: [IsNotNull(sex), EqualTo(sex,Male)]" in census_plan
 
 
-def test_series_windows_are_partitioned_by_bucket(spark, sf001):
-    plan = _plan(payments.run_lengths(spark, sf001))
-    assert "Window" in plan
-    assert "SinglePartition" not in plan.split("Window", 1)[1].split("Exchange", 1)[0]
-
-
 def _read_only_jobs():
     import inspect
 

@@ -1,5 +1,5 @@
-"""Properties over generated series: runs expand back to their series at any bucket
-width, permutations are multiset-equal, predecessors match a direct definition."""
+"""Properties over generated series: runs expand back to their series over any number
+of partitions, permutations are multiset-equal, predecessors match a direct definition."""
 
 from __future__ import annotations
 
@@ -15,24 +15,24 @@ series_values = st.lists(st.integers(min_value=0, max_value=3), min_size=1, max_
 
 
 @SLOW
-@given(values=series_values, width=st.integers(min_value=1, max_value=9), gap=st.integers(1, 5))
-def test_runs_expand_back(spark, values, width, gap):
+@given(values=series_values, partitions=st.integers(min_value=1, max_value=9), gap=st.integers(1, 5))
+def test_runs_expand_back(spark, values, partitions, gap):
     rows = [(7, i * gap, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "series_id bigint, pos bigint, value bigint")
     runs = sorted((r["run"], r["value"], r["length"])
-                  for r in S.run_lengths(df, "series_id", "pos", "value", width).collect())
+                  for r in S.run_lengths(df, "series_id", "pos", "value", partitions).collect())
     assert [r for r, _, _ in runs] == list(range(1, len(runs) + 1))
     assert [v for _, v, n in runs for _ in range(n)] == values
     assert all(a[1] != b[1] for a, b in zip(runs, runs[1:]))
 
 
 @SLOW
-@given(values=series_values, width=st.integers(min_value=1, max_value=9))
-def test_previous_value(spark, values, width):
+@given(values=series_values, partitions=st.integers(min_value=1, max_value=9))
+def test_previous_value(spark, values, partitions):
     rows = [(1, i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "series_id bigint, pos bigint, value bigint")
     got = {r["pos"]: (r["has_prev"], r["prev_value"])
-           for r in S.with_previous(df, "series_id", "pos", "value", width).collect()}
+           for r in S.with_previous(df, "series_id", "pos", "value", partitions).collect()}
     assert got == {i: (i > 0, values[i - 1] if i else None) for i in range(len(values))}
 
 

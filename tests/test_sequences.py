@@ -1,5 +1,5 @@
-"""Series operators against brute-force Python, with tiny position buckets so that
-runs and predecessors cross bucket edges."""
+"""Series operators against brute-force Python, sorted over many partitions so that
+runs and predecessors cross their edges."""
 
 from __future__ import annotations
 
@@ -37,22 +37,22 @@ def _random_rows(seed=7, series=5, length=40):
 def test_stated_max_after_zero(spark):
     values = [6, 2, 0, 3, 0, 0, 5, 7, 0]
     df = _series(spark, [(1, i, v) for i, v in enumerate(values)])
-    got = S.max_after_marker(df, "series_id", "pos", "value", 0, bucket_width=2).collect()
+    got = S.max_after_marker(df, "series_id", "pos", "value", 0, partitions=2).collect()
     assert [(r["series_id"], r["value"]) for r in got] == [(1, 5)]
 
 
 def test_stated_run_lengths(spark):
     values = [2, 2, 2, 3, 3, 3, 5]
     df = _series(spark, [(1, i, v) for i, v in enumerate(values)])
-    got = S.run_lengths(df, "series_id", "pos", "value", bucket_width=2).orderBy("run").collect()
+    got = S.run_lengths(df, "series_id", "pos", "value", partitions=2).orderBy("run").collect()
     assert [(r["value"], r["length"]) for r in got] == [(2, 3), (3, 3), (5, 1)]
     assert [r["run"] for r in got] == [1, 2, 3]
 
 
-@pytest.mark.parametrize("width", [1, 3, 64, 1 << 16])
-def test_run_lengths_brute_force(spark, width):
+@pytest.mark.parametrize("partitions", [1, 3, 40, 150])
+def test_run_lengths_brute_force(spark, partitions):
     rows = _random_rows()
-    got = S.run_lengths(_series(spark, rows), "series_id", "pos", "value", bucket_width=width).collect()
+    got = S.run_lengths(_series(spark, rows), "series_id", "pos", "value", partitions=partitions).collect()
     want = []
     for sid, vals in _by_series(rows).items():
         run, i = 0, 0
@@ -70,10 +70,10 @@ def test_run_lengths_brute_force(spark, width):
         assert [v for _, v, n in runs for _ in range(n)] == vals
 
 
-@pytest.mark.parametrize("width", [1, 4, 1 << 16])
-def test_previous_and_max_after_zero_brute_force(spark, width):
+@pytest.mark.parametrize("partitions", [1, 4, 150])
+def test_previous_and_max_after_zero_brute_force(spark, partitions):
     rows = _random_rows(seed=11)
-    got = S.max_after_marker(_series(spark, rows), "series_id", "pos", "value", 0, width).collect()
+    got = S.max_after_marker(_series(spark, rows), "series_id", "pos", "value", 0, partitions).collect()
     want = {}
     for sid, vals in _by_series(rows).items():
         after = [b for a, b in zip(vals, vals[1:]) if a == 0]
@@ -84,7 +84,7 @@ def test_previous_and_max_after_zero_brute_force(spark, width):
 
 def test_zero_only_last_gives_no_row(spark):
     df = _series(spark, [(1, 0, 4), (1, 1, 0), (2, 0, 1)])
-    assert S.max_after_marker(df, "series_id", "pos", "value", 0, 1).count() == 0
+    assert S.max_after_marker(df, "series_id", "pos", "value", 0, 3).count() == 0
 
 
 def test_replace_first_max_keeps_later_maxima(spark):

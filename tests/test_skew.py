@@ -1,5 +1,5 @@
 """A copy holding a third of all rentals: adaptive execution splits the skewed join
-and results stay exact; series of a hot customer spread over many buckets."""
+and results stay exact; series of a hot customer spread over many tasks."""
 
 from __future__ import annotations
 
@@ -87,15 +87,15 @@ def test_skewed_copy_join_is_split_and_exact(spark, skewed):
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
 
 
-def test_hot_series_spreads_over_buckets(spark):
+def test_hot_series_spreads_over_tasks(spark):
     # One made-up customer owns a third of 9,000 payments.
     rows = [(0 if i % 3 == 0 else 1 + i % 97, i, Decimal(i % 4)) for i in range(9_000)]
     df = spark.createDataFrame(rows, "series_id bigint, pos bigint, value decimal(5,2)")
-    width = 256
-    per_bucket = (df.where("series_id = 0")
-                  .groupBy((df["pos"] / width).cast("bigint").alias("b")).count().collect())
-    assert len(per_bucket) > 10 and max(r["count"] for r in per_bucket) <= width
-    runs = S.run_lengths(df, "series_id", "pos", "value", bucket_width=width)
+    sorted_rows = S.sorted_series(df, "series_id", "pos", "value", partitions=30)
+    per_task = [r["count"] for r in sorted_rows.where("series_id = 0").groupBy("__part").count().collect()]
+    assert len(per_task) > 5 and max(per_task) < 1_000
+    assert S.partition_edges(sorted_rows, "series_id", "pos", "value").count() <= 30
+    runs = S.run_lengths(df, "series_id", "pos", "value", partitions=30)
     hot = sorted((r["run"], r["length"]) for r in runs.where("series_id = 0").collect())
     assert sum(n for _, n in hot) == 3_000 and [r for r, _ in hot] == list(range(1, len(hot) + 1))
 
