@@ -11,6 +11,8 @@ neighbouring windows mostly share theirs, so there are far fewer anchors than by
 2. What is left are unlike runs with equal anchors, at the edges of repeats. Their text goes
    to the task of their anchor, which builds a suffix array of it by difference cover and
    compares the first ``LENGTH`` bytes of neighbours.
+3. A passage found in many texts leaves an unlike run in each of them, too many for one task.
+   The windows of such an anchor are counted by their own hashes, all over the cluster.
 """
 
 from __future__ import annotations
@@ -149,15 +151,11 @@ def _batches(runs: dict[str, np.ndarray], rows: np.ndarray, known: np.ndarray, a
 
 
 def _match_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From runs sorted by anchor: those that occur twice (without anchor), and one of each
-    kind of run whose anchor also has other kinds."""
-    for table in _whole_runs(batches, "anchor"):
+    """From runs sorted by span: those that occur twice (without anchor), and one of each kind."""
+    for table in _whole_runs(batches, "span"):
         runs, begin, twice, group = _sort_runs({n: table.column(n).to_numpy() for n in table.schema.names})
         yield from _batches(runs, np.flatnonzero(twice[group]), np.zeros(0, bool), None)
-        anchor = runs["anchor"][begin]
-        same = anchor[1:] == anchor[:-1]
-        mixed = np.append(same, False) | np.append(False, same)
-        yield from _batches(runs, begin[mixed], twice[mixed], "anchor")
+        yield from _batches(runs, begin, twice, "anchor")
 
 
 def _cut_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -173,15 +171,53 @@ def _cut_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(out, schema=PARTS)
 
 
-PARTS = pa.schema([("anchor", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("known", pa.bool_()), ("part", pa.binary())])
+PARTS = pa.schema([("anchor", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("known", pa.bool_()),
+                   ("common", pa.bool_()), ("part", pa.binary())])
+
+
+def _hash_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The hash of each window of each part, with its text and its start there."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 500):
+            rows = batch.slice(begin, 500)
+            parts = rows.column("part").to_pylist()
+            sizes = np.array([len(p) for p in parts])
+            part, data = np.repeat(np.arange(len(parts)), sizes), np.frombuffer(b"".join(parts), np.uint8)
+            at = np.flatnonzero(part[:len(part) - length + 1] == part[length - 1:])
+            part = part[at]
+            yield pa.record_batch({
+                "window": Rolling(data).windows(length)[at].view(np.int64), "text_key": rows.column("text_key").to_numpy()[part],
+                "first": (rows.column("first").to_numpy()[part] + at - (np.cumsum(sizes) - sizes)[part]).astype(np.int32)})
+
+
+def _count_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in _hash_windows(batches, length):
+        windows, n = np.unique(batch.column("window").to_numpy(), return_counts=True)
+        yield pa.record_batch({"window": windows, "n": n})
+
+
+def _join_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of neighbouring windows, from windows sorted by text and start."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, first = batch.column("text_key").to_numpy(), batch.column("first").to_numpy()
+        begin = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(first, prepend=first[:1]) != 1))
+        yield pa.record_batch({"text_key": keys[begin], "first": first[begin], "last": first[np.append(begin[1:], len(first)) - 1]})
 
 
-def _hashed_repeats(parts: list[bytes], length: int) -> list[np.ndarray]:
-    """Like a suffix array's answer, by the windows' hashes: for the text of an anchor so
-    common that it can't be sorted in one piece."""
-    hashes = [Rolling(np.frombuffer(p, np.uint8)).windows(length) for p in parts]
-    found, at, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    return np.split(n[at] > 1, np.cumsum([len(h) for h in hashes])[:-1])
+def _common_repeats(parts: DataFrame, path: str, length: int) -> DataFrame:
+    """The stretches of windows of ``parts`` that occur again in any of them, like
+    ``_match_windows`` finds them, without gathering the parts of an anchor. Windows are
+    counted within tasks first, so even one found everywhere is a row per task."""
+    (parts.select("text_key", "first", "part").mapInArrow(lambda b: _count_windows(b, length), "window bigint, n bigint")
+     .groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window").write.parquet(path))
+    again = parts.sparkSession.read.parquet(path)
+    return (parts.where("NOT known").select("text_key", "first", "part")  # known runs are settled as a whole
+            .mapInArrow(lambda b: _hash_windows(b, length), "window bigint, text_key bigint, first int")
+            .join(again, "window", "left_semi").select("text_key", "first")
+            .repartition("text_key").sortWithinPartitions("text_key", "first")
+            .mapInArrow(_join_windows, "text_key bigint, first int, last int"))
 
 
 def _sorted_repeats(parts: list[bytes], length: int) -> list[np.ndarray]:
@@ -206,8 +242,7 @@ def _match_windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         while low < len(parts):
             fits = edges[(edges > low) & (upto[edges - 1] <= (upto[low - 1] if low else 0) + SORTED_BYTES)]
             high = int(fits[-1] if len(fits) else edges[edges > low][0])
-            size = upto[high - 1] - (upto[low - 1] if low else 0)
-            again = (_sorted_repeats if size <= LONGEST else _hashed_repeats)(parts[low:high], length)
+            again = _sorted_repeats(parts[low:high], length)
             out = []
             for i, found in zip(range(low, high), again):
                 if not known[i] and found.any():  # known runs are settled as a whole
@@ -255,16 +290,26 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     texts = docs.select("text_key", "text").where(F.octet_length("text") >= length)
     texts.mapInArrow(lambda b: _find_runs(b, length), RUNS).write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
-    (runs.where("anchor IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match_runs, RUNS)
+    # Equal spans have equal anchors, and a task sends one of them: no span has many rows.
+    (runs.where("anchor IS NOT NULL").repartition("span").sortWithinPartitions("span").mapInArrow(_match_runs, RUNS)
      .write.parquet(f"{path}/matched"))
     matched = spark.read.parquet(f"{path}/matched")
+    kinds = matched.where("anchor IS NOT NULL").drop("span")
+    mixed = (kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("known").alias("settled"),
+                                         F.sum(F.col("last") - F.col("first") + length).alias("size"))
+             .where("kinds > 1 AND NOT settled").select("anchor", (F.col("size") > LONGEST).alias("common")))
     # Texts with runs still open, each once, meet their runs.
-    opened = (matched.where("anchor IS NOT NULL").groupBy("text_key")
-              .agg(F.collect_list(F.struct("anchor", "first", "last", "known")).alias("runs")))
-    parts = (texts.join(opened, "text_key").dropDuplicates(["text_key"])
-             .mapInArrow(lambda b: _cut_runs(b, length), "anchor bigint, text_key bigint, first int, known boolean, part binary"))
-    (parts.repartition("anchor").sortWithinPartitions("anchor")
+    opened = (kinds.join(mixed, "anchor").groupBy("text_key")
+              .agg(F.collect_list(F.struct("anchor", "first", "last", "known", "common")).alias("runs")))
+    (texts.join(opened, "text_key").dropDuplicates(["text_key"])
+     .mapInArrow(lambda b: _cut_runs(b, length), "anchor bigint, text_key bigint, first int, known boolean, common boolean, part binary")
+     .write.parquet(f"{path}/parts"))
+    parts = spark.read.parquet(f"{path}/parts")
+    (parts.where("NOT common").repartition("anchor").sortWithinPartitions("anchor")
      .mapInArrow(lambda b: _match_windows(b, length), "text_key bigint, first int, last int").write.parquet(f"{path}/windows"))
+    common = parts.where("common")
+    if not common.isEmpty():
+        _common_repeats(common, f"{path}/again", length).write.mode("append").parquet(f"{path}/windows")
     columns = ["text_key", "first", "last"]
     settled = (runs.where("anchor IS NULL").select(columns).union(matched.where("anchor IS NULL").select(columns))
                .union(spark.read.parquet(f"{path}/windows")))

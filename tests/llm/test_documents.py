@@ -50,8 +50,8 @@ def test_quality_counts(spark, odd):
     assert not quality.ngram_ratios(odd.limit(0), quality.trusted_ids(labels.limit(0))).any()
 
 
-def test_repeats_like_brute_force(odd):
-    texts = [(r["doc_id"], (r["text"] or "").encode()) for r in odd.collect()]
+def without_repeats(texts):
+    """What is left of (id, bytes), by comparing all windows of 400 bytes."""
     count = Counter(w for _, t in texts for w in windows(t, 400))
     want = Counter()
     for doc, text in texts:
@@ -61,13 +61,39 @@ def test_repeats_like_brute_force(odd):
                 gone[i:i + 400] = True
         kept = bytes(np.frombuffer(text, np.uint8)[~gone[:-1]])
         want[doc, len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()] += 1
+    return want
+
+
+def test_repeats_like_brute_force(odd):
+    want = without_repeats([(r["doc_id"], (r["text"] or "").encode()) for r in odd.collect()])
     assert Counter(map(tuple, repeats.remove_repeats(odd.select("doc_id", "text")).collect())) == want
     assert repeats.remove_repeats(odd.select("doc_id", "text").limit(0)).count() == 0
 
 
-def test_common_anchors_are_matched_without_sorting(monkeypatch):
+def test_no_task_gathers_a_common_passage(spark, monkeypatch):
+    def small_only(batches, length, match=repeats._match_windows):
+        for table in repeats._whole_runs(batches, "anchor"):
+            sizes = Counter()
+            for anchor, part in zip(table.column("anchor").to_pylist(), table.column("part").to_pylist()):
+                sizes[anchor] += len(part)
+            assert max(sizes.values(), default=0) <= 4000
+            yield from match(table.to_batches(), length)
+
+    monkeypatch.setattr(repeats, "LONGEST", 4000)
+    monkeypatch.setattr(repeats, "_match_windows", small_only)
+    own = lambda: " ".join(f"é{i}" for i in rng.integers(0, 10**6, 60))
+    texts = [f"{own()} {PASSAGE} {own()}" for _ in range(40)] + [f"{own()} {PASSAGE[50:520]} {own()}" for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = Counter(map(tuple, repeats.remove_repeats(docs).collect()))
+    assert found == without_repeats([(i, t.encode()) for i, t in enumerate(texts)])
+
+
+def test_common_anchors_are_matched_without_sorting(spark):
     parts = [bytes(rng.integers(97, 99, 60).tolist()) + b"c" * 30 for _ in range(20)]
-    assert [x.tolist() for x in repeats._sorted_repeats(parts, 12)] == [x.tolist() for x in repeats._hashed_repeats(parts, 12)]
+    rows = spark.createDataFrame([(i, 5, False, p) for i, p in enumerate(parts)], "text_key long, first int, known boolean, part binary")
+    found = {(r["text_key"], i - 5) for r in repeats._common_repeats(rows, new_work_dir(spark, "test-again"), 12).collect()
+             for i in range(r["first"], r["last"] + 1)}
+    assert [x.tolist() for x in repeats._sorted_repeats(parts, 12)] == [[(k, i) in found for i in range(79)] for k in range(20)]
 
 
 @pytest.mark.parametrize("letters", [1, 2, 5])
