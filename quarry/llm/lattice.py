@@ -118,8 +118,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Rows link with nothing if their label is null or their vector is null, of zero length or
     holds a null, NaN or infinity. Vectors of unlike lengths don't link. Equal vectors are
-    compared once and count as often as they occur. A cell with many vectors is cut into
-    blocks; those probing it meet every block.
+    compared once and count as often as they occur. The vectors in a cell are cut into blocks
+    and those probing it into parts, each by their own number; every part meets every block.
     """
     spark = vectors.sparkSession
     path = new_work_dir(spark, "vectors")
@@ -156,15 +156,15 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     key = ["label", "size", "table", "cell"]
     # Only cells where a vector meets another one; large ones in blocks.
     (placed.groupBy(*key).agg(F.count_if("inside").alias("within"), F.count_if(~F.col("inside")).alias("n"))
-     .where("within > 0 AND n > 1").withColumn("blocks", F.ceil(F.col("within") / BLOCK).cast("int")).drop("within", "n")
+     .where("within > 0 AND n > 1")
+     .select(*key, F.ceil(F.col("within") / BLOCK).cast("int").alias("blocks"), F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
      .write.parquet(f"{path}/full"))
     full = spark.read.parquet(f"{path}/full")
-    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    meeting = (placed.join(full, key).withColumn("block", F.explode(F.when(F.col("inside"), F.array(block)).otherwise(every)))
-               .withColumn("part", F.when(~F.col("inside"), block)))
-    # Those probing a cut cell are cut likewise, and its blocks are copied for each part.
-    meeting = (meeting.withColumn("part", F.explode(F.when(F.col("inside"), every).otherwise(F.array("part")))).drop("blocks")
+    inside, number = F.col("inside"), F.xxhash64("row")
+    own = lambda count: F.array(F.pmod(number, F.col(count)).cast("int"))
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    meeting = (placed.join(full, key).withColumn("block", F.explode(F.when(inside, own("blocks")).otherwise(every("blocks"))))
+               .withColumn("part", F.explode(F.when(inside, every("parts")).otherwise(own("parts")))).drop("blocks", "parts")
                .join(distinct.select("row", "vector", "copies"), "row"))
     (meeting.groupBy(*key, "block", "part").applyInArrow(lambda t: _compare(t, least_cosine, options), "row bigint, links bigint, other bigint")
      .write.parquet(f"{path}/links"))

@@ -30,3 +30,19 @@ def test_links_and_groups(spark, monkeypatch):
     assert [found[i]["n_links"] for i in range(len(vectors))] == (close.sum(axis=1) - 1).tolist()
     assert [found[i]["component_id"] for i in range(len(vectors))] == reach.argmax(axis=1).tolist()
     assert all((found[i]["n_links"], found[i]["component_id"]) == (0, i) for i in range(900, 905))
+
+
+def test_many_vectors_probing_a_small_cell(spark, monkeypatch):
+    """No task gets more than two blocks of vectors, though most of them only probe their neighbours' cells."""
+    def small_only(rows, *options, compare=lattice._compare):
+        assert len(rows) <= 2 * 60
+        return compare(rows, *options)
+
+    monkeypatch.setattr(lattice, "BLOCK", 30)
+    monkeypatch.setattr(lattice, "_compare", small_only)
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.normal(size=(1, 16)) + rng.normal(0, 0.02, (400, 16)), rng.normal(size=(200, 16))]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    found = lattice.near_duplicates(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                                          "vec_id long, embedding array<float>, label int")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()))
