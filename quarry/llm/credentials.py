@@ -5,7 +5,8 @@ name (``assign``), an access key id (``access``) and a long hexadecimal value (`
 Others are only random letters unless decoded, so base64 and hexadecimal candidates are
 decoded and reported when their content has the structure of a secret: a signed token with
 a proper header (``token``), or a private or public key whose nested lengths add up
-(``key``), bare or in a PEM block.
+(``key``), bare or in a PEM block. The block may have header lines, and line breaks escaped
+as in JSON or an environment file.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 _TOKEN = re.compile(rb"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
 _BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{40,}={0,2}")
 _ANY_HEX = re.compile(rb"[0-9A-Fa-f]{64,}")
-_PEM = re.compile(rb"-----BEGIN ([A-Z0-9 ]{1,40})-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_PEM = re.compile(rb"-----BEGIN ([A-Z0-9 ]{1,40})-----([^-]*(?:-(?!----)[^-]*)*)-----END \1-----")
+_ESCAPE = re.compile(rb"\\+([nrt/])")  # one more backslash for each time that the text was quoted
 
 
 def decode64(text: bytes) -> bytes:
@@ -59,8 +61,9 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def is_key_encoding(data: bytes) -> bool:
-    """Whether bytes hold a key: an ASN.1 sequence of an RSA, EC, PKCS #8 or public key whose
-    nested lengths fill it exactly, or a key in SSH's format of length-prefixed fields."""
+    """Whether bytes hold a key: an ASN.1 sequence of an RSA, DSA, EC, PKCS #8 (encrypted or
+    not) or public key whose nested lengths fill it exactly, or a key in SSH's format of
+    length-prefixed fields."""
     if data.startswith(b"openssh-key-v1\0") or data[4:8] == b"ssh-" or data[4:10] == b"ecdsa-":
         at, fields = (15, 0) if data[0] else (0, 0)
         while at + 4 <= len(data) and fields < 3:
@@ -78,11 +81,27 @@ def is_key_encoding(data: bytes) -> bool:
         if inner[0] == 0x30 and not _element(data, inner[1], inner[2]):
             return False
         at = inner[2]
+    if tags == [0x30, 4]:  # encrypted PKCS #8: the cipher has parameters, unlike the hash of a signature
+        _, at, end = _element(data, outer[1], outer[2])
+        name = _element(data, at, end)
+        settings = _element(data, name[2], end)
+        return name[0] == 6 and settings is not None and settings[0] == 0x30
     return (tags == [2] * 9 or tags == [2, 2]  # RSA private and public key
+            or tags == [2] * 6  # DSA private key
             or tags[:3] == [2, 0x30, 4] or tags == [0x30, 3]  # PKCS #8, any public key
             or tags[:2] == [2, 4] and len(tags) <= 4)  # EC private key
 
 
+def is_key_block(label: bytes, content: bytes) -> bool:
+    """Whether a PEM block holds a key. If its headers name a cipher, the rest has no structure:
+    then it is a private key if its label says so and it has a cipher's whole blocks."""
+    lines = _ESCAPE.sub(lambda m: b"/" if m[1] == b"/" else b"\n", content).splitlines()
+    data = decode64(b"".join(x for x in lines if b":" not in x))
+    if any(x.startswith(b"DEK-Info:") for x in lines):
+        return label.endswith(b"PRIVATE KEY") and len(data) >= 32 and len(data) % 8 == 0
+    return is_key_encoding(data)
+
+
 def is_signed_token(text: bytes) -> bool:
     """Whether ``header.claims.signature`` has a JSON header that names its algorithm."""
     try:
@@ -109,7 +128,7 @@ def secret_spans(text: bytes, words: Iterable[tuple[int, int]], named: bool = Tr
         keys += [m.span() for m in _ANY_HEX.finditer(text, start, end)
                  if is_key_encoding(bytes.fromhex(m.group()[:len(m.group()) // 2 * 2].decode()))]
         found += [(*span, 3) for span in tokens] + [(*span, 4) for span in keys]
-    blocks = [m.span() for m in _PEM.finditer(text) if is_key_encoding(decode64(m.group(2)))] if b"-----BEGIN" in text else []
+    blocks = [m.span() for m in _PEM.finditer(text) if is_key_block(*m.groups())] if b"-----BEGIN" in text else []
     found = [x for x in found if x[2] != 4 or not any(a <= x[0] and x[1] <= b for a, b in blocks)]
     found = sorted({*found, *((a, b, 4) for a, b in blocks)}, key=lambda x: (x[0], x[2], x[1]))
     if found:
