@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import census as plan
+from quarry.plans import income_model
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 
@@ -85,3 +87,17 @@ def rows_of_qualifying_occupations(spark: SparkSession, data_dir: str) -> DataFr
 def high_earner_share_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and the percentage earning more than 50K per education level."""
     return plan.high_earner_share_by_education(_census(spark, data_dir))
+
+
+def income_prediction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Everyone's chance of earning more than 50K, by a model trained on four fifths of them.
+
+    The model is saved at ``target/model`` (a new folder when omitted) and its test on the
+    held-out people at ``target/test``.
+    """
+    target = target or new_work_dir(spark, "income-prediction")
+    people = _census(spark, data_dir)
+    income_model.train_income_model(people, f"{target}/model")
+    scored = income_model.predict_income(people, f"{target}/model")
+    income_model.held_out_report(scored).write.mode("overwrite").parquet(f"{target}/test")
+    return scored

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import film_stock
+from quarry.plans import film_stock, rental_facts as facts, renter_behaviour as behaviour
 from quarry.plans import rental_activity as activity
 from quarry.plans import rental_integrity as integrity
 from quarry.plans import rentals as plan
@@ -122,3 +122,36 @@ def late_payments_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film, copies, rentals per copy and the percentage of days they were out."""
     return film_stock.film_utilisation(*_tables(spark, data_dir, "film", "inventory", "rental"))
+
+
+def film_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and store, how often and how long every copy was out at once, 2019 to 2024."""
+    return film_stock.film_stockouts(*_tables(spark, data_dir, "inventory", "rental"))
+
+
+def rental_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the fact table of rentals at ``target`` (a new one when omitted), set bad rentals
+    aside beside it, and return the fact table."""
+    target = target or new_work_dir(spark, "rental-facts")
+    facts.load_rental_facts(facts.checked_rentals(
+        *_tables(spark, data_dir, "rental", "payment", "inventory", "film", "category", "renter")), target)
+    return facts.read_rental_facts(spark, target)
+
+
+def renter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the renters who first rented in a month, how many rented in each month from then on."""
+    return behaviour.renter_retention(*_tables(spark, data_dir, "rental"))
+
+
+def category_reach(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store one summary of renters per category and month at ``target`` (a new table when
+    omitted), and estimate from these the renters of each category in every span of months."""
+    target = target or new_work_dir(spark, "monthly-renters")
+    behaviour.store_monthly_renters(
+        behaviour.monthly_renters(*_tables(spark, data_dir, "rental", "inventory", "film", "category")), target)
+    return behaviour.category_reach(spark, target)
+
+
+def unlinked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without a known rental, each matched to the renter's last rental before it."""
+    return behaviour.unlinked_payments(*_tables(spark, data_dir, "payment", "rental"))

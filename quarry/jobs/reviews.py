@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import schemas
+from quarry.plans import review_insights as insights
 from quarry.plans import reviews as plan
 from quarry.session import new_work_dir, use_utc
 from quarry.sources import files
@@ -60,3 +61,13 @@ def review_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC review day, developer replies and their mean and largest delay in hours."""
     return plan.review_reply_latency(_reviews(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more typical each word is of bad reviews than of good ones."""
+    return insights.complaint_words(_cleaned(spark, data_dir))
+
+
+def release_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score of each release and its change from the release before."""
+    return insights.release_scores(_reviews(spark, data_dir))

@@ -6,9 +6,8 @@ DataFrame. The plans aggregate as early as possible: the large fact tables
 they meet the next table, so a hot key (one customer holds a tenth of all rentals,
 popular copies many more) is combined map-side instead of landing in one task.
 
-Only ``category`` is broadcast explicitly: it is a fixed list of genres. All other
-joins are left to adaptive execution, which broadcasts a side only after measuring
-it and splits skewed partitions of sort-merge joins.
+Joins are left to adaptive execution, which broadcasts a side only after measuring it
+and splits skewed partitions of sort-merge joins.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the tables
 registered under their own names; the tests compare the two.
@@ -31,8 +30,8 @@ DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _genres(category: DataFrame, name_col: str = "name") -> DataFrame:
-    """The genre list, small and fixed in size, so broadcasting it is always safe."""
-    return F.broadcast(category.select("category_id", F.col("name").alias(name_col)))
+    """The id and name of each genre."""
+    return category.select("category_id", F.col("name").alias(name_col))
 
 
 # ---------------------------------------------------------------- films per category
@@ -177,8 +176,7 @@ def top_actors_in_category(category: DataFrame, film: DataFrame, film_actor: Dat
 
     Ties are kept; namesakes stay apart because actors are counted by id.
     """
-    genres = F.broadcast(category.where(F.col("name") == name)
-                         .select("category_id", F.col("name").alias("category_name")))
+    genres = _genres(category.where(F.col("name") == name), "category_name")
     films = film.select("film_id", "category_id").join(genres, "category_id")
     counts = (film_actor.select("actor_id", "film_id").join(films, "film_id")
               .groupBy("actor_id", "category_name")

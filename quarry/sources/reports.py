@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.sources.files import read_report, write_report
+from quarry.sources.files import write_report
 
 
 def export_named(spark: SparkSession, reports: Mapping[str, DataFrame], out: str,
@@ -15,7 +16,7 @@ def export_named(spark: SparkSession, reports: Mapping[str, DataFrame], out: str
                  parallel: int = 4) -> DataFrame:
     """Write each named report (all by default) to ``out/<name>`` as ``csv`` (with a
     header line), ``json`` or ``xml``, replacing earlier output; return
-    ``report, row_count`` with the data rows found in each written folder.
+    ``report, row_count``. Rows are counted as they are written.
 
     The reports are independent, so up to ``parallel`` of them run as concurrent
     Spark jobs sharing the cluster.
@@ -26,10 +27,9 @@ def export_named(spark: SparkSession, reports: Mapping[str, DataFrame], out: str
         raise ValueError(f"unknown report(s): {', '.join(unknown)}")
 
     def export(name: str) -> tuple[str, int]:
-        df = reports[name]
-        path = f"{out.rstrip('/')}/{name}"
-        write_report(df, path, fmt)
-        return name, read_report(spark, path, df.schema, fmt).count()
+        written = Observation()
+        write_report(reports[name].observe(written, F.count(F.lit(1)).alias("rows")), f"{out.rstrip('/')}/{name}", fmt)
+        return name, written.get["rows"]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(chosen)))) as pool:
         counts = list(pool.map(export, chosen))

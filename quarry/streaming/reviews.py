@@ -10,7 +10,9 @@
   count per day, checkpointed; late reviews update their own day because no
   watermark drops old days (the state grows with the number of days, not rows).
 
-All three use ``trigger(availableNow=True)``: process what has arrived, then stop,
+* ``keep_latest`` keeps each review once, in its newest delivered state.
+
+All of them use ``trigger(availableNow=True)``: process what has arrived, then stop,
 so a scheduler can run them as batch jobs. Pass ``once=False`` to keep running.
 """
 
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quarry import schemas
 from quarry.functions.dates import utc_day
@@ -28,6 +30,8 @@ from quarry.plans.reviews import clean_reviews, replace_table, typed_for_serving
 from quarry.session import use_utc
 from quarry.sources.files import CSV_NULL_TOKEN, csv_options
 
+LATEST_REVIEWS = StructType([*schemas.APP_REVIEWS.fields, StructField("part", IntegerType())])
+
 
 def review_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
                        ) -> DataFrame:
@@ -119,3 +123,71 @@ def daily_scores(spark: SparkSession, landing: str, result: str, checkpoint: str
     writer = (per_day.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _run(writer, once)
+
+
+def latest_deliveries(reviews: DataFrame) -> DataFrame:
+    """Each ``review_id`` once: its row with the most thumbs up, a missing number being the
+    least. Rows that tie are told apart by their other columns, so their order never matters."""
+    names = schemas.APP_REVIEWS.names
+    rest = [n for n in names if n not in ("review_id", "thumbs_up_count")]
+    newest = F.max(F.struct("thumbs_up_count", *rest)).alias("newest")
+    return (reviews.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(newest)
+            .select("review_id", "newest.*").select(*names))
+
+
+def merge_latest(fresh: DataFrame, table: str, merging: str, batch: int, parts: int = 64) -> None:
+    """Bring the table of latest reviews up to date with the rows of ``fresh``.
+
+    The table is divided into ``parts`` by a hash of ``review_id``, and only those that
+    ``fresh`` touches are written anew. They are first completed under ``merging`` and noted
+    there with the number of the ``batch``. If the job stops while parts are being replaced,
+    the repeated batch takes them from there, so no earlier review is lost.
+    """
+    spark = fresh.sparkSession
+    done = read_table_or_none(spark, f"{merging}/done", StructType().add("batch", "long"))
+    if done is None or done.where(F.col("batch") == batch).isEmpty():
+        part = F.pmod(F.xxhash64("review_id"), F.lit(parts)).cast("int").alias("part")
+        new = latest_deliveries(fresh).persist()
+        touched = [row["part"] for row in new.select(part).distinct().collect()]  # at most ``parts``
+        old = spark.read.schema(LATEST_REVIEWS).parquet(table).where(F.col("part").isin(touched)).drop("part")
+        (latest_deliveries(old.unionByName(new)).select("*", part).hint("rebalance", "part")
+         .write.mode("overwrite").partitionBy("part").parquet(f"{merging}/parts"))
+        new.unpersist()
+        spark.range(batch, batch + 1).toDF("batch").write.mode("overwrite").parquet(f"{merging}/done")
+    (spark.read.schema(LATEST_REVIEWS).parquet(f"{merging}/parts").hint("rebalance", "part")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table))
+
+
+def keep_latest(spark: SparkSession, landing: str, table: str, checkpoint: str, once: bool = True,
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each review once in the Parquet table ``table``, in its newest delivered state, as
+    files arrive in ``landing``. Read it with ``read_latest``.
+
+    A file or batch that comes a second time changes nothing. What a batch needs to finish after
+    a restart lies in the checkpoint folder. A table must keep the number of parts it began with.
+    """
+    spark.createDataFrame([], LATEST_REVIEWS).write.mode("ignore").partitionBy("part").parquet(table)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_latest(batch, table, f"{checkpoint}/merging", number)
+
+    writer = (review_file_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(merge)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, once)
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``keep_latest`` maintains."""
+    return spark.read.schema(LATEST_REVIEWS).parquet(table).drop("part")
+
+
+LATEST_REVIEWS_SQL = """
+SELECT * EXCLUDE (place) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY review_id
+        ORDER BY thumbs_up_count DESC NULLS LAST, user_name DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST,
+                 review_created_version DESC NULLS LAST, "at" DESC NULLS LAST, reply_content DESC NULLS LAST,
+                 replied_at DESC NULLS LAST) AS place
+    FROM app_reviews)
+WHERE place = 1
+"""

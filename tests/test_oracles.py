@@ -14,8 +14,11 @@ from quarry.plans import embeddings as embeddings_sql
 from quarry.plans import films as films_sql
 from quarry.plans import payments as payments_sql
 from quarry.plans import rental_activity as activity_sql
+from quarry.plans import rental_facts as facts_sql
 from quarry.plans import rental_integrity as integrity_sql
 from quarry.plans import rentals as rentals_sql
+from quarry.plans import renter_behaviour as behaviour_sql
+from quarry.plans import review_insights as insights_sql
 from quarry.plans import reviews as reviews_sql
 from quarry.plans import film_stock as film_stock_sql
 from quarry.plans import rooms as rooms_sql
@@ -78,6 +81,12 @@ CASES = [
     (embeddings.pairwise_distances, embeddings_sql.PAIRWISE_DISTANCES_SQL),
     (embeddings.label_centre_distances, embeddings_sql.LABEL_CENTRE_DISTANCES_SQL),
     (rentals.film_utilisation, film_stock_sql.FILM_UTILISATION_SQL),
+    (rentals.rental_facts, facts_sql.RENTAL_FACTS_SQL),
+    (rentals.film_stockouts, film_stock_sql.FILM_STOCKOUTS_SQL),
+    (rentals.renter_retention, behaviour_sql.RENTER_RETENTION_SQL),
+    (rentals.unlinked_payments, behaviour_sql.UNLINKED_PAYMENTS_SQL),
+    (reviews.complaint_words, insights_sql.COMPLAINT_WORDS_SQL),
+    (reviews.release_scores, insights_sql.RELEASE_SCORES_SQL),
     (films.sorted_lengths, films_sql.SORTED_LENGTHS_SQL),
     (films.length_percentiles, films_sql.LENGTH_PERCENTILES_SQL),
     (films.first_percentile_above, films_sql.FIRST_PERCENTILE_ABOVE_SQL),
@@ -102,6 +111,13 @@ def test_query_matches_sql(spark, dataset, job, sql):
     assert_same_rows(job(spark, path), con, sql)
 
 
+def test_reach_is_close_to_exact_counts(spark, dataset):
+    path, con = dataset
+    exact = {row[:3]: row[3] for row in con.execute(behaviour_sql.CATEGORY_REACH_SQL).fetchall()}
+    found = {tuple(row)[:3]: row["renters"] for row in rentals.category_reach(spark, path).collect()}
+    assert found.keys() == exact.keys() and all(abs(n - exact[k]) <= 0.05 * exact[k] for k, n in found.items())
+
+
 def test_reports_keep_their_order(spark, sf001):
     """Reports with an order come back sorted by their measure."""
     rows = rentals.films_per_category(spark, sf001).collect()

@@ -35,17 +35,17 @@ def _random_rows(seed=7, series=5, length=40):
 
 
 def test_stated_max_after_zero(spark):
-    values = [6, 2, 0, 3, 0, 0, 5, 7, 0]
+    values = [0, 4, 9, 0, 0, 8, 1, 0]
     df = _series(spark, [(1, i, v) for i, v in enumerate(values)])
     got = S.max_after_marker(df, "series_id", "pos", "value", 0, partitions=2).collect()
-    assert [(r["series_id"], r["value"]) for r in got] == [(1, 5)]
+    assert [(r["series_id"], r["value"]) for r in got] == [(1, 8)]
 
 
 def test_stated_run_lengths(spark):
-    values = [2, 2, 2, 3, 3, 3, 5]
+    values = [7, 7, 1, 4, 4, 4, 4]
     df = _series(spark, [(1, i, v) for i, v in enumerate(values)])
     got = S.run_lengths(df, "series_id", "pos", "value", partitions=2).orderBy("run").collect()
-    assert [(r["value"], r["length"]) for r in got] == [(2, 3), (3, 3), (5, 1)]
+    assert [(r["value"], r["length"]) for r in got] == [(7, 2), (1, 1), (4, 4)]
     assert [r["run"] for r in got] == [1, 2, 3]
 
 

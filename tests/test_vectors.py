@@ -16,8 +16,8 @@ def _matrix(spark, mid, rows):
 
 
 def test_stated_nonzero_diagonal_product(spark):
-    m = _matrix(spark, 1, [[1, 0, 1], [2, 0, 2], [3, 0, 3], [4, 4, 4]])
-    assert V.nonzero_diagonal_product(m).collect()[0]["product"] == 3
+    m = _matrix(spark, 1, [[5, 1, 0], [8, 0, 9], [2, 2, 7], [6, 1, 3]])
+    assert V.nonzero_diagonal_product(m).collect()[0]["product"] == 35
 
 
 def test_all_zero_and_tall_matrices(spark):
@@ -60,9 +60,9 @@ def test_non_constant_rows(spark):
 
 
 def test_multiset_equal_stated_and_edges(spark):
-    left = spark.createDataFrame([(1, v) for v in [1, 2, 2, 4]] + [(2, 1), (2, 1), (3, None)],
+    left = spark.createDataFrame([(1, v) for v in [7, 3, 7, 9]] + [(2, 1), (2, 1), (3, None)],
                                  "k bigint, v bigint")
-    right = spark.createDataFrame([(1, v) for v in [4, 2, 1, 2]] + [(2, 1), (2, 2), (4, 9)],
+    right = spark.createDataFrame([(1, v) for v in [9, 7, 3, 7]] + [(2, 1), (2, 2), (4, 9)],
                                   "k bigint, v bigint")
     got = {r["k"]: r["is_equal"] for r in multiset_equal(left, right, ["k"], "v").collect()}
     assert got == {1: True, 2: False, 3: True, 4: False}
