@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import credentials, language_id, language_model, lattice, mixing, packing, quality, repeats, simhash, warc
+from quarry.llm import bpe, credentials, language_id, language_model, lattice, mixing, packing, quality, repeats, simhash, warc
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -91,3 +91,12 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur again anywhere."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as digests."""
+    docs, tokenizer = read_table(spark, data_dir, "documents").select("doc_id", "text"), packing.default_tokenizer()
+    encoded = bpe.encode(docs, tokenizer, bpe.compile_lexicon(docs, tokenizer)).drop("text")
+    return bpe.decode(encoded, tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

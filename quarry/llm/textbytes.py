@@ -32,11 +32,11 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches between rows into parts of about ``limit`` text bytes (a longer text is
     a part of its own): the rows, their texts' bytes, and where each text starts, with the
-    end of the last one appended. A null text is empty."""
+    end of the last one appended. A null text is empty. ``column`` may also hold bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
+        texts = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
