@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, credentials, language_id, language_model, lattice, mixing, packing, quality, repeats, simhash, warc
+from quarry.llm import bpe, credentials, filter_audit, language_id, language_model, lattice, mixing, packing, quality, repeats, simhash, warc
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -100,3 +100,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.decode(encoded, tokenizer).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at each step of every order, per source."""
+    return filter_audit.audit_orders(filter_audit.count_failures(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
