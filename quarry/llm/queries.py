@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, credentials, filter_audit, language_id, language_model, lattice, mixing, packing, quality, repeats, simhash, warc
+from quarry.llm import bpe, credentials, filter_audit, language_id, language_model, lattice, mixing, packing, quality, repeats, resampling, simhash, warc
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -106,3 +106,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five filters removes at each step of every order, per source."""
     return filter_audit.audit_orders(filter_audit.count_failures(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
