@@ -27,13 +27,13 @@ from quarry.llm.lexicon import compile_words, places
 from quarry.llm.textbytes import LOWER, chunks
 from quarry.session import new_work_dir
 
-LEXICON_WORDS = 16_000
+LEXICON_WORDS = 32_000
 #: Longer units are rare. The tokenizer itself merges them, as a row of the pair table is as
 #: wide as its longest unit.
 LONGEST = 24
 REMEMBERED = 200_000
 MERGED_AT_ONCE = 8_000
-ENCODED_BYTES, COUNTED_BYTES = 1 << 20, 1 << 24
+ENCODED_BYTES, COUNTED_BYTES = 1 << 20, 1 << 22
 
 SPACE, LETTER, DIGIT, MARK, APOSTROPHE, OTHER = range(6)
 KINDS = np.full(256, OTHER, np.uint8)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from quarry.llm.textbytes import LOWER, SPACE, chunks, word_spans
+from quarry.llm.textbytes import LOWER, SPACE, chunks, earlier, word_spans
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
@@ -41,12 +41,13 @@ _STARTS = np.array(list(SCRIPT_STARTS))
 _SCRIPT_OF = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
 
 
-def triples(data: np.ndarray) -> np.ndarray:
+def triples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The bucket of the three bytes that end at each byte, A-Z as lower case and white
-    space as a blank, so that words' first and last letters count as such."""
+    space as a blank, so that words' first and last letters count as such. Blanks precede
+    each text."""
     plain = np.where(SPACE[data], np.uint8(32), LOWER[data]).astype(np.uint32)
-    before = np.concatenate([np.full(2, 32, np.uint32), plain])
-    code = before[:-2] * np.uint32(0x9E3779B1) ^ before[1:-1] * np.uint32(0x85EBCA6B) ^ plain * np.uint32(0xC2B2AE35)
+    code = (earlier(plain, offsets, 2, 32) * np.uint32(0x9E3779B1) ^ earlier(plain, offsets, 1, 32) * np.uint32(0x85EBCA6B)
+            ^ plain * np.uint32(0xC2B2AE35))
     return (code ^ code >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(16)
 
 
@@ -81,7 +82,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in chunks(batches, "text"):
         langs, number = np.unique(np.array(rows.column("lang").to_pylist(), object), return_inverse=True)
         starts, _, first = word_spans(data, offsets)
-        letters = np.repeat(number, np.diff(offsets)) * BUCKETS + triples(data)
+        letters = np.repeat(number, np.diff(offsets)) * BUCKETS + triples(data, offsets)
         words = np.repeat(number, np.diff(first)) * len(SCRIPTS) + word_scripts(data, starts)
         table = np.hstack([np.bincount(letters, minlength=len(langs) * BUCKETS).reshape(-1, BUCKETS),
                            np.bincount(words, minlength=len(langs) * len(SCRIPTS)).reshape(-1, len(SCRIPTS))])
@@ -164,7 +165,7 @@ def _label(batches: Iterable[pa.RecordBatch], model: LanguageModel, column: str,
         keep = np.flatnonzero(size > 0)
         if len(keep) and model.languages:
             at = np.cumsum(np.concatenate([[0], size > 0]))[first]
-            values = np.add.reduceat(model.weights[triples(data)], starts, axis=0)
+            values = np.add.reduceat(model.weights[triples(data, offsets)], starts, axis=0)
             values += model.allowed[word_scripts(data, starts)]
             path = best_path(values[keep], at, penalty)
             text = np.repeat(np.arange(n), np.diff(at))

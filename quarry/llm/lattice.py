@@ -9,7 +9,6 @@ double precision.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import combinations, product
 
 import numpy as np
@@ -46,7 +45,6 @@ def nearest_points(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], whole, half)
 
 
-@lru_cache(maxsize=64)
 def _projection(size: int, table: int) -> np.ndarray:
     """Random orthogonal directions, as many as the lattice has dimensions."""
     random = np.random.default_rng(table).normal(size=(size, 8))

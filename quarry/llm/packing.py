@@ -11,84 +11,20 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from quarry.llm import bpe
+from quarry.llm.textbytes import chunks
 from quarry.session import new_work_dir
 
 SEQUENCE = 2048
 PIECES_PER_TASK = 50_000
-CACHED_WORDS = 250_000
-#: What may follow the letters of a word; the vocabulary has no unit that joins both.
-PUNCTUATION = b".,!?;:#*$%&|<>()[]{}\"+=/~^@"
-
-
-class WordTokenizer:
-    """Token ids of whole texts as little-endian 32-bit numbers.
-
-    The vocabulary ignores case and white space and never joins letters with other
-    characters, so each word is tokenised once, apart from the punctuation that ends it,
-    and remembered. After ``CACHED_WORDS`` words a new memory is begun, which takes over from
-    the last one the words that occur again.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Words of letters only are one unit each to the tokenizer, so many
-        of them go through it as one text."""
-        if words and all(map(str.isalpha, words)):
-            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-            ids, units = np.array(found.ids, "<u4"), np.array(found.word_ids)
-            starts = np.flatnonzero(np.diff(units, prepend=-1))
-            if len(starts) == len(words):
-                edges = [*(4 * starts).tolist(), 4 * len(ids)]
-                ids = ids.tobytes()
-                return [ids[a:b] for a, b in zip(edges, edges[1:])]
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, new: list[bytes]) -> None:
-        split = []
-        for word in new:
-            stem = word.rstrip(PUNCTUATION)
-            text = stem.decode()
-            split.append((text, word[len(stem):].decode()) if text[-1:].isalpha() else (word.decode(), ""))
-        parts = list({part for pair in split for part in pair})
-        letters, others = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
-        ids = dict(zip(others, self._ids(others)))
-        for first in range(0, len(letters), 200):
-            ids |= zip(letters[first:first + 200], self._ids(letters[first:first + 200]))
-        self.known |= {word: ids[stem] + ids[tail] for word, (stem, tail) in zip(new, split)}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        parts = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        new = set().union(*parts) - self.known.keys()
-        again = new & self.older.keys()
-        self.known |= {word: self.older[word] for word in again}
-        if new := list(new - again):
-            self._learn(new)
-        find = self.known.__getitem__
-        return [b"".join(map(find, words)) for words in parts]
-
-
-@lru_cache(maxsize=1)
-def _shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
-    return WordTokenizer(path)
+TOKENIZED_BYTES = 1 << 20
 
 
 def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE,
@@ -99,21 +35,23 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     ``tokenizer`` is the path of a tokenizer file on every executor. A text ends with
     ``end_id``; a null text is empty. Texts of over ``length`` tokens are cut there.
     """
+    frequent = bpe.compile_lexicon(docs, tokenizer, text_col)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _shared_tokenizer(tokenizer)
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for first in range(0, batch.num_rows, 250):
-                rows = batch.slice(first, 250)
-                texts = pc.fill_null(rows.column("text"), "").to_pylist()
-                out = [(doc, piece, at // 4, ids[at:at + 4 * length])
-                       for doc, ids in enumerate(x + end for x in encode(texts))
-                       for piece, at in enumerate(range(0, len(ids), 4 * length))]
-                doc, piece, start, ids = zip(*out)
-                columns = {"id": rows.column("id").take(pa.array(doc)), "piece": pa.array(piece, pa.int32()),
-                           "start": pa.array(start, pa.int64()), "length": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                           "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64())}
-                yield pa.record_batch(columns | ({"ids": pa.array(ids, pa.binary())} if with_ids else {}))
+        encode = bpe.Encoder.shared(tokenizer, frequent)
+        for rows, data, offsets in chunks(batches, limit=TOKENIZED_BYTES):
+            ids, first = encode(data, offsets)
+            ids = np.insert(ids, first[1:], end_id)
+            sizes = np.diff(first) + 1
+            pieces = -(-sizes // length)
+            doc, piece = np.repeat(np.arange(len(sizes)), pieces), bpe.stretches(np.zeros_like(pieces), pieces)
+            start = piece * length
+            size = np.minimum(sizes[doc] - start, length)
+            at = (first[:-1] + np.arange(len(sizes)))[doc] + start
+            own = [ids[a:a + n].tobytes() for a, n in zip(at.tolist(), size.tolist())]
+            columns = {"id": rows.column("id").take(pa.array(doc)), "piece": pa.array(piece, pa.int32()), "start": start,
+                       "length": size, "ids_crc32": pa.array([zlib.crc32(x) for x in own], pa.int64())}
+            yield pa.record_batch(columns | ({"ids": pa.array(own, pa.binary())} if with_ids else {}))
 
     id_type = docs.schema[id_col].dataType.simpleString()
     columns = f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
@@ -170,6 +108,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, pieces_per_task: int = PIECE
     Pieces are dealt to tasks by hash, so each task packs a fair mix of lengths; it leaves at
     most a few sequences partly empty among thousands.
     """
+    if taken := {"sequence_id", "offset", "__task"} & set(pieces.columns):
+        raise ValueError(f"pieces has the columns {taken}; drop or rename them")
     spark = pieces.sparkSession
     path = new_work_dir(spark, "pieces")
     pieces.write.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from quarry.llm.textbytes import SPACE, chunks, line_hashes, line_spans, mix, per_text, word_hashes, word_spans
+from quarry.llm.textbytes import SPACE, chunks, earlier, line_hashes, line_spans, mix, per_text, word_hashes, word_spans
 
 BUCKETS = 1 << 16
 LEAST_RATIO = -0.1
@@ -27,10 +27,11 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def ngrams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the three bytes ending at each byte; upper and lower case differ."""
-    code = np.concatenate([np.zeros(2, np.uint32), data.astype(np.uint32)])
-    code = code[:-2] * np.uint32(0x9E3779B1) ^ code[1:-1] * np.uint32(0x85EBCA6B) ^ code[2:] * np.uint32(0xC2B2AE35)
+def ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bucket of the three bytes ending at each byte of a text; upper and lower case differ."""
+    data = data.astype(np.uint32)
+    code = (earlier(data, offsets, 2) * np.uint32(0x9E3779B1) ^ earlier(data, offsets, 1) * np.uint32(0x85EBCA6B)
+            ^ data * np.uint32(0xC2B2AE35))
     return (code ^ code >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(16)
 
 
@@ -70,7 +71,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for rows, data, offsets in chunks(batches):
-        buckets = ngrams(data)
+        buckets = ngrams(data, offsets)
         raw += np.bincount(buckets, minlength=BUCKETS)
         chosen = np.repeat(rows.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
         trusted += np.bincount(buckets[chosen], minlength=BUCKETS)
@@ -116,7 +117,7 @@ def measure(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", ratio:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches, text_col):
-            score = per_text(ratios[ngrams(data)], offsets) / np.maximum(np.diff(offsets), 1)
+            score = per_text(ratios[ngrams(data, offsets)], offsets) / np.maximum(np.diff(offsets), 1)
             found = [pa.array(x.astype(np.int64)) for x in measures(data, offsets)]
             yield pa.RecordBatch.from_arrays([*rows.columns, *found, pa.array(score)], [*rows.schema.names, *names])
 

@@ -76,6 +76,16 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def earlier(data: np.ndarray, offsets: np.ndarray, distance: int, blank: int = 0) -> np.ndarray:
+    """For each byte the one ``distance`` before it in the same text, or ``blank``."""
+    found = np.full(len(data), blank, data.dtype)
+    found[distance:] = data[:max(len(data) - distance, 0)]
+    for i in range(distance):
+        at = offsets[:-1] + i
+        found[at[at < offsets[1:]]] = blank
+    return found
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64 bits."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -110,7 +110,6 @@ def test_tokens_and_sequences(spark, odd):
 
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     packed = packing.pack(packing.tokenize(odd, path, with_ids=True), pieces_per_task=20).collect()
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(ODD)}
     for doc, want in ids.items():
@@ -199,3 +198,17 @@ def test_pipeline(spark, odd):
         stage(spark, docs, "").write.parquet(path)
         docs = spark.read.parquet(path)
         assert docs.count() > 0 and (name == "packing" or docs.columns == columns)
+
+
+def test_each_text_is_judged_on_its_own(spark):
+    """The same verdicts and languages whichever texts share a task, short ones too."""
+    rows = [(i, made_up(lang, n), lang) for i, (lang, n) in enumerate((lang, n) for lang in SYLLABLES for n in (1, 2, 21, 22, 25, 40) for _ in range(12))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id % 5 = 0").select("doc_id")
+    found = []
+    for parts in (1, 40):
+        dealt = docs.repartition(parts, "text")
+        measured = quality.measure(dealt, quality.ngram_ratios(dealt, trusted)).select("doc_id", F.round("trust_ratio", 9)).collect()
+        langs = language_id.identify(dealt.drop("lang"), language_id.train(dealt)).select("doc_id", "lang_pred", "lang_score").collect()
+        found.append((sorted(map(tuple, measured)), sorted(map(tuple, langs))))
+    assert found[0] == found[1]
