@@ -22,14 +22,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in a language; those without text or letters go."""
+    """Documents written in a language; those without text or letters go.
+
+    Languages are learned from the labels in ``lang``. Documents stay if no label is there.
+    """
     model = language_id.train(docs)
     names = ("__lang", "__score", "__spans")
-    return language_id.identify(docs, model, names=names).where("__lang != 'und'").drop(*names)
+    written = (F.col("__lang") != "und") | F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return language_id.identify(docs, model, names=names).where(written).drop(*names)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
+    """One document of each group of near-duplicates: the one with the smallest id. A null text
+    counts as empty."""
     keyed = _keyed(docs)
     found = simhash.near_duplicates(keyed.select("__row", "text"), "__row", shingle=3, distance=2)
     kept = found.where("__row = component_id").select("__row").distinct()
@@ -37,14 +42,19 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts masked."""
+    """All documents, with the secrets in their texts masked; a null text stays null.
+
+    A column ``n_chars`` follows the new length of masked texts.
+    """
     masked = credentials.find_secrets(docs, out="__secrets", masked=True)
-    return masked.withColumn("n_chars", F.when(F.size("__secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                             .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.size("__secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return masked.select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
+    """Documents as often as the mix takes them; those without words aren't taken."""
     keyed = _keyed(docs)
     taken = mixing.mix_sources(keyed, "__row").groupBy("__row").agg(F.sum("copies").cast("int").alias("__copies")).where("__copies > 0")
     return (keyed.join(taken, "__row").dropDuplicates(["__row"])
@@ -52,7 +62,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The place of every piece of every document in the training sequences. A null text is one
+    end token."""
     return packing.pack(packing.tokenize(docs, packing.default_tokenizer()))
 
 
