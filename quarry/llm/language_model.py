@@ -9,7 +9,8 @@ share of the training tokens decides, with one count kept for unseen words.
 What is learned comes from the whole training corpus: Spark counts all words, and then all
 pairs of context and next symbol. Training itself is noise-contrastive estimation on those
 pair counts: a pair must be told from one whose next word is drawn from the overall
-frequencies. Its work depends on the number of vectors, not on the size of the corpus.
+frequencies. Its work depends on the number of vectors. A larger corpus has more words with
+vectors of their own and more contexts; see ``model_size``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,9 @@ from quarry.llm.textbytes import LOWER, chunks, per_text, word_hashes, word_span
 from quarry.session import new_work_dir
 
 LISTED_WORDS = 200_000  # most frequent words, whose counts every task knows
-OWN_VECTORS = 3072
 CLASSES = 1024
-CONTEXTS = 512
 COUNTED_AT_ONCE = 4_000_000
+FITTED_AT_ONCE = 1 << 21
 
 _END = np.uint64(0)  # stands for the token that ends each text; no word hashes to it in practice
 
@@ -49,6 +50,16 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (np.insert(hashes, first[1:], _END), np.insert(classes, first[1:], 0), first + np.arange(n + 1))
 
 
+def model_size(tokens: int) -> tuple[int, int]:
+    """Words with own vectors and contexts for a corpus of that many tokens.
+
+    Both grow with the fourth root of its size, so their product, which training holds in
+    memory on the driver, grows with the square root.
+    """
+    growth = max(1.0, (tokens / (1 << 22)) ** 0.25)
+    return int(3072 * growth), int(512 * growth)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> pa.RecordBatch:
         words, at, n = np.unique(np.concatenate([x[0] for x in held]), return_index=True, return_counts=True)
@@ -74,7 +85,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 @dataclass
 class Model:
     """Lists of frequent words (sorted by hash) with their counts, symbols (own vector, or
-    OWN_VECTORS + class) and contexts, and the vectors of symbols and contexts."""
+    ``own_vectors`` + class) and contexts, and the vectors of symbols and contexts."""
     words: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
@@ -83,6 +94,8 @@ class Model:
     class_room: np.ndarray  # per class: tokens + distinct words + 1, of words without own vectors
     tokens: int
     vocabulary: int
+    own_vectors: int
+    size: int  # contexts
     bias: np.ndarray | None = None
     context_vectors: np.ndarray | None = None
     next_vectors: np.ndarray | None = None
@@ -91,14 +104,23 @@ class Model:
         """Count (-1: not listed), symbol and context of each token."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         listed = self.words[at] == hashes
-        return (np.where(listed, self.counts[at], -1), np.where(listed, self.symbols[at], OWN_VECTORS + classes),
+        return (np.where(listed, self.counts[at], -1), np.where(listed, self.symbols[at], self.own_vectors + classes),
                 np.where(listed, self.contexts[at], self.class_contexts[classes]))
 
     def log_probabilities(self) -> np.ndarray:
         """Context x symbol: normalised natural log-probabilities."""
-        scores = self.context_vectors @ self.next_vectors.T + self.bias
-        top = scores.max(axis=1, keepdims=True)
-        return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+        scores = self.context_vectors @ self.next_vectors.T
+        for some in _blocks(*scores.shape):
+            scores[some] += self.bias
+            scores[some] -= scores[some].max(axis=1, keepdims=True)
+            scores[some] -= np.log(np.exp(scores[some]).sum(axis=1, keepdims=True))
+        return scores
+
+
+def _blocks(contexts: int, symbols: int) -> list[slice]:
+    """Contexts a few at a time, so that a step's matrices stay small."""
+    rows = max(FITTED_AT_ONCE // symbols, 1)
+    return [slice(i, i + rows) for i in range(0, contexts, rows)]
 
 
 def _before(contexts: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -109,15 +131,15 @@ def _before(contexts: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    symbols = OWN_VECTORS + CLASSES
-    found = np.zeros(CONTEXTS * symbols, np.int64)
+    symbols = model.own_vectors + CLASSES
+    found = np.zeros(model.size * symbols, np.int32)
     for _, data, offsets in chunks(batches):
         hashes, classes, first = tokens(data, offsets)
         _, symbol, context = model.look_up(hashes, classes)
         pairs, n = np.unique(_before(context, first) * symbols + symbol, return_counts=True)
-        found[pairs] += n
+        found[pairs] += n.astype(np.int32)
     pairs = np.flatnonzero(found)
-    yield pa.record_batch({"pair": pairs, "n": found[pairs]})
+    yield pa.record_batch({"pair": pairs, "n": found[pairs].astype(np.int64)})
 
 
 def fit(pairs: np.ndarray, noise: float = 20, size: int = 24, steps: int = 250, rate: float = 0.05,
@@ -134,17 +156,22 @@ def fit(pairs: np.ndarray, noise: float = 20, size: int = 24, steps: int = 250,
     overall = (pairs.sum(axis=0) + 0.1) / (pairs.sum() + 0.1 * pairs.shape[1])
     weight = pairs.sum(axis=1, keepdims=True)
     total = max(weight.sum(), 1)
-    drawn = (noise * weight * overall / total).astype(np.float32)
-    seen, log_noise = (pairs / total).astype(np.float32), np.log(noise * overall).astype(np.float32)
+    share, log_noise = (noise * weight / total).astype(np.float32), np.log(noise * overall).astype(np.float32)
+    overall = overall.astype(np.float32)
     # Contexts and symbols differ in frequency by orders of magnitude: Adam evens out their steps.
     params = [rng.normal(0, 0.1, (pairs.shape[0], size)).astype(np.float32),
               rng.normal(0, 0.1, (pairs.shape[1], size)).astype(np.float32), np.log(overall).astype(np.float32)]
     mean, spread = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1):
-        real = 1 / (1 + np.exp(log_noise - np.clip(params[0] @ params[1].T + params[2], -40, 20)))
-        slope = seen * (1 - real) - drawn * real
         pull = decay / total
-        for i, g in enumerate((slope @ params[1] - pull * params[0], slope.T @ params[0] - pull * params[1], slope.sum(axis=0))):
+        slopes = [-pull * params[0], -pull * params[1], np.zeros_like(params[2])]
+        for some in _blocks(*pairs.shape):
+            real = 1 / (1 + np.exp(log_noise - np.clip(params[0][some] @ params[1].T + params[2], -40, 20)))
+            slope = pairs[some] / np.float32(total) * (1 - real) - share[some] * overall * real
+            slopes[0][some] += slope @ params[1]
+            slopes[1] += slope.T @ params[0][some]
+            slopes[2] += slope.sum(axis=0)
+        for i, g in enumerate(slopes):
             mean[i] += 0.1 * (g - mean[i])
             spread[i] += 0.01 * (g * g - spread[i])
             pace = rate * min(1, 2 * (1 - step / (steps + 1)))
@@ -152,13 +179,29 @@ def fit(pairs: np.ndarray, noise: float = 20, size: int = 24, steps: int = 250,
     return params[0], params[1], params[2]
 
 
+def frequent_words(counts: DataFrame, limit: int = LISTED_WORDS) -> pd.DataFrame:
+    """All words seen at least so often that no more than ``limit`` are, most frequent first.
+
+    How many words are seen how often comes first, so that tasks send the driver nothing else.
+    """
+    least, total = None, 0
+    for n, words in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        total += words
+        if total > limit:
+            break
+        least = n
+    return (counts.where(F.col("n") >= least if least is not None else F.lit(False)).select("word", "class", "n").toPandas()
+            .sort_values(["n", "word"], ascending=[False, True], ignore_index=True))
+
+
 def train(texts: DataFrame, counts: DataFrame) -> Model:
     """A model of all ``texts``; ``counts`` are their word counts (see ``count_words``),
-    stored where they can be read again. The driver gets the ``LISTED_WORDS`` most frequent
-    words, sums per class, and at most one count for each pair of context and symbol."""
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
+    stored where they can be read again. The driver gets the most frequent words, at most
+    ``LISTED_WORDS``, sums per class, and one count for each pair of context and symbol."""
+    listed = frequent_words(counts)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    own = listed.iloc[:OWN_VECTORS]
+    own_vectors, size = model_size(int(total[0]))
+    own = listed.iloc[:own_vectors]
     room = np.ones(CLASSES)
     for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         room[r["class"]] += r["n"] + r["words"]
@@ -169,19 +212,19 @@ def train(texts: DataFrame, counts: DataFrame) -> Model:
     place = np.arange(n)
     hashes, classes = listed["word"].to_numpy(np.int64).view(np.uint64), listed["class"].to_numpy(np.int64)
     # Contexts: 0 the end of a text, then the most frequent words, then groups of classes.
-    alone = CONTEXTS // 2
-    class_contexts = alone + np.arange(CLASSES) % (CONTEXTS - alone)
+    alone = size // 2
+    class_contexts = alone + np.arange(CLASSES) % (size - alone)
     contexts = np.where(hashes == _END, 0, np.where(place < alone - 1, place + 1, class_contexts[classes]))
     order = np.argsort(hashes)
     model = Model(hashes[order], listed["n"].to_numpy(np.int64)[order],
-                  np.where(place < OWN_VECTORS, place, OWN_VECTORS + classes)[order], contexts[order], class_contexts,
-                  room, int(total[0]), int(total[1]))
+                  np.where(place < own_vectors, place, own_vectors + classes)[order], contexts[order], class_contexts,
+                  room, int(total[0]), int(total[1]), own_vectors, size)
     shared = texts.sparkSession.sparkContext.broadcast(vars(model))
     found = (texts.select("text").mapInArrow(lambda b: _count_pairs(b, Model(**shared.value)), "pair bigint, n bigint")
              .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    pairs = np.zeros(CONTEXTS * (OWN_VECTORS + CLASSES), np.float32)
+    pairs = np.zeros(size * (own_vectors + CLASSES), np.float32)
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    model.context_vectors, model.next_vectors, model.bias = fit(pairs.reshape(CONTEXTS, -1))
+    model.context_vectors, model.next_vectors, model.bias = fit(pairs.reshape(size, -1))
     return model
 
 
@@ -192,7 +235,7 @@ def _score(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
         hashes, classes, first = tokens(data, offsets)
         count, symbol, context = model.look_up(hashes, classes)
         score = table[_before(context, first), symbol].astype(np.float64)
-        within = symbol >= OWN_VECTORS
+        within = symbol >= model.own_vectors
         score[within] -= room[classes[within]]
         known = count > 0
         plain = np.where(known, np.log10(np.maximum(count, 0) + 1), 0)

@@ -188,6 +188,15 @@ def test_language_model(spark, odd):
     assert np.mean(gain) > 0 and all(map(math.isfinite, gain))
 
 
+def test_model_grows_and_little_reaches_the_driver(spark):
+    sizes = [language_model.model_size(n) for n in (0, 10**7, 10**9, 10**11)]
+    assert sizes == sorted(set(sizes))
+    counts = spark.range(0, 60_000, numPartitions=200).select(
+        F.col("id").alias("word"), F.lit(0).alias("class"), (60_000 / (F.col("id") + 1)).cast("long").alias("n"))
+    found = language_model.frequent_words(counts, 1_000)
+    assert 900 < len(found) <= 1_000 and found["word"].tolist() == list(range(len(found)))
+
+
 def test_pipeline(spark, odd):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = odd.withColumns({"source": F.lit("s"), "n_chars": F.length("text").cast("long")})
