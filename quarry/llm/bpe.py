@@ -115,18 +115,20 @@ def units(data: np.ndarray, offsets: np.ndarray, special: Sequence[bytes] = ())
 class PairMerger:
     """Merges the bytes of many short units at once, best pair first, as the vocabulary ranks them."""
 
+    NONE = np.int32(2**31 - 1)  # the rank of two symbols that don't merge
+
     def __init__(self, model: dict):
-        ids = model["vocab"]
-        self.end = model["end_of_word_suffix"]
-        self.inner, self.last = (np.array([ids[b + tail] for b in byte_symbols()], np.int32) for tail in ("", self.end))
+        ids, end = model["vocab"], model["end_of_word_suffix"]
+        inner, last = (np.array([ids[b + tail] for b in byte_symbols()], np.int64) for tail in ("", end))
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.size = np.int64(max(ids.values()) + 1)
+        self.missing = max(ids.values()) + 1
+        self.size = np.int64(self.missing + 1)
         keys = np.array([ids[a] for a, _ in pairs], np.int64) * self.size + np.array([ids[b] for _, b in pairs], np.int64)
-        # A hash table with open places: rank and merged id of each pair.
-        self.bits = max(int(len(keys)).bit_length() + 3, 4)
+        self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
+        # A hash table with open places holds the rank of each pair.
+        self.bits = max(len(keys).bit_length() + 2, 4)
         self.keys = np.full((1 << self.bits) + 64, -1, np.int64)
         self.ranks = np.full(len(self.keys), self.NONE, np.int32)
-        self.merged = np.array([ids[a + b] for a, b in pairs], np.int32)
         waiting, slots = np.arange(len(keys)), self._slots(keys)
         while len(waiting):
             free = self.keys[slots] == -1
@@ -134,20 +136,22 @@ class PairMerger:
             placed = self.keys[slots] == keys[waiting]
             self.ranks[slots[placed]] = waiting[placed]
             waiting, slots = waiting[~placed], slots[~placed] + 1
-
-    NONE = np.int32(2**31 - 1)
+        # Each byte's symbol within a unit (0 to 255) and at its end (256 to 511), and how two of them rank.
+        self.first = np.concatenate([inner, last])
+        self.first_ranks = self._rank(inner[:, None] * self.size + self.first).ravel()
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair, NONE if the vocabulary doesn't merge it or one is missing (-1)."""
-        keys = np.where((left < 0) | (right < 0), -2, left * self.size + right)
+    def _rank(self, keys: np.ndarray) -> np.ndarray:
+        """The rank of each pair, given as first symbol times ``size`` plus second."""
         shape, keys = keys.shape, keys.ravel()
         slots = self._slots(keys)
         held = self.keys[slots]
-        ranks = np.where(held == keys, self.ranks[slots], self.NONE)
-        again = np.flatnonzero((held != keys) & (held != -1) & (keys >= 0))
+        ranks = self.ranks[slots]
+        again = np.flatnonzero(held != keys)
+        ranks[again] = self.NONE
+        again = again[held[again] != -1]
         while len(again):
             slots[again] += 1
             held = self.keys[slots[again]]
@@ -158,40 +162,40 @@ class PairMerger:
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the units one after another, and how many each has. A unit is one word of
-        letters, one digit or one run of marks, in lower case."""
-        width = int(lengths.max(initial=1))
-        places_ = np.arange(width)
-        symbols = np.where(places_ < lengths[:, None], self.inner[data[np.minimum(starts[:, None] + places_, len(data) - 1)]], -1).astype(np.int32)
-        symbols[np.arange(len(starts)), lengths - 1] = self.last[data[starts + lengths - 1]]
-        done, counts = np.full((len(starts), width), -1, np.int32), np.zeros(len(starts), np.int64)
-        rows, ranks = np.arange(len(starts)), self._rank(symbols[:, :-1].astype(np.int64), symbols[:, 1:].astype(np.int64))
-        ranks = np.concatenate([ranks, np.full((len(starts), 1), self.NONE, np.int32)], axis=1)
-        while len(rows):
-            at = ranks.argmin(axis=1)
-            here = np.arange(len(rows))
-            best = ranks[here, at]
-            ready = best == self.NONE
-            done[rows[ready], :symbols.shape[1]] = symbols[ready]
-            if ready.any():
-                keep = ~ready
-                rows, symbols, ranks, at, best = rows[keep], symbols[keep], ranks[keep], at[keep], best[keep]
-                here = np.arange(len(rows))
+        letters, one digit or one run of marks, in lower case.
+
+        Symbols stay where their first byte was and know their neighbours. Every round merges
+        one pair of each unit that still has one. The last column stands for no neighbour.
+        """
+        n, width = len(starts), int(lengths.max(initial=0)) + 1
+        place, lengths = np.arange(width, dtype=np.int16), lengths.astype(np.int16)[:, None]
+        there = place < lengths
+        bytes_ = data[np.minimum(starts[:, None] + place, len(data) - 1)].astype(np.int32)
+        bytes_[np.arange(n), lengths[:, 0] - 1] += 256
+        symbols = np.where(there, self.first[bytes_], self.missing).ravel()
+        ranks = np.full((n, width), self.NONE, np.int32)
+        ranks[:, :-1] = np.where(there[:, 1:], self.first_ranks[np.minimum(bytes_[:, :-1], 255) * 512 + bytes_[:, 1:]], self.NONE)
+        after = np.where(place + 1 < lengths, place + 1, np.int16(width - 1)).ravel()
+        before = np.tile(np.roll(place, 1), n)
+        before[::width] = width - 1
+        flat, there, rows = ranks.ravel(), there.ravel(), np.arange(n)
+        while True:
+            open_ranks = ranks if len(rows) == n else ranks[rows]
+            at = open_ranks.argmin(axis=1)
+            best = open_ranks[np.arange(len(rows)), at]
+            going = best != self.NONE
+            rows, at, best = rows[going], at[going], best[going]
             if not len(rows):
-                break
-            symbols[here, at] = self.merged[best]
-            after = np.arange(symbols.shape[1] - 1)
-            source = after + (after > at[:, None])  # drops the second of the merged pair
-            symbols = np.take_along_axis(symbols, source, axis=1)
-            ranks = np.take_along_axis(ranks, source, axis=1)
-            ranks[:, -1] = self.NONE
-            width = symbols.shape[1]
-            here_id, none = symbols[here, at].astype(np.int64), np.full(len(rows), -1, np.int64)
-            after_id = np.where(at + 1 < width, symbols[here, np.minimum(at + 1, width - 1)], none)
-            before_id = np.where(at > 0, symbols[here, np.maximum(at - 1, 0)], none)
-            ranks[here, at] = self._rank(here_id, after_id)
-            changed = at > 0
-            ranks[here[changed], at[changed] - 1] = self._rank(before_id, here_id)[changed]
-        return done[done >= 0], (done >= 0).sum(axis=1)
+                return symbols[there], there.reshape(n, width).sum(axis=1)
+            row = rows * width
+            left = row + at
+            gone = row + after[left]
+            right, earlier = row + after[gone], row + before[left]
+            symbols[left] = self.merged[best]
+            there[gone], flat[gone] = False, self.NONE
+            after[left], before[right] = after[gone], at
+            keys = np.concatenate([symbols[left] * self.size + symbols[right], symbols[earlier] * self.size + symbols[left]])
+            flat[np.concatenate([left, earlier])] = self._rank(keys)
 
 
 class Encoder:
@@ -283,7 +287,8 @@ def _frequent_units(batches: Iterable[pa.RecordBatch], special: list[bytes], lim
         edges = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         counts = pc.value_counts(pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(text)]))
         n = counts.field("counts").to_numpy()
-        most = np.argsort(-n, kind="stable")[:limit]
+        most = np.flatnonzero(n > 1)
+        most = most[np.argsort(-n[most], kind="stable")][:limit]
         yield pa.record_batch({"unit": counts.field("values").take(pa.array(most)), "n": pa.array(n[most])})
 
 
@@ -291,8 +296,8 @@ def compile_lexicon(docs: DataFrame, tokenizer: str, text_col: str = "text", lim
     """Compile the most frequent units of all texts, ``limit`` at most, and send them to the
     executors. Returns the name of the file, for ``encode``.
 
-    Each stretch of text adds the counts of its ``limit`` most frequent units. The driver gets
-    only those above a frequency that leaves no more than ``limit``.
+    Each stretch of text adds the counts of its ``limit`` most frequent units, if they repeat in
+    it. The driver gets only those above a frequency that leaves no more than ``limit``.
     """
     spark = docs.sparkSession
     encoder = Encoder(tokenizer)
