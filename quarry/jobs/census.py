@@ -101,3 +101,8 @@ def income_prediction(spark: SparkSession, data_dir: str, target: str | None = N
     scored = income_model.predict_income(people, f"{target}/model")
     income_model.held_out_report(scored).write.mode("overwrite").parquet(f"{target}/test")
     return scored
+
+
+def income_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population and share of high earners for every combination of four answers, with subtotals."""
+    return plan.income_cube(_census(spark, data_dir))

@@ -43,7 +43,7 @@ def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) ->
         raise
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Create an empty Parquet table at ``path`` if none exists; return the table.
 
     The ``ignore`` save mode writes only when nothing is at ``path`` yet.

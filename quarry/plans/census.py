@@ -230,3 +230,26 @@ SELECT education, count(*)::BIGINT AS people,
        (100.0 * count(*) FILTER (WHERE salary = '>50K') / count(*))::DOUBLE AS pct
 FROM census WHERE education IS NOT NULL GROUP BY education
 """
+
+
+def income_cube(census: DataFrame) -> DataFrame:
+    """People and the share of high earners for every combination of sex, race, education and
+    marital status, with all subtotals; null stands for all values of a column.
+
+    Each row stands for as many people as its survey weight says. Rows are first summed by all
+    four columns, so only these sums are repeated for the sixteen kinds of subtotal.
+    """
+    columns = ["sex", "race", "education", "marital_status"]
+    finest = census.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("respondents"), F.sum("fnlwgt").alias("population"),
+        F.sum(F.when(_is_high_earner(), F.col("fnlwgt")).otherwise(0)).alias("high"))
+    totals = finest.cube(*columns).agg(*[F.sum(c).alias(c) for c in ("respondents", "population", "high")])
+    return totals.select(*columns, "respondents", "population",
+                         F.when(F.col("population") != 0, 100 * F.col("high") / F.col("population")).alias("high_earner_pct"))
+
+
+INCOME_CUBE_SQL = """
+SELECT sex, race, education, marital_status, count(*)::BIGINT AS respondents, sum(fnlwgt)::BIGINT AS population,
+       100 * coalesce(sum(fnlwgt) FILTER (WHERE salary = '>50K'), 0)::DOUBLE / nullif(sum(fnlwgt), 0)::DOUBLE AS high_earner_pct
+FROM census GROUP BY CUBE (sex, race, education, marital_status)
+"""

@@ -109,16 +109,11 @@ GROUP BY 1, 2, 3
 # ---------------------------------------------------------------- payments without a rental
 
 def unlinked_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
-    """Payments without a known rental, each with the renter's last rental up to then.
-
-    Only rentals of renters with such a payment are compared by time.
-    """
+    """Payments without a known rental, each with the renter's last rental up to then."""
     columns = ["payment_id", "customer_id", "payment_date", "amount"]
     named = payment.where("rental_id IS NOT NULL").join(rental.select("rental_id"), "rental_id", "left_anti")
     loose = payment.where("rental_id IS NULL").select(columns).union(named.select(columns))
-    rented = (rental.select("customer_id", "rental_date", "rental_id")
-              .join(loose.select("customer_id").distinct(), "customer_id", "left_semi"))
-    return latest_before(loose, rented, "customer_id", "payment_date", "rental_date", "rental_id").select(
+    return latest_before(loose, rental.select("customer_id", "rental_date", "rental_id"), "customer_id", "payment_date", "rental_date", "rental_id").select(
         *columns, F.col("match.rental_id").alias("matched_rental_id"), "match.rental_date")
 
 

@@ -81,6 +81,7 @@ CASES = [
     (embeddings.pairwise_distances, embeddings_sql.PAIRWISE_DISTANCES_SQL),
     (embeddings.label_centre_distances, embeddings_sql.LABEL_CENTRE_DISTANCES_SQL),
     (rentals.film_utilisation, film_stock_sql.FILM_UTILISATION_SQL),
+    (census.income_cube, census_sql.INCOME_CUBE_SQL),
     (rentals.rental_facts, facts_sql.RENTAL_FACTS_SQL),
     (rentals.film_stockouts, film_stock_sql.FILM_STOCKOUTS_SQL),
     (rentals.renter_retention, behaviour_sql.RENTER_RETENTION_SQL),
