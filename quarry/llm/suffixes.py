@@ -5,16 +5,19 @@ from __future__ import annotations
 import numpy as np
 
 LONGEST = (1 << 21) - 4
+COMPARED_AT_ONCE = 2_000
 _BITS = np.uint64(21)
 
 
-def suffix_order(values: np.ndarray) -> np.ndarray:
+def suffix_order(values: np.ndarray, enough: int = LONGEST) -> np.ndarray:
     """Start positions of all suffixes of ``values`` (from 1 to ``LONGEST``) in sorted order.
+    Suffixes that agree in their first ``enough`` values are neighbours in any order.
 
     Suffixes that start at two of every three places are the sample. They are named by the
     order of their first three values; where names repeat, the suffixes of the string of
     names are sorted the same way. Every other suffix is one or two values away from a
-    sampled one, which sorts them and merges both kinds.
+    sampled one, which sorts them and merges both kinds. A name stands for three values, so the
+    strings of names need only be told apart over a third of the length.
     """
     n = len(values)
     if n > LONGEST:
@@ -28,12 +31,15 @@ def suffix_order(values: np.ndarray) -> np.ndarray:
     sample = np.concatenate([one, two])
     triples = text[sample] << _BITS + _BITS | text[sample + 1] << _BITS | text[sample + 2]
     kinds, names = np.unique(triples, return_inverse=True)
-    rank = np.zeros(n + 4, np.uint64)
     if len(kinds) == len(sample):
-        rank[sample] = names + 1
+        in_order = np.empty_like(sample)
+        in_order[names] = sample
+    elif enough <= 3:
+        in_order = sample[np.argsort(names)]
     else:
-        rank[sample[suffix_order(names + 1)]] = np.arange(1, len(sample) + 1)
-    sample = sample[sample < n]
+        in_order = sample[suffix_order(names + 1, -(-enough // 3))]
+    rank = np.zeros(n + 4, np.uint64)
+    rank[in_order] = np.arange(1, len(sample) + 1)
     rank[n:] = 0
 
     def near(at: np.ndarray) -> np.ndarray:
@@ -44,10 +50,13 @@ def suffix_order(values: np.ndarray) -> np.ndarray:
 
     rest = np.arange(0, n, 3)
     rest = rest[np.argsort(near(rest))]
-    place = np.arange(len(rest)) + np.searchsorted(np.sort(near(one[one < n])), near(rest)) + np.searchsorted(np.sort(far(two)), far(rest))
+    after_one = np.searchsorted(np.sort(near(one[one < n])), near(rest))
+    # Suffixes that agree for long enough may come in another order here.
+    after_two = np.maximum.accumulate(np.searchsorted(np.sort(far(two)), far(rest)))
+    place = np.arange(len(rest)) + after_one + after_two
     order, sampled = np.empty(n, np.int64), np.ones(n, bool)
     order[place], sampled[place] = rest, False
-    order[sampled] = sample[np.argsort(rank[sample])]
+    order[sampled] = in_order[in_order < n]
     return order
 
 
@@ -56,16 +65,19 @@ def repeated_prefixes(data: np.ndarray, valid: np.ndarray, length: int) -> np.nd
     one too: equal strings are neighbours in the suffix array, so neighbours are compared."""
     chosen = np.zeros(len(data), bool)
     chosen[valid] = True
-    order = suffix_order(data.astype(np.int64) + 1)
+    order = suffix_order(data.astype(np.int64) + 1, length)
     order = order[chosen[order]]
     a, b = order[:-1], order[1:]
-    eight = np.ndarray(max(len(data) - 7, 0), "<u8", np.ascontiguousarray(data), strides=(1,))
-    for step in [*range(0, length - 7, 8), length - 8] if length >= 8 else []:
-        same = eight[a + step] == eight[b + step]
-        a, b = a[same], b[same]
-    for step in range(length if length < 8 else 0):
-        same = data[a + step] == data[b + step]
-        a, b = a[same], b[same]
-    found = np.zeros(len(data), bool)
+    found, data = np.zeros(len(data), bool), np.ascontiguousarray(data)
+    # Eight bytes at a time and then the last ones; few pairs outlast the first eight.
+    for size, kind, at in ((length // 8, "<u8", 0), (length % 8, "u1", length - length % 8)):
+        if size and len(a):
+            windows = np.ndarray((len(data) - length + 1, size), kind, data, at, (1, np.dtype(kind).itemsize))
+            same = windows[a, 0] == windows[b, 0]
+            a, b = a[same], b[same]
+            same = [(windows[a[i:i + COMPARED_AT_ONCE]] == windows[b[i:i + COMPARED_AT_ONCE]]).all(axis=1)
+                    for i in range(0, len(a), COMPARED_AT_ONCE)]
+            same = np.concatenate([np.zeros(0, bool), *same])
+            a, b = a[same], b[same]
     found[a] = found[b] = True
     return found[valid]
