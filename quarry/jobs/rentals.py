@@ -152,6 +152,11 @@ def category_reach(spark: SparkSession, data_dir: str, target: str | None = None
     return behaviour.category_reach(spark, target)
 
 
+def films_rented_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film, the five films whose renters overlap most with its own."""
+    return behaviour.films_rented_together(*_tables(spark, data_dir, "rental", "inventory"))
+
+
 def unlinked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments without a known rental, each matched to the renter's last rental before it."""
     return behaviour.unlinked_payments(*_tables(spark, data_dir, "payment", "rental"))

@@ -1,5 +1,5 @@
-"""What renters do over time: whether they come back, which categories reach them, and whom
-a payment without a rental belongs to."""
+"""What renters do over time: whether they come back, which categories reach them, which films
+they share, and whom a payment without a rental belongs to."""
 
 from __future__ import annotations
 
@@ -106,6 +106,60 @@ GROUP BY 1, 2, 3
 """
 
 
+# ---------------------------------------------------------------- films with the same renters
+
+def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, min_common: int = 3) -> DataFrame:
+    """The ``k`` films whose renters overlap most with those of each film, best first.
+
+    Similarity is the number of common renters divided by the number of renters of either
+    film. Pairs with fewer than ``min_common`` common renters don't count; of equally similar
+    films the smaller id comes first.
+
+    A walk-in account may have rented nearly every film, and would pair each with every other.
+    So the ``min_common - 1`` busiest renters form no pairs: films with enough renters in
+    common share at least one of the rest. Each film remembers which of the busiest rented it,
+    and a pair found through others counts them from there.
+    """
+    rented = (rental.select("inventory_id", "customer_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+              .select("film_id", "customer_id").distinct())
+    busiest = (rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
+               .orderBy(F.desc("films"), "customer_id").limit(min_common - 1).select("customer_id", F.col("customer_id").alias("busy")))
+    marked = rented.join(F.broadcast(busiest), "customer_id", "left")  # at most min_common - 1 rows
+    films = marked.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"), F.collect_set("busy").alias("busy"))
+    others = marked.where("busy IS NULL").select("customer_id", "film_id")
+    pairs = (others.withColumnRenamed("film_id", "a").join(others.withColumnRenamed("film_id", "b"), "customer_id").where("a < b")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
+
+    def side(name: str) -> DataFrame:
+        return films.select(F.col("film_id").alias(name), F.struct("renters", "busy").alias(f"of_{name}"))
+
+    common = F.col("common") + F.size(F.array_intersect("of_a.busy", "of_b.busy"))
+    scored = (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common_renters", common)
+              .where(F.col("common_renters") >= min_common)
+              .withColumn("similarity", F.col("common_renters") / (F.col("of_a.renters") + F.col("of_b.renters") - F.col("common_renters"))))
+    both = F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("other_film_id")),
+                   F.struct(F.col("b").alias("film_id"), F.col("a").alias("other_film_id")))
+    best = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "other_film_id")
+    return (scored.select(F.inline(both), "common_renters", "similarity").withColumn("position", F.row_number().over(best))
+            .where(F.col("position") <= k).select("film_id", "position", "other_film_id", "common_renters", "similarity"))
+
+
+FILMS_RENTED_TOGETHER_SQL = """
+WITH rented AS (SELECT DISTINCT film_id, customer_id FROM rental JOIN inventory USING (inventory_id)),
+films AS (SELECT film_id, count(*) AS renters FROM rented GROUP BY 1),
+pairs AS (
+    SELECT a.film_id, b.film_id AS other_film_id, count(*) AS common_renters
+    FROM rented a JOIN rented b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id
+    GROUP BY 1, 2 HAVING count(*) >= 3),
+scored AS (
+    SELECT p.*, common_renters / (f.renters + o.renters - common_renters)::DOUBLE AS similarity
+    FROM pairs p JOIN films f USING (film_id) JOIN films o ON o.film_id = p.other_film_id)
+SELECT film_id, (row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, other_film_id))::INTEGER AS position,
+       other_film_id, common_renters, similarity
+FROM scored QUALIFY position <= 5
+"""
+
+
 # ---------------------------------------------------------------- payments without a rental
 
 def unlinked_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:

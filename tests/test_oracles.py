@@ -85,6 +85,7 @@ CASES = [
     (rentals.rental_facts, facts_sql.RENTAL_FACTS_SQL),
     (rentals.film_stockouts, film_stock_sql.FILM_STOCKOUTS_SQL),
     (rentals.renter_retention, behaviour_sql.RENTER_RETENTION_SQL),
+    (rentals.films_rented_together, behaviour_sql.FILMS_RENTED_TOGETHER_SQL),
     (rentals.unlinked_payments, behaviour_sql.UNLINKED_PAYMENTS_SQL),
     (reviews.complaint_words, insights_sql.COMPLAINT_WORDS_SQL),
     (reviews.release_scores, insights_sql.RELEASE_SCORES_SQL),

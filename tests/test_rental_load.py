@@ -11,7 +11,7 @@ import pytest
 from quarry.operators.asof import latest_before
 from quarry.plans import rental_facts as facts
 from quarry.plans.film_stock import film_stockouts
-from quarry.plans.renter_behaviour import renter_retention, unlinked_payments
+from quarry.plans.renter_behaviour import films_rented_together, renter_retention, unlinked_payments
 from quarry.session import new_work_dir
 
 START = dt.datetime(2020, 1, 1)
@@ -115,3 +115,15 @@ def test_retention_shows_months_without_returns(spark):
     got = [tuple(r) for r in renter_retention(rental).orderBy("cohort", "months_since").collect()]
     january, february = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
     assert got == [(january, 0, 2, 2, 100.0), (january, 1, 2, 0, 0.0), (january, 2, 2, 1, 50.0), (february, 0, 1, 1, 100.0), (february, 1, 1, 0, 0.0)]
+
+
+def test_films_that_share_renters(spark):
+    # Renter 1 is a walk-in account with a third of all rentals; renter 2 takes every copy twice.
+    renters = {10: [1, 2, 3, 4], 20: [1, 2, 3], 30: [1, 2, 4, 5], 40: [1, 2], 50: [3, 4, 5], 60: [1, 6]}
+    inventory = spark.createDataFrame([(f + copy, f) for f in renters for copy in (0, 1)], "inventory_id long, film_id long")
+    rows = [(f + copy, r) for f, who in renters.items() for r in who for copy in ((0, 1) if r == 2 else (0,))]
+    rental = spark.createDataFrame(rows + [(10, 1)] * 12 + [(999, 5)] * 3, "inventory_id long, customer_id long")
+    got = [tuple(r) for r in films_rented_together(rental, inventory).orderBy("film_id", "position").collect()]
+    assert got == [(10, 1, 20, 3, 3 / 4), (10, 2, 30, 3, 3 / 5), (20, 1, 10, 3, 3 / 4), (30, 1, 10, 3, 3 / 5)]
+    every = films_rented_together(rental, inventory, k=1, min_common=1).orderBy("film_id").collect()
+    assert [(r["film_id"], r["other_film_id"]) for r in every] == [(10, 20), (20, 10), (30, 10), (40, 20), (50, 10), (60, 40)]
