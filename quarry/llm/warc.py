@@ -1,16 +1,20 @@
 """Web archives in ZIP packages: WARC records written once, read back by byte range.
 
-A package is a ZIP file whose members are stored without further compression:
-``archive/data.warc.gz`` holds one gzip member per WARC record and ``indexes/index.cdx``
-one line per record with its id, offset and length. Because members are stored, a reader
+A package is a ZIP file whose members are stored without further compression. Members below
+``archive/`` hold WARC records, each a gzip member of its own (or plain, where the name ends
+in ``.warc``). Members below ``indexes/`` hold one line per record that ends in a JSON object
+with the record's ``filename``, ``offset`` and ``length``. Because members are stored, a reader
 that knows the package's directory can fetch any run of records with one range read;
-nothing is unpacked. Files are opened through Arrow's file systems, so packages may lie on
+nothing is unpacked. Other programs write the same layout, with any number of archives and
+indexes. Files are opened through Arrow's file systems, so packages may lie on
 any storage that these reach, and every task needs only its own range.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import struct
 import uuid
 import zipfile
@@ -97,7 +101,8 @@ def write_packages(batches: Iterable[pa.RecordBatch], folder: str, date: str,
             record = squeeze.compress(warc_record(row["key"], row["url"], row["payload"] or b"", row["digest"],
                                                   row["first"], row["revisit"], date)) + squeeze.flush()
             member.write(record)
-            lines.append(f"{_uri(row['key'])} {size} {len(record)}\n")
+            place = {"offset": size, "length": len(record), "filename": ARCHIVE.rpartition("/")[2]}
+            lines.append(f"{_uri(row['key'])} {date} {json.dumps(place)}\n")
             size += len(record)
             if size >= package_bytes:
                 yield close()
@@ -142,12 +147,13 @@ def archive_pages(pages: DataFrame, key: str, url: str, payload: Column, folder:
 # Reading
 
 
-def package_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
-    """Where the data of each stored member of a ZIP file lies: name to offset and length.
+def package_members(file: pa.NativeFile, folders: tuple[str, ...] = ("archive/", "indexes/")) -> dict[str, tuple[int, int]]:
+    """Where the data of each stored member below ``folders`` of a ZIP file lies: name to
+    offset and length.
 
     Reads the directory at the end of the file, through its ZIP64 records where sizes or
-    counts exceed the classic fields. A compressed member can't be read by range and is an
-    error.
+    counts exceed the classic fields. A compressed member can't be read by range: below
+    ``folders`` it is an error, elsewhere it doesn't matter.
     """
     size = file.size()
     tail_at = max(0, size - (1 << 16) - 22 - 20)
@@ -181,49 +187,121 @@ def package_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
                 packed = next(wide) if packed == 0xFFFFFFFF else packed
                 header = next(wide) if header == 0xFFFFFFFF else header
             extra += 4 + n
+        pos = stop + n_comment
+        if not name.startswith(folders) or name.endswith("/"):
+            continue
         if method:
             raise ValueError(f"member {name} is compressed; only stored members can be read by range")
         file.seek(header)
         local = file.read(30)
         found[name] = header + 30 + sum(struct.unpack_from("<HH", local, 26)), packed
-        pos = stop + n_comment
     return found
 
 
+def record_runs(file: pa.NativeFile, range_bytes: int) -> list[tuple[int, int, bool]]:
+    """Runs of whole records of about ``range_bytes`` that together cover every archive of a
+    package: where each starts in the file, its length, and whether it is compressed.
+
+    Indexes only tell where an archive may be cut, so records that none names are read too.
+    """
+    members = package_members(file)
+    cuts = {name: {0} for name in members if name.startswith("archive/")}
+    for name, (at, length) in members.items():
+        if name in cuts:
+            continue
+        file.seek(at)
+        index = file.read(length)
+        for line in (b"".join(gunzip_all(index)) if name.endswith(".gz") else index).splitlines():
+            place = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            if "offset" not in place or "filename" not in place:  # a header, or a pointer into another index
+                continue
+            archive = "archive/" + place["filename"].removeprefix("archive/")
+            if archive not in cuts:
+                raise ValueError(f"index {name} names {archive}, which the package lacks")
+            cuts[archive].add(int(place["offset"]))
+    runs = []
+    for name, starts in cuts.items():
+        (base, length), start, last = members[name], 0, 0
+        for cut in [*sorted(starts), length]:
+            if cut - start > range_bytes and last > start:
+                runs.append((base + start, last - start, name.endswith(".gz")))
+                start = last
+            last = cut
+        if last > start:
+            runs.append((base + start, last - start, name.endswith(".gz")))
+    return runs
+
+
 def _ranges(batches: Iterable[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch.column("path").to_pylist():
             store, name = _open(path)
             with store.open_input_file(name) as file:
-                members = package_members(file)
-                base, _ = members[ARCHIVE]
-                at, length = members[INDEX]
-                file.seek(at)
-                spans = [tuple(map(int, line.rsplit(b" ", 2)[1:])) for line in file.read(length).splitlines()]
-            starts, ends = [], []
-            for offset, length in spans:
-                if not starts or offset + length - starts[-1] > range_bytes:
-                    starts.append(offset)
-                    ends.append(offset)
-                ends[-1] = offset + length
-            yield pa.record_batch({"path": pa.array([path] * len(starts), pa.string()),
-                                   "start": pa.array([base + s for s in starts], pa.int64()),
-                                   "length": pa.array([e - s for s, e in zip(starts, ends)], pa.int64())})
+                runs = record_runs(file, range_bytes)
+            yield pa.record_batch({"path": pa.array([path] * len(runs), pa.string()),
+                                   "start": pa.array([r[0] for r in runs], pa.int64()),
+                                   "length": pa.array([r[1] for r in runs], pa.int64()),
+                                   "packed": pa.array([r[2] for r in runs], pa.bool_())})
+
+
+def gunzip_all(data: bytes) -> Iterator[bytes]:
+    """The content of each gzip member in turn."""
+    while data:
+        member = zlib.decompressobj(31)
+        yield member.decompress(data) + member.flush()
+        if not member.eof:
+            raise ValueError("damaged archive: a gzip member ends early")
+        data = member.unused_data
+
+
+def split_records(data: bytes) -> Iterator[bytes]:
+    """Each WARC record of uncompressed data in turn."""
+    at = 0
+    while at < len(data):
+        head = data.index(b"\r\n\r\n", at)
+        end = head + 8 + int(_header(data[at:head].decode())["content-length"])
+        yield data[at:end]
+        at = end
+
+
+def _header(head: str) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    fields = (line.partition(":") for line in head.split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
 def parse_record(record: bytes) -> dict:
-    """A WARC record's fields; the payload of a response is checked against its digest."""
+    """A WARC record's fields; the payload is checked against its digest, if it has one.
+
+    The payload is what follows the HTTP header, or the whole block where there is none.
+    ``payload_digest`` is the SHA-256 in hex; a revisit, which has no payload, has the digest
+    that it was written with. Ids that this module wrote are given as the key they were made of.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.startswith(b"Content-Length:"))
-    digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    key = lambda uri: unquote(uri[len("<urn:record:"):-1]) if uri and uri.startswith("<urn:record:") else None
-    return {"record_id": key(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
-            "target_uri": fields.get("WARC-Target-URI"), "refers_to": key(fields.get("WARC-Refers-To")),
-            "payload_digest": digest, "payload_bytes": size, "payload": None if revisit else payload}
+    fields = _header(head.decode())
+    block, http = rest[:int(fields["content-length"])], {}
+    if fields.get("content-type", "").startswith("application/http"):
+        answer, _, block = block.partition(b"\r\n\r\n")
+        http = _header(answer.decode("latin-1"))
+    revisit, size = fields["warc-type"] == "revisit", len(block)
+    name, _, stated = fields.get("warc-payload-digest", "").partition(":")
+    if revisit:
+        digest, size = stated or None, int(http["content-length"]) if "content-length" in http else None
+    else:
+        digest = hashlib.sha256(block).hexdigest()
+        if name in ("sha1", "sha256") and "transfer-encoding" not in http:  # else it is that of the joined chunks
+            real = hashlib.new(name, block)
+            if stated.rstrip("=") not in (real.hexdigest(), base64.b32encode(real.digest()).decode().rstrip("=")):
+                raise ValueError(f"damaged record {fields['warc-record-id']}")
+
+    def key(uri: str | None) -> str | None:
+        if uri is None or uri == "<urn:record>":
+            return None
+        return unquote(uri[len("<urn:record:"):-1]) if uri.startswith("<urn:record:") else uri.strip("<>")
+
+    return {"record_id": key(fields["warc-record-id"]), "record_type": fields["warc-type"],
+            "target_uri": fields.get("warc-target-uri"), "refers_to": key(fields.get("warc-refers-to")),
+            "payload_digest": digest, "payload_bytes": size, "payload": None if revisit else block}
 
 
 def _records(batches: Iterable[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
@@ -233,26 +311,21 @@ def _records(batches: Iterable[pa.RecordBatch], with_payload: bool) -> Iterator[
             store, name = _open(part["path"])
             with store.open_input_file(name) as file:
                 file.seek(part["start"])
-                rest = file.read(part["length"])
-            found = []
-            while rest:
-                member = zlib.decompressobj(31)
-                record = member.decompress(rest) + member.flush()
-                rest = member.unused_data if len(member.unused_data) < len(rest) else b""
-                found.append(parse_record(record))
+                data = file.read(part["length"])
+            found = [parse_record(record) for record in (gunzip_all if part["packed"] else split_records)(data)]
             yield pa.RecordBatch.from_pylist(found, schema=schema)
 
 
 def read_archives(packages: DataFrame, with_payload: bool = True, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """All records of the packages at ``path``: id, type, URI, the id that a revisit refers
-    to, digest and size of the full payload, and the payload (null for revisits).
+    """All records of all archives in the packages at ``path``: id, type, URI, the id that a
+    revisit refers to, digest and size of the full payload, and the payload (null for revisits).
 
-    Packages are cut into runs of records of about ``range_bytes`` by their index; each run
+    ``bytes`` only guides how many tasks read. Packages are cut into runs of records of about ``range_bytes`` by their index; each run
     is one range read, and runs are dealt to a task for every two of them.
     """
     total = packages.agg(F.sum("bytes")).first()[0] or 0
     runs = packages.select("path").mapInArrow(lambda b: _ranges(b, range_bytes),
-                                              "path string, start bigint, length bigint")
+                                              "path string, start bigint, length bigint, packed boolean")
     columns = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
                "payload_bytes bigint") + ", payload binary" * with_payload
     return runs.repartition(1 + total // (2 * range_bytes), "path", "start").mapInArrow(lambda b: _records(b, with_payload), columns)
