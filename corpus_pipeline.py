@@ -56,7 +56,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; those without words aren't taken."""
     keyed = _keyed(docs)
-    taken = mixing.mix_sources(keyed, "__row").groupBy("__row").agg(F.sum("copies").cast("int").alias("__copies")).where("__copies > 0")
+    taken = mixing.mix_sources(keyed, "__row").where("size > 0").groupBy("__row").agg(F.sum("copies").cast("int").alias("__copies")).where("__copies > 0")
     return (keyed.join(taken, "__row").dropDuplicates(["__row"])
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns))
 
