@@ -244,14 +244,21 @@ def _ranges(batches: Iterable[pa.RecordBatch], range_bytes: int) -> Iterator[pa.
                                    "packed": pa.array([r[2] for r in runs], pa.bool_())})
 
 
-def gunzip_all(data: bytes) -> Iterator[bytes]:
-    """The content of each gzip member in turn."""
-    while data:
-        member = zlib.decompressobj(31)
-        yield member.decompress(data) + member.flush()
-        if not member.eof:
-            raise ValueError("damaged archive: a gzip member ends early")
-        data = member.unused_data
+def gunzip_all(data: bytes, step: int = 1 << 14) -> Iterator[bytes]:
+    """The content of each gzip member in turn.
+
+    Data is handed over in small steps, because what follows a member's end is copied.
+    """
+    data, at = memoryview(data), 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at == len(data):
+                raise ValueError("damaged archive: a gzip member ends early")
+            part = data[at:at + step]
+            parts.append(member.decompress(part))
+            at += len(part) - len(member.unused_data)
+        yield b"".join(parts)
 
 
 def split_records(data: bytes) -> Iterator[bytes]:
@@ -288,9 +295,10 @@ def parse_record(record: bytes) -> dict:
     if revisit:
         digest, size = stated or None, int(http["content-length"]) if "content-length" in http else None
     else:
-        digest = hashlib.sha256(block).hexdigest()
+        own = hashlib.sha256(block)
+        digest = own.hexdigest()
         if name in ("sha1", "sha256") and "transfer-encoding" not in http:  # else it is that of the joined chunks
-            real = hashlib.new(name, block)
+            real = own if name == "sha256" else hashlib.sha1(block)
             if stated.rstrip("=") not in (real.hexdigest(), base64.b32encode(real.digest()).decode().rstrip("=")):
                 raise ValueError(f"damaged record {fields['warc-record-id']}")
 
