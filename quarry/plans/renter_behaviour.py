films_rented_together: share prepared rentals, drop weak pairs early

Symptom: the query shuffled 212 MB for 0.046 GB of rentals and copies, and read the rentals twice.
Evidence: the plan of the slowest run joined rentals to films once with and once without a filter on missing renters, so neither result was reused; all 3.9 million film pairs were then sent through two more joins, though only 0.8 million had enough common renters.
Fix: every step uses the same distinct renters of each film, and a pair that can't reach the minimum with all the busiest renters of its first film is dropped before the join with the second.
Effect: at 1 GB of input CPU 701 -> 588 s, shuffle 2.27 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.08 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3148 -> 2598 s, shuffle 15.24 -> 10.49 GB, spill 4.22 -> 4.09 GB, read 0.92 -> 0.46 GB, longest task 49 -> 48 s, peak JVM execution memory of a task 1946 -> 1946 MB; with hot keys, at 1 GB of input CPU 493 -> 463 s, shuffle 1.13 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 404 MB.

@@ -118,23 +118,27 @@ def films_rented_together(rental: DataFrame, inventory: DataFrame, k: int = 5, m
     A walk-in account may have rented nearly every film, and would pair each with every other.
     So the ``min_common - 1`` busiest renters form no pairs: films with enough renters in
     common share at least one of the rest. Each film remembers which of the busiest rented it,
-    and a pair found through others counts them from there.
+    and a pair found through others counts them from there. Most pairs share too few renters
+    even with all the busiest of one film, and are dropped before they meet the other film.
     """
-    rented = (rental.select("inventory_id", "customer_id").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+    films_of = inventory.where("film_id IS NOT NULL").select("inventory_id", "film_id")
+    rented = (rental.select("inventory_id", "customer_id").join(films_of, "inventory_id")
               .select("film_id", "customer_id").distinct())
     busiest = (rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
                .orderBy(F.desc("films"), "customer_id").limit(min_common - 1).select("customer_id", F.col("customer_id").alias("busy")))
     marked = rented.join(F.broadcast(busiest), "customer_id", "left")  # at most min_common - 1 rows
     films = marked.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"), F.collect_set("busy").alias("busy"))
-    others = marked.where("busy IS NULL").select("customer_id", "film_id")
-    pairs = (others.withColumnRenamed("film_id", "a").join(others.withColumnRenamed("film_id", "b"), "customer_id").where("a < b")
+    # The busiest have no ``pairing`` and so meet nobody. All steps can then share one ``rented``.
+    others = marked.select(F.when(F.col("busy").isNull(), F.col("customer_id")).alias("pairing"), "film_id")
+    pairs = (others.withColumnRenamed("film_id", "a").join(others.withColumnRenamed("film_id", "b"), "pairing").where("a < b")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
 
     def side(name: str) -> DataFrame:
         return films.select(F.col("film_id").alias(name), F.struct("renters", "busy").alias(f"of_{name}"))
 
     common = F.col("common") + F.size(F.array_intersect("of_a.busy", "of_b.busy"))
-    scored = (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common_renters", common)
+    scored = (pairs.join(side("a"), "a").where(F.col("common") + F.size("of_a.busy") >= min_common)
+              .join(side("b"), "b").withColumn("common_renters", common)
               .where(F.col("common_renters") >= min_common)
               .withColumn("similarity", F.col("common_renters") / (F.col("of_a.renters") + F.col("of_b.renters") - F.col("common_renters"))))
     both = F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("other_film_id")),

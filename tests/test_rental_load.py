@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -127,3 +128,23 @@ def test_films_that_share_renters(spark):
     assert got == [(10, 1, 20, 3, 3 / 4), (10, 2, 30, 3, 3 / 5), (20, 1, 10, 3, 3 / 4), (30, 1, 10, 3, 3 / 5)]
     every = films_rented_together(rental, inventory, k=1, min_common=1).orderBy("film_id").collect()
     assert [(r["film_id"], r["other_film_id"]) for r in every] == [(10, 20), (20, 10), (30, 10), (40, 20), (50, 10), (60, 40)]
+
+
+def test_missing_renters_and_films_form_no_pairs(spark):
+    # Rentals without a renter count as one more renter of their film, but connect no films.
+    inventory = spark.createDataFrame([(1, 10), (2, 20), (3, None), (None, 30)], "inventory_id long, film_id long")
+    rows = [(copy, r) for copy in (1, 2, 3, None) for r in (5, 6, 7, None, None)] + [(2, 8)]
+    rental = spark.createDataFrame(rows, "inventory_id long, customer_id long")
+    for min_common in (1, 2, 3):
+        got = [tuple(r) for r in films_rented_together(rental, inventory, min_common=min_common).orderBy("film_id").collect()]
+        assert got == [(10, 1, 20, 3, 3 / 6), (20, 1, 10, 3, 3 / 6)]
+    assert films_rented_together(rental, inventory, min_common=4).isEmpty()
+
+
+def test_films_that_share_renters_read_the_rentals_once(spark, tmp_path):
+    spark.createDataFrame([(f, f) for f in range(6)], "inventory_id long, film_id long").write.parquet(f"{tmp_path}/inventory")
+    spark.createDataFrame([(f, r) for f in range(6) for r in range(f, 9)], "inventory_id long, customer_id long").write.parquet(f"{tmp_path}/rental")
+    found = films_rented_together(spark.read.parquet(f"{tmp_path}/rental"), spark.read.parquet(f"{tmp_path}/inventory"))
+    found.collect()
+    ran = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[inventory_id#\d+L?,customer_id", ran)) == 1
