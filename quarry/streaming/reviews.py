@@ -142,16 +142,18 @@ def merge_latest(fresh: DataFrame, table: str, merging: str, batch: int, parts:
     ``fresh`` touches are written anew. They are first completed under ``merging`` and noted
     there with the number of the ``batch``. If the job stops while parts are being replaced,
     the repeated batch takes them from there, so no earlier review is lost.
+
+    Fresh reviews meet the earlier ones as they came, and rows are gathered by part only on
+    their way into the table, so each row is shuffled once to be compared and once to be stored.
     """
     spark = fresh.sparkSession
     done = read_table_or_none(spark, f"{merging}/done", StructType().add("batch", "long"))
     if done is None or done.where(F.col("batch") == batch).isEmpty():
         part = F.pmod(F.xxhash64("review_id"), F.lit(parts)).cast("int").alias("part")
-        new = latest_deliveries(fresh).persist()
+        new = fresh.where(F.col("review_id").isNotNull()).select(*schemas.APP_REVIEWS.names).persist()
         touched = [row["part"] for row in new.select(part).distinct().collect()]  # at most ``parts``
         old = spark.read.schema(LATEST_REVIEWS).parquet(table).where(F.col("part").isin(touched)).drop("part")
-        (latest_deliveries(old.unionByName(new)).select("*", part).hint("rebalance", "part")
-         .write.mode("overwrite").partitionBy("part").parquet(f"{merging}/parts"))
+        latest_deliveries(old.unionByName(new)).select("*", part).write.mode("overwrite").parquet(f"{merging}/parts")
         new.unpersist()
         spark.range(batch, batch + 1).toDF("batch").write.mode("overwrite").parquet(f"{merging}/done")
     (spark.read.schema(LATEST_REVIEWS).parquet(f"{merging}/parts").hint("rebalance", "part")

@@ -53,3 +53,29 @@ def test_update_that_stopped_halfway_is_completed(spark, monkeypatch):
     monkeypatch.undo()
     streams.merge_latest(fresh, table, merging, 1, parts=4)
     assert _kept(spark, table) == {f"r{i}": (1, "first") if i < 25 else (2, "second") for i in range(75)}
+
+
+def test_repeats_and_reviews_without_id_in_one_batch(spark):
+    root = new_work_dir(spark, "test-latest")
+    table, merging = f"{root}/table", f"{root}/merging"
+    spark.createDataFrame([], streams.LATEST_REVIEWS).write.partitionBy("part").parquet(table)
+    batches = [[("a", 1, "x"), ("a", 4, "y"), ("a", 4, "y"), ("a", None, "z"), (None, 9, "lost"), ("", 0, None)], [(None, 1, "lost")], []]
+    for number, rows in enumerate(batches):
+        streams.merge_latest(_reviews(spark, rows), table, merging, number, parts=4)
+        assert _kept(spark, table) == {"a": (4, "y"), "": (0, None)}
+
+
+def test_a_batch_is_shuffled_once_to_compare_and_once_to_store(spark, monkeypatch):
+    root = new_work_dir(spark, "test-latest")
+    table, merging = f"{root}/table", f"{root}/merging"
+    spark.createDataFrame([], streams.LATEST_REVIEWS).write.partitionBy("part").parquet(table)
+    writer, plans = type(spark.range(0).write), {}
+    real = writer.parquet
+
+    def noted(self, path, *args, **more):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return real(self, path, *args, **more)
+
+    monkeypatch.setattr(writer, "parquet", noted)
+    streams.merge_latest(_reviews(spark, [("a", 1, "x"), ("b", 1, "y")]), table, merging, 0, parts=4)
+    assert [plans[p].count("Exchange ") for p in (f"{merging}/parts", table)] == [1, 1]
