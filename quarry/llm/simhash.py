op2_simhash: send each fingerprint 8 times to find its neighbours, not 64

Symptom: shuffled data grew faster than the documents, as the power 1.17 of their size (37 MB for 0.10 GB, 241 MB for 0.51 GB).
Evidence: 217 of the 241 MB were the index of fingerprints, which had one row for each of the 64 bits that can be wiped out; the copies of a fingerprint compress less the more partitions they are spread over.
Fix: entries whose wiped bits lie in the same quarter of a segment travel as one row, dealt out by the rest of the segment, and are written out in the task only for fingerprints that meet another one there.
Effect: at 0.6 GB of input CPU 424 -> 380 s, shuffle 0.39 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 168 -> 78 MB; at 6 GB of input CPU 2366 -> 1911 s, shuffle 4.00 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 269 -> 202 MB; with hot keys, at 0.6 GB of input CPU 345 -> 284 s, shuffle 0.31 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 168 -> 73 MB.

@@ -6,6 +6,10 @@ bits are cut into so few segments that at least one segment of such a pair diffe
 most one bit. Each segment is indexed once for every one of its bits, with that bit wiped
 out; a pair then shares at least one index entry. Equal entries meet in a shuffle and the
 pairs among them are verified on all 64 bits.
+
+Entries whose wiped bits lie in the same quarter of a segment have its other quarters in
+full. So they travel as one row, dealt out by those quarters, and are only written out for
+fingerprints that meet another one there.
 """
 
 from __future__ import annotations
@@ -88,32 +92,78 @@ def close_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarr
     return tuple(map(np.concatenate, zip(*found))) if found else (prints[:0], prints[:0])
 
 
-def _links(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Links within each run of equal keys. Runs may cross batches: the last one waits."""
-    def within(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        edge = np.flatnonzero(np.diff(keys)) + 1
-        starts, ends = np.concatenate([[0], edge]), np.concatenate([edge, [len(keys)]])
-        pairs = starts[ends - starts == 2]
-        near = np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= distance if len(pairs) else np.zeros(0, bool)
-        found = [(prints[pairs][near], prints[pairs + 1][near])]
-        for a, b in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
-            found.append(close_links(prints[a:b], distance))
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of rows that are equal in all columns."""
+    edge = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+    return np.concatenate([[0], edge]), np.concatenate([edge, [len(columns[0])]])
+
+
+def _quarters(distance: int) -> list[tuple[int, int, int]]:
+    """The quarters of all segments: the bits of the segment, the first bit of the quarter and its end."""
+    segments = distance // 2 + 1
+    edges = [64 * i // segments for i in range(segments + 1)]
+    found = []
+    for low, high in zip(edges, edges[1:]):
+        cuts = [low + (high - low) * i // 4 for i in range(5)]
+        found += [((1 << high) - (1 << low), first, end) for first, end in zip(cuts, cuts[1:]) if first < end]
+    return found
+
+
+def _index(prints: DataFrame, column: str, quarters: list[tuple[int, int, int]]) -> DataFrame:
+    """Each distinct fingerprint once for every quarter, with the rest of that segment as ``key``."""
+    rest = [segment & ~((1 << end) - (1 << first)) for segment, first, end in quarters]
+    signed = [bits - (bits >> 63 << 64) for bits in rest]
+    keys = F.array(*(F.col("print").bitwiseAND(F.lit(bits).cast("bigint")) for bits in signed))
+    return prints.select(F.col(column).alias("print")).distinct().select(F.posexplode(keys).alias("quarter", "key"), "print")
+
+
+def _links(batches: Iterable[pa.RecordBatch], distance: int, quarters: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+    """Links between the fingerprints that have an index entry in common. Rows come sorted by
+    quarter and key. Runs of equal ones may cross batches: the last one waits."""
+    segment, first, end = np.array(quarters, np.uint64).T
+    one = np.uint64(1)
+
+    def within(quarter: np.ndarray, keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        starts, ends = _runs(quarter, keys)
+        run = np.repeat(np.arange(len(starts)), ends - starts)
+        open_rows = (ends - starts > 1)[run]
+        found = [(prints[:0], prints[:0])]
+        for n in range(int((end - first).max())):
+            if not open_rows.any():
+                break
+            place, runs, values = quarter[open_rows], run[open_rows], prints[open_rows]
+            bit = np.minimum(first[place] + np.uint64(n), end[place] - one)
+            entries = values & segment[place] & ~(one << bit)
+            order = np.lexsort((entries, runs))
+            runs, values = runs[order], values[order]
+            low, high = _runs(runs, entries[order])
+            size = high - low
+            pairs = low[size == 2]
+            near = np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= distance
+            found.append((values[pairs][near], values[pairs + 1][near]))
+            some = (size > 2) & (size <= SMALL_GROUP)
+            found += [close_links(values[a:b], distance) for a, b in zip(low[some], high[some])]
+            # Very many equal entries: all links of their run are found at once, not bit by bit.
+            for i in np.unique(runs[low[size > SMALL_GROUP]]):
+                found.append(close_links(prints[starts[i]:ends[i]], distance))
+                open_rows &= run != i
         a, b = local_forest(*map(np.concatenate, zip(*found)))
         return pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
-        keys, prints = (batch.column(i).to_numpy() for i in (0, 1))
-        if not len(keys):
+        if not batch.num_rows:
             continue
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if held and keys[0] != held[-1][0][0]:
+        quarter, keys, prints = (batch.column(i).to_numpy() for i in range(3))
+        rows = quarter, keys, prints.view(np.uint64)
+        cut = int(_runs(quarter, keys)[0][-1])
+        if held and (quarter[0], keys[0]) != (held[-1][0][0], held[-1][1][0]):
             yield within(*map(np.concatenate, zip(*held)))
             held = []
         if cut:
-            yield within(*map(np.concatenate, zip(*held, (keys[:cut], prints[:cut].view(np.uint64)))))
+            yield within(*map(np.concatenate, zip(*held, [c[:cut] for c in rows])))
             held = []
-        held.append((keys[cut:], prints[cut:].view(np.uint64)))
+        held.append(tuple(c[cut:] for c in rows))
     if held:
         yield within(*map(np.concatenate, zip(*held)))
 
@@ -121,18 +171,9 @@ def _links(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
 def near_fingerprints(prints: DataFrame, column: str = "fingerprint", distance: int = 2) -> DataFrame:
     """``node`` and ``component`` of each distinct fingerprint that lies within ``distance``
     bits of another one or is reached over such ones."""
-    segments = distance // 2 + 1
-    edges = [64 * i // segments for i in range(segments + 1)]
-    value, keys = F.col("print"), []
-    for n, (low, high) in enumerate(zip(edges, edges[1:])):
-        part = F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << high - low) - 1)) if segments > 1 else value
-        for bit in range(high - low):
-            wiped = part.bitwiseAND(F.lit(~(1 << bit) if bit < 63 else (1 << 63) - 1))
-            keys.append(wiped.bitwiseXOR(F.shiftleft(F.lit(low + bit).cast("bigint"), 58 if segments > 1 else 0))
-                        if high - low <= 32 else F.xxhash64(F.lit(low + bit), wiped))
-    index = prints.select(F.col(column).alias("print")).distinct().select(F.explode(F.array(*keys)).alias("key"), "print")
-    links = (index.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(lambda batches: _links(batches, distance), "a bigint, b bigint"))
+    quarters = _quarters(distance)
+    links = (_index(prints, column, quarters).repartition("quarter", "key").sortWithinPartitions("quarter", "key")
+             .mapInArrow(lambda batches: _links(batches, distance, quarters), "a bigint, b bigint"))
     return connected_components(links)
 
 

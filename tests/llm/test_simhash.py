@@ -1,6 +1,7 @@
 """Fingerprints and their groups against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -57,6 +58,33 @@ def test_large_groups_link_like_small_ones(monkeypatch):
     assert np.array_equal(small, large)
 
 
+def test_index_holds_a_fingerprint_once_for_each_quarter(spark):
+    prints = spark.createDataFrame([(5,), (-1,), (5,), (None,)], "fingerprint long")
+    index = simhash._index(prints.where("fingerprint IS NOT NULL"), "fingerprint", simhash._quarters(2))
+    assert index.count() == 2 * 2 * 4
+    assert {r["key"] for r in index.where("print = -1").collect()} == {
+        0xFFFFFF00, 0xFFFF00FF, 0xFF00FFFF, 0x00FFFFFF, -1 << 40, 0xFFFF00FF00000000 - (1 << 64), 0xFF00FFFF00000000 - (1 << 64), 0x00FFFFFF00000000}
+
+
+@pytest.mark.parametrize("distance,small_group", [(0, 3), (1, 3), (2, 3), (2, 1024), (5, 1024)])
+def test_links_in_batches_join_what_is_close(monkeypatch, distance, small_group):
+    monkeypatch.setattr(simhash, "SMALL_GROUP", small_group)
+    rng = np.random.default_rng(distance)
+    flips = (np.uint64(1) << rng.integers(0, 64, (90, 3), dtype=np.uint64)) * rng.integers(0, 2, (90, 3), dtype=np.uint64)
+    prints = np.unique(np.concatenate([rng.integers(0, 2**64, 20, dtype=np.uint64), np.uint64(2**63 + 99) ^ np.bitwise_xor.reduce(flips, axis=1)]))
+    quarters = simhash._quarters(distance)
+    rows = sorted((n, int(p) & segment & ~((1 << end) - (1 << first)), int(p)) for p in prints for n, (segment, first, end) in enumerate(quarters))
+    batches = [pa.record_batch({"quarter": np.array([r[0] for r in part], np.int32), "key": np.array([r[1] for r in part], np.uint64).view(np.int64),
+                                "print": np.array([r[2] for r in part], np.uint64).view(np.int64)}) for part in (rows[i:i + 7] for i in range(0, len(rows), 7))]
+    links = [(a, b) for batch in simhash._links(iter(batches), distance, quarters) for a, b in zip(*(c.to_numpy().view(np.uint64).tolist() for c in batch.columns))]
+    place = {int(p): i for i, p in enumerate(prints)}
+    root = list(range(len(prints)))
+    for a, b in links:
+        old, new = sorted((root[place[a]], root[place[b]]), reverse=True)
+        root = [new if r == old else r for r in root]
+    assert root == slow_components([int(p) for p in prints], distance)
+
+
 def test_groups_of_documents(spark):
     long = " ".join(f"w{i}" for i in range(400))
     rows = [(5, long), (3, long), (9, long.replace("w7 ", "W7 ")), (4, None), (2, ""), (8, "something else here"),
